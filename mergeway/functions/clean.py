@@ -69,7 +69,7 @@ def vendor_number(c: Column | str) -> Column:
 def class_code(c: Column | str) -> Column:
     """The digits of ``[I:digits]`` when they are not 0; other forms give NULL."""
     d = F.regexp_extract(_col(c), r"^\[I:([0-9]+)\]$", 1)
-    return F.when((d != "") & (F.try_cast(d, "decimal(38,0)") != 0), d)
+    return F.when((d != "") & (d.try_cast("decimal(38,0)") != 0), d)
 
 
 def unwrap_localized(c: Column | str) -> Column:
@@ -92,7 +92,7 @@ def decimal_text(c: Column | str, type_: str = "decimal(38,10)") -> Column:
     """Digits with one optional ``,`` or ``.`` separator, surrounding spaces allowed, as a decimal."""
     t = F.trim(_col(c))
     ok = t.rlike(r"^[0-9]+([.,][0-9]*)?$") | t.rlike(r"^[.,][0-9]+$")
-    return F.when(ok, F.try_cast(F.replace(t, F.lit(","), F.lit(".")), type_))
+    return F.when(ok, F.replace(t, F.lit(","), F.lit(".")).try_cast(type_))
 
 
 def instant_text(c: Column | str) -> Column:
@@ -101,3 +101,16 @@ def instant_text(c: Column | str) -> Column:
     untagged = F.when(c.startswith("~t"), F.substring(c, 3, 1 << 30)).otherwise(c)
     ts = F.try_to_timestamp(F.when(untagged != "", untagged))
     return F.when(F.year(ts) != 1, ts)
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock time (TIMESTAMP_NTZ), whatever the session zone."""
+    c = _col(ts)
+    return F.convert_timezone(F.lit("UTC"), c)
+
+
+def instant_from_utc(ntz: Column | str) -> Column:
+    """A UTC wall-clock time (TIMESTAMP_NTZ) as the instant it names, whatever the session zone."""
+    c = _col(ntz)
+    secs = F.second(c).cast("decimal(16,6)") + (F.date_format(c, "SSSSSS").cast("decimal(16,6)") / 1000000)
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit("UTC"))

@@ -33,17 +33,13 @@ def _narrow(df: DataFrame, columns: list[str], wide: bool) -> DataFrame:
     return df if wide else df.select(*columns)
 
 
-def contact_entities(events: DataFrame, wide: bool = False) -> DataFrame:
-    """Current CRM contacts pushed by webhook, tombstones removed; one row per delivery key.
-
-    ``wide`` keeps ``entity_key``, ``arrival_seq`` and the parsed body ``v`` for further reads.
-    """
+def contact_rows(landed: DataFrame, wide: bool = False) -> DataFrame:
+    """Type landed contact payloads (``entity_key, arrival_seq, v``), one row per delivery key."""
     v = F.col("v")
     interests = J.array(v, "$.interests")
     selected = F.filter(interests, lambda x: F.coalesce(J.boolean(x, "$.selected"), F.lit(False)))
     df = (
-        W.current(events, "contact")
-        .select(
+        landed.select(
             J.integer(v, "$.contactId").alias("contactId"),
             J.text(v, "$.name").alias("name"),
             J.text(v, "$.nameDepartment").alias("nameDepartment"),
@@ -65,6 +61,14 @@ def contact_entities(events: DataFrame, wide: bool = False) -> DataFrame:
     return _narrow(df, CONTACT_COLUMNS, wide)
 
 
+def contact_entities(events: DataFrame, wide: bool = False) -> DataFrame:
+    """Current CRM contacts pushed by webhook, tombstones removed; one row per delivery key.
+
+    ``wide`` keeps ``entity_key``, ``arrival_seq`` and the parsed body ``v`` for further reads.
+    """
+    return contact_rows(W.current(events, "contact"), wide)
+
+
 def user_entities(events: DataFrame, wide: bool = False) -> DataFrame:
     """Current CRM users pushed by webhook, tombstoned ones included and flagged."""
     v = F.col("v")

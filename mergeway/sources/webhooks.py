@@ -39,14 +39,20 @@ def signed(events: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
     return events.filter(F.col("signature") == F.lit(secret))
 
 
-def parsed(events: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
+def parsed(events: DataFrame, secret: str = DEFAULT_SECRET, keep_text: bool = False) -> DataFrame:
     """Signed deliveries with the body parsed: ``arrival_seq, received_at, topic, entity_key, v``.
 
     ``v`` is NULL for a body that is not one JSON object; consumers treat such
     rows as rejected (``variant_explode`` and the ``max_by`` order skip them).
+    ``keep_text`` adds ``body_text``, the object's text as sent (unwrapped
+    once when encoded twice), for rules that depend on the order of keys.
     """
-    return signed(events, secret).select(
-        "arrival_seq", "received_at", "topic", "entity_key", J.parse_object("payload").alias("v"))
+    cols = ["arrival_seq", "received_at", "topic", "entity_key", J.parse_object("payload").alias("v")]
+    if keep_text:
+        wrapped = F.col("payload").rlike(r"^\s*\"")
+        cols.append(F.when(wrapped, F.try_variant_get(F.try_parse_json("payload"), "$", "string"))
+                    .otherwise(F.col("payload")).alias("body_text"))
+    return signed(events, secret).select(*cols)
 
 
 def tombstone(v: Column) -> Column:
@@ -77,20 +83,22 @@ def quarantine(events: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: tuple[str, ...] = ("topic", "entity_key")) -> DataFrame:
     """Reduce parsed deliveries to the accepted one with the highest ``arrival_seq`` per key.
 
-    Output: the key, ``arrival_seq, received_at, v, deleted``.
+    Output: the key, ``arrival_seq, received_at, v, deleted`` (and ``body_text`` when present).
     """
+    carried = ["arrival_seq", "received_at", "v"] + (["body_text"] if "body_text" in rows.columns else [])
     order = F.when(F.col("v").isNotNull(), F.col("arrival_seq"))
-    last = F.max_by(F.struct("arrival_seq", "received_at", "v"), order)
+    last = F.max_by(F.struct(*carried), order)
     return (
         rows.groupBy(*key)
         .agg(last.alias("_last"))
         .filter(F.col("_last").isNotNull())
-        .select(*key, "_last.arrival_seq", "_last.received_at", "_last.v")
+        .select(*key, *[f"_last.{c}" for c in carried])
         .withColumn("deleted", tombstone(F.col("v")))
     )
 
 
-def land(events: DataFrame, secret: str = DEFAULT_SECRET, topics: list[str] | None = None) -> DataFrame:
+def land(events: DataFrame, secret: str = DEFAULT_SECRET, topics: list[str] | None = None,
+         keep_text: bool = False) -> DataFrame:
     """Current state of every ``(topic, entity_key)``, with the body as VARIANT ``v``.
 
     ``topics`` restricts the work to some topics; the filter reaches the
@@ -98,7 +106,7 @@ def land(events: DataFrame, secret: str = DEFAULT_SECRET, topics: list[str] | No
     """
     if topics is not None:
         events = events.filter(F.col("topic").isin(*topics))
-    return latest_per_key(parsed(events, secret))
+    return latest_per_key(parsed(events, secret, keep_text))
 
 
 def landing_table(events: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
