@@ -382,3 +382,12 @@ def parity_report(spark: SparkSession, base: str) -> DataFrame:
     return LG.parity_report(LG.count_parity(export, customers, lines, buildings),
                             LG.key_parity(export, customers, lines, buildings),
                             LG.value_diff(export, customers, lines))
+
+
+def branch_contact_numbers(spark: SparkSession, base: str) -> DataFrame:
+    return CU.branch_contact_numbers(_master(spark, base), _t(spark, base).hook_events)
+
+
+def ledger_feeds(spark: SparkSession, base: str) -> DataFrame:
+    from mergeway.plans import ledger as LE
+    return LE.ledger_feeds(_t(spark, base).lease_areas, AS_OF)

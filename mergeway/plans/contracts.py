@@ -91,3 +91,33 @@ def customer_lease_totals(erp_customers: DataFrame, contracts: DataFrame, lines:
         F.round(F.coalesce(F.col("_areal"), F.lit(0.0)).cast("decimal(38,10)"), 2).cast("decimal(38,2)")
         .alias("leieareal"),
     )
+
+
+# Reference SQL (DuckDB) for the results above; the tests compare the jobs with it.
+
+CONTRACT_LINE_KEYS_SQL = """
+SELECT _id,
+       coalesce(kontrakt_nummer, '') || '.' || upper(coalesce(firma, '')) AS contract_key,
+       lower(coalesce(kontrakt_nummer, '') || '.' || upper(coalesce(firma, ''))) AS match_key
+FROM contract_lines
+"""
+
+CUSTOMER_LEASE_TOTALS_SQL = """
+WITH area AS (
+    SELECT kontrakt_nummer AS kontrakt_id,
+           sum(CASE WHEN (coalesce(_is_active, false) OR gyldig_til IS NULL) AND areal_ikke_medregnet = 0
+                         AND leie_kost_gruppe_id = 1 AND antall = 0
+                    THEN coalesce(areal, 0) ELSE 0 END) AS a
+    FROM contract_lines GROUP BY kontrakt_nummer),
+per AS (
+    SELECT c.kundenummer, sum(c.leie) AS leie, sum(coalesce(area.a, 0)) AS areal
+    FROM lease_contracts c LEFT JOIN area ON area.kontrakt_id = c.kontrakt_id
+    WHERE c.kundenummer IS NOT NULL GROUP BY c.kundenummer),
+cust AS (
+    SELECT DISTINCT kundenummer FROM erp_customers
+    WHERE polled_at = (SELECT max(polled_at) FROM erp_customers) AND kundenummer IS NOT NULL)
+SELECT cust.kundenummer,
+       round(coalesce(per.leie, 0)::DECIMAL(38, 10), 2)::DECIMAL(38, 2) AS aarsinntekt,
+       round(coalesce(per.areal, 0)::DECIMAL(38, 10), 2)::DECIMAL(38, 2) AS leieareal
+FROM cust LEFT JOIN per ON per.kundenummer = cust.kundenummer
+"""

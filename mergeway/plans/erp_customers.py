@@ -95,3 +95,62 @@ def constraint_checks(erp_customers: DataFrame, crm_contacts: DataFrame) -> Data
         PA.accepted_values("kundegruppe", ["10", "20", "30", "90"]),
         PA.relationship("number", numbers, latest, "kundenummer"),
     ])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the results above that
+# SQL states exactly; the tests compare the jobs with it.
+
+POLL_LOAD_COUNTS_SQL = """
+SELECT polled_at,
+       count(*) FILTER (WHERE nullif(trim(kundenummer), '') IS NOT NULL) AS loaded,
+       count(*) FILTER (WHERE nullif(trim(kundenummer), '') IS NULL) AS skipped,
+       count(DISTINCT nullif(trim(kundenummer), '')) AS distinct_keys
+FROM erp_customers
+GROUP BY polled_at
+"""
+
+SNAPSHOT_RECONCILE_SQL = """
+WITH state AS (
+    SELECT DISTINCT nullif(trim(kundenummer), '') AS k FROM erp_customers
+    WHERE polled_at = (SELECT min(polled_at) FROM erp_customers)),
+snap AS (
+    SELECT DISTINCT nullif(trim(kundenummer), '') AS k FROM erp_customers
+    WHERE polled_at = (SELECT max(polled_at) FROM erp_customers))
+SELECT k AS kundenummer FROM state
+WHERE k IS NOT NULL
+  AND k NOT IN (SELECT k FROM snap WHERE k IS NOT NULL)
+  AND EXISTS (SELECT 1 FROM snap WHERE k IS NOT NULL)
+"""
+
+UNKEYED_DIFF_SQL = """
+WITH f AS (SELECT * EXCLUDE (polled_at) FROM erp_customers
+           WHERE polled_at = (SELECT min(polled_at) FROM erp_customers)),
+s AS (SELECT * EXCLUDE (polled_at) FROM erp_customers
+      WHERE polled_at = (SELECT max(polled_at) FROM erp_customers)),
+u AS (SELECT *, 1 AS d FROM f UNION ALL SELECT *, -1 AS d FROM s),
+g AS (SELECT _id, kundenummer, navn, navn_alias, adresse, postnummer, "by", region_id, kontakt_tlf,
+             kontakt_epost, kundegruppe, kundegruppe_navn, mva_nummer, opprettet_dato, sum(d) AS net
+      FROM u GROUP BY ALL)
+SELECT CASE WHEN net > 0 THEN 'first' ELSE 'second' END AS side, abs(net)::BIGINT AS n,
+       _id, kundenummer, navn, navn_alias, adresse, postnummer, "by", region_id, kontakt_tlf,
+       kontakt_epost, kundegruppe, kundegruppe_navn, mva_nummer, opprettet_dato
+FROM g WHERE net <> 0
+"""
+
+CONSTRAINT_CHECKS_SQL = """
+WITH l AS (SELECT * FROM erp_customers WHERE polled_at = (SELECT max(polled_at) FROM erp_customers)),
+c AS (
+    SELECT 'not_null kundenummer' AS name, count(*) FILTER (WHERE kundenummer IS NULL) AS failures FROM l
+    UNION ALL
+    SELECT 'unique kundenummer', coalesce(sum(n), 0) FROM (
+        SELECT count(*) AS n FROM l WHERE kundenummer IS NOT NULL GROUP BY kundenummer HAVING count(*) > 1)
+    UNION ALL
+    SELECT 'accepted_values kundegruppe',
+           count(*) FILTER (WHERE kundegruppe IS NOT NULL AND kundegruppe NOT IN ('10', '20', '30', '90')) FROM l
+    UNION ALL
+    SELECT 'relationships number', count(*) FROM (
+        SELECT DISTINCT number FROM crm_contacts
+        WHERE number IS NOT NULL AND number <> ''
+          AND number NOT IN (SELECT kundenummer FROM l WHERE kundenummer IS NOT NULL)))
+SELECT name AS "check", failures::BIGINT AS failures, failures = 0 AS passed FROM c
+"""

@@ -134,3 +134,47 @@ def write_report(report: DataFrame, diffs: DataFrame, folder: str) -> None:
     """Write the summary and the differences as CSV files under ``folder``."""
     report.orderBy("dataset").coalesce(1).write.mode("overwrite").option("header", True).csv(f"{folder}/summary")
     diffs.write.mode("overwrite").option("header", True).csv(f"{folder}/differences")
+
+
+# Reference SQL (DuckDB) for the results above; the tests compare the jobs with it.
+
+LEGACY_CURRENT_ENTITIES_SQL = """
+SELECT dataset, _id, _ts, entity
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset, _id ORDER BY _ts DESC, _deleted DESC, entity DESC) AS rn
+      FROM legacy_export)
+WHERE rn = 1 AND NOT _deleted
+"""
+
+_SYNCED_CUSTOMER_KEYS = """
+    SELECT DISTINCT trim(kundenummer) AS key FROM erp_customers
+    WHERE nullif(trim(kundenummer), '') IS NOT NULL
+      AND polled_at = (SELECT max(polled_at) FROM erp_customers WHERE nullif(trim(kundenummer), '') IS NOT NULL)
+"""
+
+COUNT_PARITY_SQL = f"""
+WITH cur AS ({LEGACY_CURRENT_ENTITIES_SQL}),
+exp AS (SELECT dataset, count(*) AS n FROM cur GROUP BY dataset),
+act AS (
+    SELECT 'customer' AS dataset, count(*) AS n FROM ({_SYNCED_CUSTOMER_KEYS})
+    UNION ALL SELECT 'contract-line', count(DISTINCT _id) FROM contract_lines
+    UNION ALL SELECT 'building', count(DISTINCT bygg_id) FROM erp_buildings),
+j AS (SELECT coalesce(e.dataset, a.dataset) AS dataset, coalesce(e.n, 0)::BIGINT AS expected,
+             coalesce(a.n, 0)::BIGINT AS actual
+      FROM exp e FULL JOIN act a ON e.dataset = a.dataset)
+SELECT dataset, expected, actual, actual - expected AS diff,
+       CASE WHEN actual = expected THEN 'OK' WHEN abs(actual - expected) <= 5 THEN 'WARN' ELSE 'MISMATCH' END AS status
+FROM j
+"""
+
+KEY_PARITY_SQL = f"""
+WITH cur AS ({LEGACY_CURRENT_ENTITIES_SQL}),
+exp AS (SELECT DISTINCT dataset, _id AS key FROM cur),
+act AS (
+    SELECT 'customer' AS dataset, key FROM ({_SYNCED_CUSTOMER_KEYS})
+    UNION SELECT 'contract-line', _id FROM contract_lines WHERE _id IS NOT NULL
+    UNION SELECT 'building', bygg_id FROM erp_buildings WHERE bygg_id IS NOT NULL)
+SELECT coalesce(e.dataset, a.dataset) AS dataset, coalesce(e.key, a.key) AS key,
+       CASE WHEN a.key IS NULL THEN 'missing' ELSE 'extra' END AS side
+FROM exp e FULL JOIN act a ON e.dataset = a.dataset AND e.key = a.key
+WHERE e.key IS NULL OR a.key IS NULL
+"""

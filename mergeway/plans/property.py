@@ -192,3 +192,70 @@ def property_feeds(master: DataFrame, facility: DataFrame) -> DataFrame:
         F.coalesce(F.col("energy_grade"), F.lit("G")).alias("energy_grade"),
         "heating_class", "image_link", "active")
     return forvalter.unionByName(portal).unionByName(miljo)
+
+
+# Reference SQL (DuckDB) for the results above; the tests compare the jobs with it.
+
+AREA_SUMMARY_SQL = """
+SELECT bygg_id,
+       sum(fysisk_areal) AS total_areal,
+       CASE WHEN count(*) FILTER (WHERE kontrakt_id <> '-') = 0 THEN 0.0
+            ELSE sum(fysisk_areal) FILTER (WHERE kontrakt_id <> '-') END AS utleid_areal,
+       sum(coalesce(ledig_areal, 0)) AS ledig_areal,
+       sum(coalesce(markedspris_ledig_areal, 0)) AS markedspris_ledig,
+       count(*) AS areas
+FROM lease_areas WHERE bygg_id IS NOT NULL GROUP BY bygg_id
+"""
+
+BUILDING_ACTIVE_FLAG_SQL = """
+SELECT bygg_id, gyldig_til, (gyldig_til IS NULL OR gyldig_til >= DATE '2025-12-31') AS active
+FROM (SELECT *, row_number() OVER (PARTITION BY bygg_id ORDER BY _id) AS rn FROM erp_buildings)
+WHERE rn = 1
+"""
+
+VACANT_AREAS_SQL = """
+WITH b AS (SELECT bygg_id, bygg_navn FROM (
+    SELECT bygg_id, bygg_navn, row_number() OVER (PARTITION BY bygg_id ORDER BY _id) AS rn FROM erp_buildings)
+    WHERE rn = 1)
+SELECT a._id, a.bygg_id, b.bygg_navn, a.leieobjekt_id, a.areal_type, a.etasje, a.fysisk_areal,
+       a.ledig_areal, a.markedspris_ledig_areal, a.fra_dato, a.til_dato
+FROM lease_areas a LEFT JOIN b ON b.bygg_id = a.bygg_id
+WHERE a.kontrakt_id = '-' AND a.bygg_id IS NOT NULL
+"""
+
+ENERGY_RATING_SQL = """
+WITH f AS (
+    SELECT _id, eiendnr, energiforbruk, andelfossilt, energiskalaid,
+           CASE WHEN lower(bygningskategori) LIKE '%kontor%' THEN 'Kontorbygning'
+                WHEN lower(bygningskategori) LIKE '%forret%' THEN 'Forretningsbygning'
+                WHEN lower(bygningskategori) LIKE '%hotell%' THEN 'Hotellbygning'
+                WHEN lower(bygningskategori) LIKE '%industri%' THEN 'Lett industribygning, verksted'
+                WHEN lower(bygningskategori) LIKE '%skole%' THEN 'Skolebygning'
+                WHEN lower(bygningskategori) LIKE '%barne%' THEN 'Barnehage'
+                WHEN lower(bygningskategori) LIKE '%kultur%' THEN 'Kulturbygning'
+                WHEN lower(bygningskategori) LIKE '%univ%' THEN 'Universitets- og høgskolebygning'
+           END AS cat
+    FROM facility_buildings
+    WHERE eiendnr IS NOT NULL AND (energiforbruk > 0 OR andelfossilt > 0))
+SELECT _id, eiendnr, energiforbruk AS energy_usage,
+       CASE WHEN energiforbruk IS NULL OR energiforbruk = 0 THEN NULL
+            ELSE coalesce((SELECT b.grade FROM energy_bands b
+                           WHERE b.energiskalaid = f.energiskalaid AND b.buildingcategoryname = f.cat
+                             AND b.value >= f.energiforbruk
+                           ORDER BY b.value LIMIT 1), 'G') END AS energy_grade,
+       CASE WHEN andelfossilt IS NULL OR andelfossilt = 0 THEN NULL
+            WHEN andelfossilt <= 30 THEN '1' WHEN andelfossilt <= 47.5 THEN '2'
+            WHEN andelfossilt <= 65 THEN '3' WHEN andelfossilt <= 82.5 THEN '4' ELSE '5' END AS heating_class
+FROM f
+"""
+
+BUILDING_PROPERTY_LINKS_SQL = """
+WITH p AS (
+    SELECT _id, byggNavn, trim(x) AS eid
+    FROM facility_buildings, unnest(string_split(eiendnr, ',')) AS t(x)),
+w AS (SELECT eid, _id AS fid, byggNavn AS navn FROM (
+    SELECT eid, _id, byggNavn, row_number() OVER (PARTITION BY eid ORDER BY _id) AS rn FROM p WHERE eid <> '')
+    WHERE rn = 1)
+SELECT b.bygg_id, b.eiendom_id, w.fid AS facility_id, w.navn AS byggNavn
+FROM erp_buildings b JOIN w ON w.eid = b.eiendom_id
+"""

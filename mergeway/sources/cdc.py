@@ -50,3 +50,13 @@ def merge_state(state: DataFrame, batch: DataFrame, key: str, seq: str, columns:
     rest = [c for c in columns if c != key]
     both = state.select(key, op, seq, *rest).unionByName(batch.select(key, op, seq, *rest))
     return pick_one(both.filter(F.col(key).isNotNull()), key, [F.col(seq)])
+
+
+# Reference SQL (DuckDB) for the current process instances; the tests compare the jobs with it.
+PROCESS_INSTANCES_SQL = """
+SELECT id_, proc_inst_id_, business_key_, proc_def_key_, proc_def_id_, start_time_, end_time_, duration_,
+       start_user_id_, state_, lsn
+FROM (SELECT *, row_number() OVER (PARTITION BY id_ ORDER BY lsn DESC) AS rn
+      FROM process_changes WHERE id_ IS NOT NULL)
+WHERE rn = 1 AND op <> 'd'
+"""
