@@ -106,7 +106,7 @@ def instant_text(c: Column | str) -> Column:
 def utc_wall_clock(ts: Column | str) -> Column:
     """An instant (TIMESTAMP) as its UTC wall-clock time (TIMESTAMP_NTZ), whatever the session zone."""
     c = _col(ts)
-    return F.convert_timezone(F.lit("UTC"), c)
+    return F.convert_timezone(None, F.lit("UTC"), c)
 
 
 def instant_from_utc(ntz: Column | str) -> Column:
