@@ -75,8 +75,8 @@ def class_code(c: Column | str) -> Column:
 def unwrap_localized(c: Column | str) -> Column:
     """``NO:"x";US:"y";`` -> ``x`` (the first language); plain text passes through; empty gives NULL."""
     c = _col(c)
-    tagged = c.rlike(r'^[A-Za-z]{2}:"')
-    inner = F.regexp_extract(c, r'^[A-Za-z]{2}:"([^"]*)', 1)
+    tagged = c.rlike(r'^\p{L}{2}:"')
+    inner = F.regexp_extract(c, r'^\p{L}{2}:"([^"]*)', 1)
     out = F.when(tagged, inner).otherwise(c)
     return F.when(out != "", out)
 

@@ -29,7 +29,7 @@ def signed_documents(events: DataFrame) -> DataFrame:
         "documentId", "template", "contact_id",
         F.when(ref_ok, F.concat("envelope_ref", F.lit("/"), "document_ref")).alias("doc_key"),
         "envelope_completed",
-        F.when(hit.isNotNull(), F.coalesce(F.size(sigs), F.lit(0))).cast("int").alias("signatures"),
+        F.coalesce(F.size(sigs), F.lit(0)).cast("int").alias("signatures"),
         F.array_max(F.transform(sigs, lambda s: J.instant(s, "$.date"))).alias("signed_at"),
     )
 

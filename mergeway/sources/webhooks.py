@@ -55,6 +55,29 @@ def parsed(events: DataFrame, secret: str = DEFAULT_SECRET, keep_text: bool = Fa
     return signed(events, secret).select(*cols)
 
 
+def classify(events: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """Every delivery with its parsed body ``v`` (signed rows only) and rejection ``reason`` (NULL when accepted).
+
+    Meant to be materialized once (for example persisted inside a streaming
+    micro-batch) and then split into the quarantine and the landing.
+    """
+    sig_ok = F.coalesce(F.col("signature") == F.lit(secret), F.lit(False))
+    rows = events.select("arrival_seq", "received_at", "topic", "entity_key", sig_ok.alias("_sig_ok"),
+                         F.when(sig_ok, J.parse_object("payload")).alias("v"))
+    return rows.withColumn("reason", F.when(~F.col("_sig_ok"), F.lit(REASON_SIGNATURE))
+                           .when(F.col("v").isNull(), F.lit(REASON_PARSE))).drop("_sig_ok")
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """The quarantine (one row per rejected delivery) from ``classify`` output."""
+    return (
+        classified.groupBy("arrival_seq")
+        .agg(F.max("topic").alias("topic"), F.max("entity_key").alias("entity_key"),
+             F.max("reason").alias("reason"))
+        .filter(F.col("reason").isNotNull())
+    )
+
+
 def tombstone(v: Column) -> Column:
     """True when the object's top-level ``_deleted`` is JSON ``true``."""
     return F.coalesce(J.boolean(v, "$._deleted"), F.lit(False))

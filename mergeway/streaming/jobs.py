@@ -80,8 +80,16 @@ def land_webhooks(spark: SparkSession, source: str, folder: str, *, secret: str
     """Stream webhook deliveries into a quarantine log and a keyed landing log, per topic."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        LOG.write_batch(W.quarantine(batch, secret), f"{folder}/quarantine", batch_id)
-        LOG.write_batch(landing_batch(batch, secret), f"{folder}/landing", batch_id, partition_by=["topic"])
+        # Parse the micro-batch once; both outputs read the persisted rows.
+        classified = W.classify(batch, secret).persist()
+        try:
+            LOG.write_batch(W.quarantine_of(classified), f"{folder}/quarantine", batch_id)
+            landed = W.latest_per_key(classified.select("arrival_seq", "received_at", "topic", "entity_key", "v"))
+            LOG.write_batch(landed.select("topic", "entity_key", "arrival_seq", "received_at",
+                                          F.to_json("v").alias("payload"), "deleted"),
+                            f"{folder}/landing", batch_id, partition_by=["topic"])
+        finally:
+            classified.unpersist()
 
     return _run(_stream(spark, source, "hook_events", max_files_per_trigger), each, folder, available_now)
 
@@ -162,38 +170,42 @@ def refresh_master(spark: SparkSession, batch: DataFrame, batch_id: int, folder:
     winners = landing_batch(batch.filter(F.col("topic") == "contact"), secret)
     LOG.write_batch(winners, contacts_log, batch_id)
 
-    keys = winners.select("entity_key").distinct()
-    before = compact_landing(LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, before=batch_id).filter(
-        F.col("topic") == "contact"))
-    now = compact_landing(LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, before=batch_id + 1).filter(
-        F.col("topic") == "contact"))
+    # The delivery keys of this batch, read back from its written output rather than recomputed.
+    keys = LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, only=[batch_id]).select("entity_key").distinct()
+    before = compact_landing(LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, before=batch_id))
+    now = compact_landing(LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, before=batch_id + 1))
+    # Inputs used by several branches below are materialized once per micro-batch.
+    pushed_now = _typed(now).persist()
     old_ids = _typed(before.join(keys, "entity_key", "left_semi")).select("contactId")
     new_ids = contact_rows(now.join(keys, "entity_key", "left_semi").withColumn(
         "v", F.try_parse_json("payload")), wide=True).select("contactId")
-    affected = old_ids.unionByName(new_ids).distinct()
+    affected = old_ids.unionByName(new_ids).distinct().persist()
 
-    erp = CU.erp_current_customers(erp_customers)
-    pushed_now = _typed(now)
+    erp = CU.erp_current_customers(erp_customers).persist()
     previous = LOG.latest_batch(spark, f"{folder}/master", MASTER_SCHEMA, before=batch_id)
     if previous is None:
         previous = CU.master_from(erp, CU.merged_contacts(crm_contacts, pushed_now.filter(F.lit(False))))
-
-    merged = CU.merged_contacts(crm_contacts.join(affected, "contactId", "left_semi"),
-                                pushed_now.join(affected, "contactId", "left_semi"))
-    numbers = (previous.join(affected, "contactId", "left_semi").select("kundenummer")
-               .unionByName(CU.linked_numbers(merged))
-               .filter(F.col("kundenummer").isNotNull()).distinct())
-    still_linked = (previous.filter(F.col("contactId").isNotNull())
-                    .join(affected, "contactId", "left_anti").select("kundenummer")
-                    .join(numbers, "kundenummer", "left_semi")
-                    .unionByName(CU.linked_numbers(merged)).distinct())
-    refreshed = CU.contact_master_rows(erp, merged).unionByName(
-        CU.erp_only_rows(erp.join(numbers, "kundenummer", "left_semi"), still_linked))
-    kept = (previous.join(affected, "contactId", "left_anti")
-            .join(numbers.withColumn("_erp_only", F.lit(True)), "kundenummer", "left")
-            .filter(~(F.col("contactId").isNull() & F.coalesce(F.col("_erp_only"), F.lit(False))))
-            .drop("_erp_only").select(*CU.MASTER_COLUMNS))
-    LOG.write_batch(kept.unionByName(refreshed), f"{folder}/master", batch_id)
+    previous = previous.persist()
+    try:
+        merged = CU.merged_contacts(crm_contacts.join(affected, "contactId", "left_semi"),
+                                    pushed_now.join(affected, "contactId", "left_semi"))
+        numbers = (previous.join(affected, "contactId", "left_semi").select("kundenummer")
+                   .unionByName(CU.linked_numbers(merged))
+                   .filter(F.col("kundenummer").isNotNull()).distinct())
+        still_linked = (previous.filter(F.col("contactId").isNotNull())
+                        .join(affected, "contactId", "left_anti").select("kundenummer")
+                        .join(numbers, "kundenummer", "left_semi")
+                        .unionByName(CU.linked_numbers(merged)).distinct())
+        refreshed = CU.contact_master_rows(erp, merged).unionByName(
+            CU.erp_only_rows(erp.join(numbers, "kundenummer", "left_semi"), still_linked))
+        kept = (previous.join(affected, "contactId", "left_anti")
+                .join(numbers.withColumn("_erp_only", F.lit(True)), "kundenummer", "left")
+                .filter(~(F.col("contactId").isNull() & F.coalesce(F.col("_erp_only"), F.lit(False))))
+                .drop("_erp_only").select(*CU.MASTER_COLUMNS))
+        LOG.write_batch(kept.unionByName(refreshed), f"{folder}/master", batch_id)
+    finally:
+        for df in (pushed_now, affected, erp, previous):
+            df.unpersist()
 
 
 def refresh_customer_master(spark: SparkSession, source: str, folder: str, erp_customers: DataFrame,
