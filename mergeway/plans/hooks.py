@@ -43,15 +43,16 @@ MESSAGE_ID_PATHS = ["$.contactId", "$.ContactId", "$.id", "$.payload.contactId"]
 def message_routing(events: DataFrame, topic: str = "contact") -> DataFrame:
     """Route messages: find each message's id; tombstones are skipped, unparseable or id-less ones dead-lettered.
 
-    Copies of one delivery (equal ``arrival_seq``) collapse before parsing.
+    Each body is parsed where it lies; copies of one delivery (equal
+    ``arrival_seq``) collapse afterwards, so the shuffle carries only the
+    small routing columns, never the bodies.
     """
-    rows = events.filter(F.col("topic") == topic).groupBy("arrival_seq").agg(F.max("payload").alias("payload"))
-    v = J.parse_object("payload")
-    parsed = rows.select("arrival_seq", v.alias("v"))
+    parsed = events.filter(F.col("topic") == topic).select("arrival_seq", J.parse_object("payload").alias("v"))
     msg_id = F.coalesce(*[_id_text(F.col("v"), p) for p in MESSAGE_ID_PATHS])
     status = (F.when(F.col("v").isNull() | F.col("msg_id").isNull() | (F.col("msg_id") == ""), F.lit("dead_letter"))
               .when(W.tombstone(F.col("v")), F.lit("tombstone")).otherwise(F.lit("routed")))
-    return parsed.withColumn("msg_id", msg_id).select("arrival_seq", "msg_id", status.alias("status"))
+    routed = parsed.withColumn("msg_id", msg_id).select("arrival_seq", "msg_id", status.alias("status"))
+    return routed.groupBy("arrival_seq").agg(F.max("msg_id").alias("msg_id"), F.max("status").alias("status"))
 
 
 def routing_counts(routed: DataFrame) -> DataFrame:
@@ -76,20 +77,20 @@ def json_type_name(t: Column) -> Column:
 def payload_field_types(events: DataFrame) -> DataFrame:
     """A column type per top-level payload field and topic, from the first non-null value by arrival order.
 
-    Distinct accepted deliveries are exploded into (field, value) rows and
-    folded per (topic, field) with ``min_by``; fields that only ever hold null
-    are typed ``string``.
+    Accepted deliveries are exploded into (field, type) rows where they lie
+    and folded per (topic, field) with ``min_by``; copies of one delivery
+    count once through ``count_distinct`` on ``arrival_seq``, so the shuffle
+    carries small rows, never bodies.  Fields that only ever hold null are
+    typed ``string``.
     """
-    distinct = W.signed(events).groupBy("arrival_seq").agg(F.max("topic").alias("topic"),
-                                                          F.max("payload").alias("payload"))
-    fields = distinct.select("arrival_seq", "topic", F.explode(
+    fields = W.signed(events).select("arrival_seq", "topic", F.explode(
         F.try_variant_get(J.parse_object("payload"), "$", "map<string,variant>")).alias("field", "value"))
     typed = fields.select("arrival_seq", "topic", "field",
                           json_type_name(F.schema_of_variant("value")).alias("_t"))
     return typed.groupBy("topic", "field").agg(
         F.coalesce(F.min_by("_t", F.when(F.col("_t").isNotNull(), F.col("arrival_seq"))), F.lit("string"))
         .alias("json_type"),
-        F.count(F.lit(1)).cast("bigint").alias("seen"))
+        F.count_distinct("arrival_seq").cast("bigint").alias("seen"))
 
 
 def warehouse_export(events: DataFrame) -> DataFrame:

@@ -92,6 +92,7 @@ def test_company_formats_and_latest_equity_ratio(spark):
 def test_payload_field_types_first_non_null_value(spark):
     ev = events(spark, [
         (1, "sale", "1", SECRET, '{"saleId": 1, "amount": null, "note": null}'),
+        (1, "sale", "1", SECRET, '{"saleId": 1, "amount": null, "note": null}'),   # a repeated delivery
         (2, "sale", "2", SECRET, '{"saleId": 2.0, "amount": 10, "flag": true}'),
         (3, "sale", "3", SECRET, '{"saleId": 3, "amount": 1.5, "items": []}'),
     ])
@@ -105,6 +106,7 @@ def test_payload_field_types_first_non_null_value(spark):
 def test_message_routing(spark):
     ev = events(spark, [
         (1, "contact", "1", None, '{"contactId": 11}'),
+        (1, "contact", "1", None, '{"contactId": 11}'),   # a repeated delivery
         (2, "contact", "2", None, '{"ContactId": 12, "_deleted": true}'),
         (3, "contact", "3", None, '{"payload": {"contactId": 13}}'),
         (4, "contact", "4", None, '{"name": "no id"}'),
