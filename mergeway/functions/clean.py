@@ -114,3 +114,50 @@ def instant_from_utc(ntz: Column | str) -> Column:
     c = _col(ntz)
     secs = F.second(c).cast("decimal(16,6)") + (F.date_format(c, "SSSSSS").cast("decimal(16,6)") / 1000000)
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs, F.lit("UTC"))
+
+
+def drop_tombstones(df, flag: str = "_deleted"):
+    """Rows whose tombstone flag is not true (NULL counts as live)."""
+    return df.filter(~F.coalesce(F.col(flag), F.lit(False)))
+
+
+def veto_flag(*objections: Column) -> Column:
+    """True unless some source objects; an unknown (NULL) objection counts as none."""
+    out = F.lit(False)
+    for o in objections:
+        out = out | F.coalesce(o, F.lit(False))
+    return ~out
+
+
+def coerce(df, schema: str):
+    """Fit text-typed columns to a declared schema, NULL where a value does not fit.
+
+    Timestamps: a ``~t`` tag is dropped, text is read as an instant and year 1
+    means unset.  Integers accept numbers with a fraction, which is cut off.
+    Booleans accept true/false, ja/nei and 1/0 in any case.  Declared columns
+    missing from ``df`` come out NULL; other columns are dropped.
+    """
+    from pyspark.sql.types import BooleanType, IntegralType, TimestampType
+
+    declared = df.sparkSession.createDataFrame([], schema).schema
+    present = {c.lower(): c for c in df.columns}
+    out = []
+    for field in declared:
+        name = present.get(field.name.lower())
+        if name is None:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        c = F.col(name).cast("string")
+        if isinstance(field.dataType, TimestampType):
+            v = instant_text(c)
+        elif isinstance(field.dataType, IntegralType):
+            v = F.when(F.trim(c).try_cast("double") >= 0,
+                       F.floor(F.trim(c).try_cast("decimal(38,6)"))).otherwise(
+                F.ceil(F.trim(c).try_cast("decimal(38,6)"))).try_cast(field.dataType)
+        elif isinstance(field.dataType, BooleanType):
+            t = F.lower(F.trim(c))
+            v = F.when(t.isin("true", "ja", "1"), F.lit(True)).when(t.isin("false", "nei", "0"), F.lit(False))
+        else:
+            v = c.try_cast(field.dataType)
+        out.append(v.alias(field.name))
+    return df.select(*out)

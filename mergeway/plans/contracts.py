@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeway.functions import clean as C
+from mergeway.functions.keys import concat_key
 from mergeway.operators.resolve import pick_one
 from mergeway.sources.polls import poll
 
 
 def contract_key(number: Column, lessor: Column) -> Column:
     """``number.LESSOR`` with a missing part read as empty text (no trimming)."""
-    return F.concat_ws("", F.coalesce(number, F.lit("")), F.lit("."), F.upper(F.coalesce(lessor, F.lit(""))))
+    return concat_key(number, F.lit("."), F.upper(lessor))
 
 
 def contract_line_keys(lines: DataFrame) -> DataFrame:

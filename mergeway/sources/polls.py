@@ -89,3 +89,40 @@ def sync_polls(df: DataFrame, key: str, ts: str = "polled_at") -> DataFrame:
     """
     rows = loadable(df, key)
     return one_per_key(poll(rows, "latest", ts), key, exclude=[ts])
+
+
+def screen(df: DataFrame, key: str, checks: dict[str, Column] | None = None) -> DataFrame:
+    """Add ``_reason``: ``empty_key`` for a null or blank key, else the name of the first failing check.
+
+    ``checks`` maps a reason to a condition that must hold for a row to load
+    (an unknown result counts as a failure).  Rows with a NULL ``_reason``
+    load; the others are skipped and can be counted per reason.
+    """
+    reason = F.when(trimmed_key(key).isNull(), F.lit("empty_key"))
+    for name, ok in (checks or {}).items():
+        reason = reason.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
+    return df.withColumn("_reason", reason)
+
+
+def screen_counts(screened: DataFrame) -> DataFrame:
+    """Rows per outcome (``loaded`` or the skip reason)."""
+    return screened.groupBy(F.coalesce(F.col("_reason"), F.lit("loaded")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def reconcile_guarded(state_keys: DataFrame, snapshot_keys: DataFrame, key: str,
+                      max_delete_fraction: float | None = None) -> DataFrame:
+    """``reconcile`` with an optional further guard: refuse when the deletes exceed a fraction of the state.
+
+    A snapshot holding a small part of the table reads as mass deletes; with
+    ``max_delete_fraction`` such a run deletes nothing.  Counts are one-row
+    aggregates joined on a constant, so no key set goes to the driver.
+    """
+    deletes = reconcile(state_keys, snapshot_keys, key)
+    if max_delete_fraction is None:
+        return deletes
+    n_state = state_keys.select(key).distinct().agg(F.count(F.lit(1)).alias("_s"))
+    n_del = deletes.agg(F.count(F.lit(1)).alias("_d"))
+    ok = n_state.withColumn("_g", F.lit(1)).join(n_del.withColumn("_g", F.lit(1)), "_g")
+    ok = ok.filter(F.col("_d") <= F.col("_s") * F.lit(max_delete_fraction)).select("_g")
+    return deletes.withColumn("_g", F.lit(1)).join(F.broadcast(ok), "_g", "left_semi").drop("_g")

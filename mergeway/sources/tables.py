@@ -99,3 +99,18 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: str, where=None) -> DataFrame:
+    """A full snapshot of a source table with an optional source-side predicate.
+
+    The predicate is a Column; with Parquet it reaches the scan as a pushed
+    filter.  A snapshot used for reconciliation must be read without one.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    return df if where is None else df.filter(where)
+
+
+def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A small typed lookup table from a CSV file with a header row."""
+    return spark.read.schema(schema).option("header", True).csv(path)
