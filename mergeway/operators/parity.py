@@ -62,16 +62,15 @@ class Field:
     kind: str
 
 
-def _equal(e: Column, a: Column, kind: str, rel_tol: float) -> Column:
-    both_null = e.isNull() & a.isNull()
-    one_null = e.isNull() | a.isNull()
+def _typed_equal(e: Column, a: Column, kind: str, rel_tol: float) -> Column:
+    """Equality of two typed values; for text this is byte equality (NFC is applied later, to differing pairs only)."""
     if kind == "number":
         same = F.abs(e - a) <= F.lit(rel_tol) * F.greatest(F.abs(e), F.abs(a))
     elif kind == "time":
         same = F.date_trunc("second", e) == F.date_trunc("second", a)
     else:
-        same = nfc(e) == nfc(a)
-    return both_null | (~one_null & same)
+        same = e == a
+    return (e.isNull() & a.isNull()) | (e.isNotNull() & a.isNotNull() & same)
 
 
 def value_diff(expected: DataFrame, actual: DataFrame, key: str, fields: Sequence[Field],
@@ -82,18 +81,24 @@ def value_diff(expected: DataFrame, actual: DataFrame, key: str, fields: Sequenc
     after NFC normalization; numbers within a relative tolerance; times
     truncated to the second.  The join shuffles both sides on the key once;
     the per-field comparison is an array of structs exploded with ``inline``.
+    Unicode normalization has no native Spark function, so it runs as an
+    Arrow-batched Python helper, and only on text pairs that already differ
+    byte for byte.
     """
     e = expected.select(key, *[F.col(f.name).alias(f"_e_{f.name}") for f in fields])
     a = actual.select(key, *[F.col(f.name).alias(f"_a_{f.name}") for f in fields])
     j = e.join(a, key, "inner")
-    diffs = F.array(*[
-        F.struct(F.lit(f.name).alias("field"),
+    candidates = F.array(*[
+        F.struct(F.lit(f.name).alias("field"), F.lit(f.kind == "text").alias("is_text"),
                  F.col(f"_e_{f.name}").cast("string").alias("expected"),
                  F.col(f"_a_{f.name}").cast("string").alias("actual"),
-                 (~_equal(F.col(f"_e_{f.name}"), F.col(f"_a_{f.name}"), f.kind, rel_tol)).alias("differs"))
+                 (~_typed_equal(F.col(f"_e_{f.name}"), F.col(f"_a_{f.name}"), f.kind, rel_tol)).alias("differs"))
         for f in fields])
-    return (j.select(key, F.inline(diffs))
-            .filter("differs").select(F.col(key).alias("key"), "field", "expected", "actual"))
+    differing = j.select(key, F.inline(candidates)).filter("differs")
+    normalized_same = (F.col("is_text") & F.col("expected").isNotNull() & F.col("actual").isNotNull()
+                       & (nfc(F.col("expected")) == nfc(F.col("actual"))))
+    return (differing.filter(~normalized_same)
+            .select(F.col(key).alias("key"), "field", "expected", "actual"))
 
 
 def unkeyed_diff(first: DataFrame, second: DataFrame) -> DataFrame:

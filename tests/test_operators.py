@@ -158,3 +158,17 @@ def test_clean_entity_text():
     got = json.loads(clean_entity_text(text))
     assert got == {"_id": "1", "a": 1.5, "rdf:type": "thing", "nested": {"y": ["2024-01-01T00:00:00Z", 3, {"q": "ref"}]},
                    "s": "~", "n": None}
+
+
+def test_value_diff_rules(spark):
+    import datetime as dt
+
+    e = spark.createDataFrame([("k1", "Café", 1.0, dt.datetime(2024, 1, 1, 0, 0, 0, 900000)),
+                               ("k2", "a", None, None), ("k3", "x", 1.0, None)],
+                              "key string, t string, n double, ts timestamp")
+    a = spark.createDataFrame([("k1", "Cafe\u0301", 1.0000001, dt.datetime(2024, 1, 1, 0, 0, 0, 100000)),
+                               ("k2", "A", 0.0, None), ("k4", "x", 1.0, None)],
+                              "key string, t string, n double, ts timestamp")
+    fields = [PA.Field("t", "text"), PA.Field("n", "number"), PA.Field("ts", "time")]
+    got = {(r.key, r.field) for r in PA.value_diff(e, a, "key", fields).collect()}
+    assert got == {("k2", "t"), ("k2", "n")}
