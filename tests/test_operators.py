@@ -163,7 +163,7 @@ def test_clean_entity_text():
 def test_value_diff_rules(spark):
     import datetime as dt
 
-    e = spark.createDataFrame([("k1", "Café", 1.0, dt.datetime(2024, 1, 1, 0, 0, 0, 900000)),
+    e = spark.createDataFrame([("k1", "Caf\u00e9", 1.0, dt.datetime(2024, 1, 1, 0, 0, 0, 900000)),
                                ("k2", "a", None, None), ("k3", "x", 1.0, None)],
                               "key string, t string, n double, ts timestamp")
     a = spark.createDataFrame([("k1", "Cafe\u0301", 1.0000001, dt.datetime(2024, 1, 1, 0, 0, 0, 100000)),
