@@ -69,12 +69,12 @@ def classify(events: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
 
 
 def quarantine_of(classified: DataFrame) -> DataFrame:
-    """The quarantine (one row per rejected delivery) from ``classify`` output."""
+    """The quarantine (one row per rejected delivery) from ``classify`` output; only rejected rows are shuffled."""
     return (
-        classified.groupBy("arrival_seq")
+        classified.filter(F.col("reason").isNotNull())
+        .groupBy("arrival_seq")
         .agg(F.max("topic").alias("topic"), F.max("entity_key").alias("entity_key"),
              F.max("reason").alias("reason"))
-        .filter(F.col("reason").isNotNull())
     )
 
 
@@ -86,21 +86,16 @@ def tombstone(v: Column) -> Column:
 def quarantine(events: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Deliveries that must not load: ``arrival_seq, topic, entity_key, reason``, one row per delivery.
 
-    The signature check comes first, so a row has one reason.  Rows equal in
-    ``arrival_seq`` are copies of one delivery; they collapse in a grouped
-    aggregate, and the filter on the reason runs after it so that each body is
-    parsed once.
+    The signature check comes first, so a row has one reason.  Rows are
+    filtered to the rejected ones before copies of one delivery (equal
+    ``arrival_seq``) collapse, so only rejected rows are shuffled; the parse
+    runs once per row in the filter and again only for rejected rows.
     """
     sig_ok = F.coalesce(F.col("signature") == F.lit(secret), F.lit(False))
     reason = (F.when(~sig_ok, F.lit(REASON_SIGNATURE))
               .when(J.parse_object("payload").isNull(), F.lit(REASON_PARSE)))
     rows = events.select("arrival_seq", "topic", "entity_key", reason.alias("reason"))
-    return (
-        rows.groupBy("arrival_seq")
-        .agg(F.max("topic").alias("topic"), F.max("entity_key").alias("entity_key"),
-             F.max("reason").alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return quarantine_of(rows)
 
 
 def latest_per_key(rows: DataFrame, key: tuple[str, ...] = ("topic", "entity_key")) -> DataFrame:
