@@ -391,3 +391,12 @@ def branch_contact_numbers(spark: SparkSession, base: str) -> DataFrame:
 def ledger_feeds(spark: SparkSession, base: str) -> DataFrame:
     from mergeway.plans import ledger as LE
     return LE.ledger_feeds(_t(spark, base).lease_areas, AS_OF)
+
+
+def credit_feed(spark: SparkSession, base: str) -> DataFrame:
+    return VE.credit_feed(_t(spark, base).hook_events)
+
+
+def vendor_assessment_export(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return VE.vendor_assessment_export(VE.vendor_assessment(t.vendor_accounts, t.hook_events))

@@ -33,7 +33,7 @@ KEYS = {
     "custom_field_values": ["contactId"], "identifier_cleanup": ["contactId"],
     "localized_label_unwrap": ["contactId"], "typed_text_values": ["contactId"], "vendor_master": None,
     "vendor_contact_match": None, "credit_assessment": ["contactId"], "vendor_assessment": ["vendor_key"],
-    "vendor_writeback": None, "legacy_current_entities": ["dataset", "_id"], "legacy_export_clean": None,
+    "vendor_writeback": None, "credit_feed": ["contactId"], "vendor_assessment_export": ["vendor_key"], "legacy_current_entities": ["dataset", "_id"], "legacy_export_clean": None,
     "legacy_backfill": None, "count_parity": ["dataset"], "key_parity": ["dataset", "key"],
     "value_diff": ["dataset", "key", "field"], "parity_report": ["dataset"],
 }

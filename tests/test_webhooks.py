@@ -116,3 +116,45 @@ def test_message_routing(spark):
     got = {r.arrival_seq: (r.msg_id, r.status) for r in H.message_routing(ev).collect()}
     assert got == {1: ("11", "routed"), 2: ("12", "tombstone"), 3: ("13", "routed"),
                    4: (None, "dead_letter"), 5: ("", "dead_letter"), 6: (None, "dead_letter")}
+
+
+def test_credit_views(spark):
+    from mergeway.plans import vendors as V
+
+    # made-up bureau and CRM payloads for the test
+    ev = events(spark, [
+        (1, "contact", "1", SECRET, '{"contactId": 1, "orgnr": "123 456 MVA"}'),
+        (2, "contact", "2", SECRET, '{"contactId": 2, "orgnr": "999"}'),
+        (3, "contact", "3", SECRET, '{"contactId": 3, "orgnr": null}'),
+        (4, "company", "c-a", SECRET, '{"identifikasjon": {"orgnr": "123456", "dunsnr": "D1"}, "rating": {"rating1": "B"}}'),
+        (5, "company", "c-b", SECRET, '{"companyInformation": {"identifiers": {"registrationNumber": "123-456"}}}'),
+        (6, "sanction", "s1", SECRET, '{"companyInput": {"regNo": "123456"}, "verifiedCompany": {"dunsNo": "D9"},'
+                                     ' "screeningSummary": {"obmsSummary": {"withSanctionMatches": true}}}'),
+        (7, "sanction", "s2", SECRET, '{"companyInput": {"regNo": "000"}, "verifiedCompany": {"dunsNo": "D1"},'
+                                     ' "screeningSummary": {"obmsSummary": {"withSanctionMatches": false}}}'),
+    ])
+    assessed = {r.contactId: r for r in V.credit_assessment(ev).collect()}
+    # the greatest company id wins among companies with the same cleaned number; it has no DUNS
+    assert assessed[1].company_id == "c-b" and assessed[1].duns is None and assessed[1].sanctioned is None
+    assert assessed[2].company_id is None and assessed[2].sanctioned is None
+    assert 3 not in assessed
+    feed = V.credit_feed(ev).collect()
+    assert feed == []  # the matched company has no DUNS number
+
+
+def test_credit_views_with_duns(spark):
+    from mergeway.plans import vendors as V
+
+    # made-up bureau and CRM payloads for the test
+    ev = events(spark, [
+        (1, "contact", "1", SECRET, '{"contactId": 1, "orgnr": "123 456 MVA"}'),
+        (4, "company", "c-a", SECRET, '{"identifikasjon": {"orgnr": "123456", "dunsnr": "D1"}, "rating": {"rating1": "B"}}'),
+        (6, "sanction", "s1", SECRET, '{"companyInput": {"regNo": "123456"}, "verifiedCompany": {"dunsNo": "D9"},'
+                                     ' "screeningSummary": {"obmsSummary": {"withSanctionMatches": true}}}'),
+        (7, "sanction", "s2", SECRET, '{"companyInput": {"regNo": "000"}, "verifiedCompany": {"dunsNo": "D1"},'
+                                     ' "screeningSummary": {"obmsSummary": {"withSanctionMatches": false}}}'),
+    ])
+    a = V.credit_assessment(ev).collect()[0]
+    assert (a.company_id, a.duns, a.rating, a.sanctioned) == ("c-a", "D1", "B", False)   # screened by DUNS
+    f = V.credit_feed(ev).collect()[0]
+    assert (f.contactId, f.duns, f.sanctioned) == (1, "D1", True)                        # screened by company number
