@@ -47,9 +47,14 @@ def load(folder):
     return list(distinct.values())
 
 
+@pytest.fixture(scope="module", params=["small", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def hooks(small):
-    return load(small)
+def hooks(folder):
+    return load(folder)
 
 
 def brute_landing(rows):
@@ -66,9 +71,9 @@ def brute_landing(rows):
     return best
 
 
-def test_landing_and_quarantine_match_brute_force(spark, small, hooks):
+def test_landing_and_quarantine_match_brute_force(spark, folder, hooks):
     best = brute_landing(hooks)
-    got = {(r.topic, r.entity_key): r for r in jobs.webhook_landing_batch(spark, small).collect()}
+    got = {(r.topic, r.entity_key): r for r in jobs.webhook_landing_batch(spark, folder).collect()}
     assert set(got) == set(best)
     for k, (r, v) in best.items():
         assert got[k].arrival_seq == r["arrival_seq"]
@@ -80,7 +85,7 @@ def test_landing_and_quarantine_match_brute_force(spark, small, hooks):
             want_q[r["arrival_seq"]] = "signature"
         elif parse_object(r["payload"]) is None:
             want_q[r["arrival_seq"]] = "parse"
-    got_q = {r.arrival_seq: r.reason for r in jobs.webhook_quarantine(spark, small).collect()}
+    got_q = {r.arrival_seq: r.reason for r in jobs.webhook_quarantine(spark, folder).collect()}
     assert got_q == want_q
 
 
@@ -122,7 +127,7 @@ def _instant(x):
     return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def test_contact_entities_match_brute_force(spark, small, hooks):
+def test_contact_entities_match_brute_force(spark, folder, hooks):
     want = {}
     for (topic, key), (r, v) in brute_landing(hooks).items():
         if topic != "contact" or v.get("_deleted") is True:
@@ -138,11 +143,11 @@ def test_contact_entities_match_brute_force(spark, small, hooks):
                      v.get("stop") if isinstance(v.get("stop"), bool) else None,
                      _instant(v.get("updatedDate")), n)
     got = sorted((r.contactId, r.name, r.number, r.orgnr, r.street, r.stop, r.updatedDate, r.interests)
-                 for r in jobs.contact_entities(spark, small).collect())
+                 for r in jobs.contact_entities(spark, folder).collect())
     assert got == sorted(want.values())
 
 
-def test_ticket_entities_match_brute_force(spark, small, hooks):
+def test_ticket_entities_match_brute_force(spark, folder, hooks):
     def pc(v, *keys):
         x = _path(v, *keys)
         if x is None:
@@ -163,5 +168,73 @@ def test_ticket_entities_match_brute_force(spark, small, hooks):
         want.append((tid, _text(pc(v, "Title")), closed, _int(pc(v, "Person", "PersonId")),
                      _int(pc(v, "Category", "TicketCategoryId")), len(msgs) if isinstance(msgs, list) else 0))
     got = sorted((r.ticketId, r.title, r.closed_at, r.person_id, r.category_id, r.message_count)
-                 for r in jobs.ticket_entities(spark, small).collect())
+                 for r in jobs.ticket_entities(spark, folder).collect())
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _blank_to_none(x):
+    return x if isinstance(x, str) and x.strip() != "" else (None if isinstance(x, str) or x is None else x)
+
+
+def test_customer_master_matches_brute_force(spark, folder, hooks):
+    erp_rows = pq.read_table(f"{folder}/erp_customers.parquet").to_pylist()
+    latest = max(r["polled_at"] for r in erp_rows)
+    erp, erp_variants = {}, {}
+    for r in erp_rows:
+        k = r["kundenummer"]
+        if r["polled_at"] != latest or k is None or k.strip() == "":
+            continue
+        erp_variants.setdefault(k, set()).add((r["navn"], r["kontakt_epost"], r["mva_nummer"]))
+        erp[k] = r
+    ambiguous = {k for k, v in erp_variants.items() if len(v) > 1}
+
+    def usable(cid, dept):
+        return cid is not None and cid > 0 and isinstance(dept, str) and dept.strip() != ""
+
+    pushed = {}
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic != "contact" or v.get("_deleted") is True:
+            continue
+        cid = _int(v.get("contactId"))
+        if not usable(cid, _text(v.get("nameDepartment"))):
+            continue
+        if cid not in pushed or r["arrival_seq"] > pushed[cid][0]:
+            pushed[cid] = (r["arrival_seq"], v)
+    polled = {}
+    for r in pq.read_table(f"{folder}/crm_contacts.parquet").to_pylist():
+        if not usable(r["contactId"], r["nameDepartment"]):
+            continue
+        cur = polled.get(r["contactId"])
+        if cur is None or (r["updatedDate"], r["_id"]) > (cur["updatedDate"], cur["_id"]):
+            polled[r["contactId"]] = r
+
+    def utc(t):
+        return None if t is None else t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+    want, linked = [], set()
+    for cid in set(pushed) | set(polled):
+        p = pushed.get(cid, (None, {}))[1]
+        q = polled.get(cid, {})
+
+        def pick(name, p=p, q=q):
+            return _blank_to_none(_text(p.get(name))) or _blank_to_none(q.get(name))
+
+        number, dept, orgnr, category = pick("number"), pick("nameDepartment"), pick("orgnr"), pick("category")
+        updated = _instant(p.get("updatedDate")) or utc(q.get("updatedDate"))
+        email = _text(p.get("emailAddress"))
+        e = erp.get(number) if number is not None else None
+        if number is not None:
+            linked.add(number)
+        if e is not None and number in ambiguous:
+            continue
+        want.append((cid, e["kundenummer"] if e else number, (e["navn"] if e and e["navn"] is not None else dept),
+                     dept, orgnr, category, e["kontakt_epost"] if e and e["kontakt_epost"] is not None else email,
+                     e["mva_nummer"] if e and e["mva_nummer"] is not None else orgnr, updated,
+                     "both" if e else "crm"))
+    for k, e in erp.items():
+        if k not in linked and k not in ambiguous:
+            want.append((None, k, e["navn"], None, None, None, e["kontakt_epost"], e["mva_nummer"], None, "erp"))
+    got = [tuple(r) for r in jobs.customer_master(spark, folder).collect()
+           if r.kundenummer not in ambiguous]
+    got = [g[:8] + (g[8].replace(tzinfo=None) if g[8] else None,) + g[9:] for g in got]
     assert sorted(got, key=repr) == sorted(want, key=repr)
