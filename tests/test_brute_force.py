@@ -238,3 +238,130 @@ def test_customer_master_matches_brute_force(spark, folder, hooks):
            if r.kundenummer not in ambiguous]
     got = [g[:8] + (g[8].replace(tzinfo=None) if g[8] else None,) + g[9:] for g in got]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _user_master_rows(hooks):
+    users = {}
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic != "user" or v.get("_deleted") is True:
+            continue
+        pid = _int(v.get("personId"))
+        if pid is None:
+            continue
+        if pid not in users or r["arrival_seq"] > users[pid][0]:
+            users[pid] = (r["arrival_seq"], v)
+    out = {}
+    for pid, (_, v) in users.items():
+        cid = _int(v.get("contactId"))
+        ids = v.get("personInterestIds")
+        ids = sorted({_int(x) for x in ids if _int(x) is not None}) if isinstance(ids, list) else []
+        out[pid] = (pid, None if cid == 0 else cid, _blank_to_none(_text(v.get("email"))),
+                    _blank_to_none(_text(v.get("fullName"))), _blank_to_none(_text(v.get("mobilePhone"))),
+                    ",".join(map(str, ids)) if ids else None,
+                    v.get("retired") if isinstance(v.get("retired"), bool) else None,
+                    v.get("deleted") if isinstance(v.get("deleted"), bool) else None)
+    return out
+
+
+def test_user_master_and_portal_users_match_brute_force(spark, folder, hooks):
+    users = _user_master_rows(hooks)
+    got = sorted((tuple(r) for r in jobs.user_master(spark, folder).collect()), key=repr)
+    assert got == sorted(users.values(), key=repr)
+    by_email = {}
+    for pid, cid, email, *_rest, retired, deleted in users.values():
+        if email is None:
+            continue
+        k = email.strip().lower()
+        if not _like_email(k):
+            continue
+        by_email.setdefault(k, []).append((pid, cid, retired is not True and deleted is not True))
+    want = []
+    for k, rows in by_email.items():
+        active = sorted(r for r in rows if r[2])
+        survivor = active[0] if active else sorted(rows)[0]
+        want.append((k, survivor[0], survivor[1], not active, len({r[0] for r in rows})))
+    got = sorted((tuple(r) for r in jobs.portal_users(spark, folder).collect()), key=repr)
+    assert got == sorted(want, key=repr)
+
+
+def _like_email(s):
+    """SQL ``s LIKE '%@%.%'``: an '@' followed later by a '.'."""
+    i = s.find("@")
+    return i >= 0 and "." in s[i + 1:] and "/" not in s
+
+
+def test_ticket_messages_match_brute_force(spark, folder, hooks):
+    def pc(v, *keys):
+        x = _path(v, *keys)
+        if x is None:
+            x = _path(v, *[k[:1].lower() + k[1:] for k in keys])
+        return x
+
+    landed = brute_landing(hooks)
+    embedded = {}
+    for (topic, key), (r, v) in landed.items():
+        if topic != "ticket" or v.get("_deleted") is True:
+            continue
+        tid = _int(pc(v, "TicketId"))
+        msgs = pc(v, "TicketMessages")
+        if tid is None or not isinstance(msgs, list):
+            continue
+        for m in msgs:
+            mid = _int(pc(m, "EjMessageId")) if isinstance(m, dict) else None
+            if mid is None:
+                continue
+            embedded.setdefault(mid, []).append(_text(pc(m, "Slevel")))
+    want = {}
+    for mid, levels in embedded.items():
+        level = "Internal" if "Internal" in levels else None
+        want[mid] = ("embedded", level, False)
+    updates = {}
+    for (topic, key), (r, v) in landed.items():
+        if topic != "ticketmessage":
+            continue
+        mid = _int(pc(v, "EjMessageId"))
+        if mid is None or mid in embedded:
+            continue
+        if mid not in updates or r["arrival_seq"] > updates[mid][0]:
+            updates[mid] = (r["arrival_seq"], v)
+    for mid, (_, v) in updates.items():
+        want[mid] = ("update", _text(pc(v, "Slevel")), v.get("_deleted") is True)
+    got = {r.message_id: r for r in jobs.ticket_messages(spark, folder).collect()}
+    assert set(got) == set(want)
+    for mid, (source, level, deleted) in want.items():
+        assert got[mid].source == source and got[mid].deleted == deleted
+        if level == "Internal" or source == "update":
+            assert got[mid].slevel == level
+        assert got[mid].visible == (got[mid].slevel == "External")
+
+
+def test_envelope_parties_match_brute_force(spark, folder, hooks):
+    import hashlib
+
+    owners, recipients = set(), {}
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic != "envelope" or v.get("_deleted") is True:
+            continue
+        created = _instant(v.get("created"))
+        for o in v.get("owners") if isinstance(v.get("owners"), list) else []:
+            email = _text(o.get("email")) if isinstance(o, dict) else None
+            if not email:
+                continue
+            e = email.lower()
+            pid = hashlib.md5(f"{e}_{key}_o".encode()).hexdigest()
+            owners.add((pid, "owner", key, e, _text(o.get("givenName")), _text(o.get("familyName")), created))
+        for p in v.get("recipients") if isinstance(v.get("recipients"), list) else []:
+            email = _text(p.get("email")) if isinstance(p, dict) else None
+            if not email:
+                continue
+            k = (email.lower(), key)
+            uid = _text(p.get("uid"))
+            cur = recipients.get(k)
+            if cur is None or (uid is not None and (cur[0] is None or uid < cur[0])):
+                recipients[k] = (uid, p, created)
+    want = set(owners)
+    for (e, key), (uid, p, created) in recipients.items():
+        want.add((uid.rsplit("/", 1)[-1] if uid else None, "recipient", key, e, _text(p.get("givenName")),
+                  _text(p.get("familyName")), created))
+    got = {tuple(r) for r in jobs.envelope_parties(spark, folder).collect()}
+    assert got == want
