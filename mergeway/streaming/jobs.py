@@ -184,7 +184,14 @@ def refresh_master(spark: SparkSession, batch: DataFrame, batch_id: int, folder:
     erp = CU.erp_current_customers(erp_customers).persist()
     previous = LOG.latest_batch(spark, f"{folder}/master", MASTER_SCHEMA, before=batch_id)
     if previous is None:
-        previous = CU.master_from(erp, CU.merged_contacts(crm_contacts, pushed_now.filter(F.lit(False))))
+        # No earlier master: every key is affected, and building the master outright is exact.
+        try:
+            LOG.write_batch(CU.master_from(erp, CU.merged_contacts(crm_contacts, pushed_now)),
+                            f"{folder}/master", batch_id)
+        finally:
+            for df in (pushed_now, affected, erp):
+                df.unpersist()
+        return
     previous = previous.persist()
     try:
         merged = CU.merged_contacts(crm_contacts.join(affected, "contactId", "left_semi"),
