@@ -126,3 +126,16 @@ def reconcile_guarded(state_keys: DataFrame, snapshot_keys: DataFrame, key: str,
     ok = n_state.withColumn("_g", F.lit(1)).join(n_del.withColumn("_g", F.lit(1)), "_g")
     ok = ok.filter(F.col("_d") <= F.col("_s") * F.lit(max_delete_fraction)).select("_g")
     return deletes.withColumn("_g", F.lit(1)).join(F.broadcast(ok), "_g", "left_semi").drop("_g")
+
+
+def apply_poll(table: DataFrame, poll_rows: DataFrame, key: str) -> DataFrame:
+    """Apply one full poll to a keyed table: upsert its loadable rows, then delete keys it lacks.
+
+    Built from ``upsert`` and ``reconcile``; a poll without a loadable row
+    changes nothing, because the reconcile guard refuses and the upsert has no
+    rows.  Applying polls one by one in time order gives ``sync_polls``.
+    """
+    batch = one_per_key(loadable(poll_rows, key), key)
+    upserted = upsert(table, batch.select(*table.columns), key)
+    deletes = reconcile(table.select(key), batch.select(key), key)
+    return upserted.join(deletes, key, "left_anti")
