@@ -43,13 +43,12 @@ def backfill_rows(export: DataFrame) -> DataFrame:
 def legacy_backfill(export: DataFrame) -> DataFrame:
     """The backfill rows, or no rows at all when any key is null or empty.
 
-    The check is a one-row aggregate joined on a constant, so the decision is
-    made on the executors over all rows without collecting them.
+    The check is a scalar subquery counting bad keys over all rows; the
+    decision is made by Spark without collecting any row.
     """
     rows = backfill_rows(export)
-    ok = rows.agg(F.count_if(F.col("kundenummer").isNull() | (F.col("kundenummer") == "")).alias("_bad")) \
-        .filter(F.col("_bad") == 0).select(F.lit(1).alias("_g"))
-    return rows.withColumn("_g", F.lit(1)).join(F.broadcast(ok), "_g", "left_semi").drop("_g")
+    bad = rows.agg(F.count_if(F.col("kundenummer").isNull() | (F.col("kundenummer") == ""))).scalar()
+    return rows.filter(bad == 0)
 
 
 def write_backfill(export: DataFrame, target: str) -> bool:

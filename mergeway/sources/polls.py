@@ -65,12 +65,12 @@ def reconcile(state_keys: DataFrame, snapshot_keys: DataFrame, key: str) -> Data
 
     Refuses (returns no rows) when the snapshot has no usable key, so an empty
     or broken poll never wipes the table.  There is no cap on the number of
-    deletes; the guard is a one-row aggregate joined on a constant.
+    deletes; the guard is a scalar subquery (one aggregate, evaluated once),
+    so no key set goes to the driver and no join is needed.
     """
     deletes = state_keys.select(key).distinct().join(snapshot_keys.select(key), key, "left_anti")
-    guard = snapshot_keys.agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 0).select(
-        F.lit(1).alias("_g"))
-    return deletes.withColumn("_g", F.lit(1)).join(F.broadcast(guard), "_g", "left_semi").drop("_g")
+    snapshot_size = snapshot_keys.agg(F.count(F.lit(1))).scalar()
+    return deletes.filter(snapshot_size > 0)
 
 
 def upsert(state: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -115,17 +115,15 @@ def reconcile_guarded(state_keys: DataFrame, snapshot_keys: DataFrame, key: str,
     """``reconcile`` with an optional further guard: refuse when the deletes exceed a fraction of the state.
 
     A snapshot holding a small part of the table reads as mass deletes; with
-    ``max_delete_fraction`` such a run deletes nothing.  Counts are one-row
-    aggregates joined on a constant, so no key set goes to the driver.
+    ``max_delete_fraction`` such a run deletes nothing.  Both counts are
+    scalar subqueries, so no key set goes to the driver.
     """
     deletes = reconcile(state_keys, snapshot_keys, key)
     if max_delete_fraction is None:
         return deletes
-    n_state = state_keys.select(key).distinct().agg(F.count(F.lit(1)).alias("_s"))
-    n_del = deletes.agg(F.count(F.lit(1)).alias("_d"))
-    ok = n_state.withColumn("_g", F.lit(1)).join(n_del.withColumn("_g", F.lit(1)), "_g")
-    ok = ok.filter(F.col("_d") <= F.col("_s") * F.lit(max_delete_fraction)).select("_g")
-    return deletes.withColumn("_g", F.lit(1)).join(F.broadcast(ok), "_g", "left_semi").drop("_g")
+    n_state = state_keys.select(key).distinct().agg(F.count(F.lit(1))).scalar()
+    n_deletes = deletes.agg(F.count(F.lit(1))).scalar()
+    return deletes.filter(n_deletes <= n_state * F.lit(max_delete_fraction))
 
 
 def apply_poll(table: DataFrame, poll_rows: DataFrame, key: str) -> DataFrame:
