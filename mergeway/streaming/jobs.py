@@ -76,8 +76,14 @@ def landing_batch(batch: DataFrame, secret: str = W.DEFAULT_SECRET) -> DataFrame
 
 
 def land_webhooks(spark: SparkSession, source: str, folder: str, *, secret: str = W.DEFAULT_SECRET,
-                  max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Stream webhook deliveries into a quarantine log and a keyed landing log, per topic."""
+                  max_files_per_trigger: int | None = None, available_now: bool = True,
+                  snapshot_every: int = 50):
+    """Stream webhook deliveries into a quarantine log and a keyed landing log, per topic.
+
+    Every ``snapshot_every`` batches the landing log is compacted into a
+    snapshot (latest row per key, tombstones kept), so reading the current
+    table costs one snapshot plus the batches after it.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # Parse the micro-batch once; both outputs read the persisted rows.
@@ -90,6 +96,8 @@ def land_webhooks(spark: SparkSession, source: str, folder: str, *, secret: str
                             f"{folder}/landing", batch_id, partition_by=["topic"])
         finally:
             classified.unpersist()
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            LOG.write_snapshot(read_landing(spark, folder, before=batch_id + 1), f"{folder}/landing", batch_id)
 
     return _run(_stream(spark, source, "hook_events", max_files_per_trigger), each, folder, available_now)
 
@@ -127,11 +135,14 @@ def cdc_batch(batch: DataFrame) -> DataFrame:
 
 
 def apply_cdc_stream(spark: SparkSession, source: str, folder: str, *, max_files_per_trigger: int | None = None,
-                     available_now: bool = True):
-    """Stream the change log into a log of last changes per key and batch."""
+                     available_now: bool = True, snapshot_every: int = 50):
+    """Stream the change log into a log of last changes per key and batch, snapshotted every few batches."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         LOG.write_batch(cdc_batch(batch), f"{folder}/changes", batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            rows = LOG.read_batches(spark, f"{folder}/changes", CDC_LOG_SCHEMA, before=batch_id + 1)
+            LOG.write_snapshot(cdc_batch(rows), f"{folder}/changes", batch_id)
 
     return _run(_stream(spark, source, "process_changes", max_files_per_trigger), each, folder, available_now)
 

@@ -49,17 +49,59 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[st
     writer.parquet(batch_folder(folder, batch_id))
 
 
+def snapshot_folder(folder: str, batch_id: int) -> str:
+    return f"{folder}/snapshot={batch_id:012d}"
+
+
+def committed_snapshots(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the committed snapshots under ``folder``; snapshot ``s`` holds batches up to and including ``s``."""
+    jvm, path, fs = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("snapshot=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(f"{status.getPath().toString()}/_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def write_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write the compacted state of all batches up to ``batch_id``; readers then skip those batches."""
+    df.write.mode("overwrite").parquet(snapshot_folder(folder, batch_id))
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None,
                  only: list[int] | None = None) -> DataFrame:
-    """Union of the committed batches (all, those below ``before``, or the ids in ``only``)."""
+    """Union of the committed batches (all, those below ``before``, or the ids in ``only``).
+
+    Without ``only``, the newest committed snapshot at or below the range
+    stands in for the batches it covers, so the read does not grow with the
+    number of batches once snapshots are written.
+    """
     ids = committed_batches(spark, folder, before)
+    columns = spark.createDataFrame([], schema).columns
+    snapshot = None
     if only is not None:
         ids = [i for i in ids if i in set(only)]
-    if not ids:
+    else:
+        usable = [s for s in committed_snapshots(spark, folder) if before is None or s < before]
+        if usable:
+            snapshot = usable[-1]
+            ids = [i for i in ids if i > snapshot]
+    parts = []
+    if snapshot is not None:
+        parts.append(spark.read.schema(schema).parquet(snapshot_folder(folder, snapshot)).select(*columns))
+    if ids:
+        paths = [batch_folder(folder, i) for i in ids]
+        parts.append(spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*columns))
+    if not parts:
         return spark.createDataFrame([], schema)
-    paths = [batch_folder(folder, i) for i in ids]
-    columns = spark.createDataFrame([], schema).columns
-    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*columns)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def latest_batch(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame | None:

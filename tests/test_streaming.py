@@ -55,11 +55,11 @@ def test_landing_stream_restart_and_replay(spark, scratch):
                                 hook(3, "contact", "3", "{broken", SECRET)], "hook_events")
     land_file(spark, src, "b", [hook(5, "contact", "1", contact(1, "A2", "10", deleted=True)),
                                 hook(6, "user", "9", '{"personId": 9}', "wrong")], "hook_events")
-    S.land_webhooks(spark, src, out, max_files_per_trigger=1)
+    S.land_webhooks(spark, src, out, max_files_per_trigger=1, snapshot_every=2)
     # restart: new files arrive, one is an older replay of key 1 and one repeats a processed delivery
     land_file(spark, src, "c", [hook(4, "contact", "1", contact(1, "old", "10")),
                                 hook(2, "contact", "2", contact(2, "B", "20"))], "hook_events")
-    S.land_webhooks(spark, src, out, max_files_per_trigger=1)
+    S.land_webhooks(spark, src, out, max_files_per_trigger=1, snapshot_every=2)
     all_rows = spark.read.schema(SCHEMAS["hook_events"]).parquet(f"{src}/*")
     assert sorted_rows(S.read_landing(spark, out)) == sorted_rows(W.landing_table(all_rows, SECRET))
     assert sorted_rows(S.read_quarantine(spark, out).select("arrival_seq", "topic", "entity_key", "reason")) == \
@@ -78,11 +78,11 @@ def test_cdc_stream_restart_and_replay(spark, scratch):
     out = f"{scratch}/out"
     land_file(spark, src, "a", [change("p1", "r", 1), change("p2", "c", 2)], "process_changes")
     land_file(spark, src, "b", [change("p1", "u", 3, "COMPLETED"), change("p2", "d", 4)], "process_changes")
-    S.apply_cdc_stream(spark, src, out, max_files_per_trigger=1)
+    S.apply_cdc_stream(spark, src, out, max_files_per_trigger=1, snapshot_every=2)
     # after a restart: an old change of p2 arrives late, and a delivered change repeats
     land_file(spark, src, "c", [change("p2", "u", 2), change("p1", "u", 3, "COMPLETED"),
                                 change("p3", "c", 5)], "process_changes")
-    S.apply_cdc_stream(spark, src, out, max_files_per_trigger=1)
+    S.apply_cdc_stream(spark, src, out, max_files_per_trigger=1, snapshot_every=2)
     got = S.read_cdc(spark, out)
     all_rows = spark.read.schema(SCHEMAS["process_changes"]).parquet(f"{src}/*")
     assert sorted_rows(got) == sorted_rows(CDC.process_instances(all_rows))
@@ -118,3 +118,17 @@ def test_view_refresh_equals_master_after_each_batch(spark, scratch):
         got = S.read_master(spark, out, erp, crm)
         want = CU.customer_master(erp, crm, spark.createDataFrame(seen, SCHEMAS["hook_events"]))
         assert sorted_rows(got) == sorted_rows(want), f"after batch {i}"
+
+
+def test_snapshots_were_written_and_are_read(spark, scratch):
+    from mergeway.streaming import log as LOG
+
+    src = f"{scratch}/src"
+    out = f"{scratch}/out"
+    for i in range(5):
+        land_file(spark, src, f"f{i}", [hook(10 + i, "contact", str(i % 2), contact(i % 2, f"D{i}", "10"))],
+                  "hook_events")
+    S.land_webhooks(spark, src, out, max_files_per_trigger=1, snapshot_every=2)
+    assert LOG.committed_snapshots(spark, f"{out}/landing") == [1, 3]
+    got = {r.entity_key: r.arrival_seq for r in S.read_landing(spark, out).collect()}
+    assert got == {"0": 14, "1": 13}
