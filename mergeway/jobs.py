@@ -200,8 +200,7 @@ def customer_with_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def internal_users(spark: SparkSession, base: str) -> DataFrame:
-    t = _t(spark, base)
-    return US.internal_users(t.hook_events, t.crm_contacts)
+    return US.internal_users(_t(spark, base).hook_events)
 
 
 # Tickets and documents ------------------------------------------------------------------------

@@ -63,7 +63,7 @@ def customer_with_users(feed: DataFrame, links: DataFrame) -> DataFrame:
                     "first_email")
 
 
-def internal_users(events: DataFrame, crm_contacts: DataFrame, employees: DataFrame | None = None,
+def internal_users(events: DataFrame, employees: DataFrame | None = None,
                    interest: str = "Dashboard") -> DataFrame:
     """Internal users: all ERP employees plus CRM users whose contact has the ``interest`` selected.
 
@@ -91,4 +91,6 @@ def internal_users(events: DataFrame, crm_contacts: DataFrame, employees: DataFr
                                F.lit(False).alias("interested"), F.lit("erp").alias("source"))
         rows = emp.unionByName(crm)
     rows = rows.filter(C.valid_email(F.col("email"), strict=True))
-    return pick_one(rows, "email", [F.col("active"), F.col("interested"), F.col("user_id")])
+    # Ids compare as numbers where they are numbers, so 10 ranks above 9.
+    return pick_one(rows, "email", [F.col("active"), F.col("interested"),
+                                    F.col("user_id").try_cast("bigint"), F.col("user_id")])

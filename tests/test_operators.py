@@ -172,3 +172,29 @@ def test_value_diff_rules(spark):
     fields = [PA.Field("t", "text"), PA.Field("n", "number"), PA.Field("ts", "time")]
     got = {(r.key, r.field) for r in PA.value_diff(e, a, "key", fields).collect()}
     assert got == {("k2", "t"), ("k2", "n")}
+
+
+def test_merge_by_priority_and_orphans(spark):
+    first = spark.createDataFrame([(1, "A", " "), (2, None, "x")], "id int, name string, city string")
+    second = spark.createDataFrame([(1, "a", "Oslo"), (3, "c", "Bergen")], "id int, name string, city string")
+    got = {r.id: (r.name, r.city, r._source) for r in R.merge_by_priority(first, second, "id", ["name", "city"]).collect()}
+    assert got == {1: ("A", "Oslo", "both"), 2: (None, "x", "first"), 3: ("c", "Bergen", "second")}
+    left = spark.createDataFrame([(1, "10"), (2, " "), (3, "99")], "cid int, num string")
+    right = spark.createDataFrame([("10", "Ten"), ("20", "Twenty"), (" ", "Blank")], "kn string, name string")
+    rows = {(r.cid, r.kn) for r in R.link_with_orphans(left, right, "num", "kn").collect()}
+    assert rows == {(1, "10"), (2, None), (3, None), (None, "20"), (None, " ")}
+
+
+def test_lookup_one_and_union_tagged(spark):
+    df = spark.createDataFrame([(1, "k"), (2, "j")], "id int, k string")
+    dim = spark.createDataFrame([("k", 5, "late"), ("k", 1, "early")], "k string, seq int, v string")
+    got = {r.id: r.v for r in R.lookup_one(df, dim, "k", [F.col("seq")]).collect()}
+    assert got == {1: "early", 2: None}
+    u = R.union_tagged({"a": spark.createDataFrame([(1,)], "x int"), "b": spark.createDataFrame([("s",)], "y string")})
+    assert sorted((r.type, r.x, r.y) for r in u.collect()) == [("a", 1, None), ("b", None, "s")]
+
+
+def test_best_per_key_with_mixed_directions(spark):
+    df = spark.createDataFrame([("e", True, 5), ("e", True, 3), ("e", False, 1)], "k string, active boolean, id int")
+    got = R.best_per_key(df, "k", [F.col("active").desc(), F.col("id").asc()]).collect()
+    assert [(r.k, r.id) for r in got] == [("e", 3)]

@@ -132,3 +132,20 @@ def test_snapshots_were_written_and_are_read(spark, scratch):
     assert LOG.committed_snapshots(spark, f"{out}/landing") == [1, 3]
     got = {r.entity_key: r.arrival_seq for r in S.read_landing(spark, out).collect()}
     assert got == {"0": 14, "1": 13}
+
+
+def test_refresh_batch_replayed_under_the_same_id_changes_nothing(spark, scratch):
+    from mergeway.sources.tables import SCHEMAS as TS
+
+    out = f"{scratch}/out"
+    erp = spark.createDataFrame([], TS["erp_customers"])
+    crm = spark.createDataFrame([], TS["crm_contacts"])
+    b0 = spark.createDataFrame([hook(1, "contact", "1", contact(1, "One", "10"))], TS["hook_events"])
+    b1 = spark.createDataFrame([hook(2, "contact", "1", contact(1, "One", "20")),
+                                hook(3, "contact", "2", contact(2, "Two", "20"))], TS["hook_events"])
+    S.refresh_master(spark, b0, 0, out, erp, crm)
+    S.refresh_master(spark, b1, 1, out, erp, crm)
+    once = sorted_rows(S.read_master(spark, out, erp, crm))
+    S.refresh_master(spark, b1, 1, out, erp, crm)
+    assert sorted_rows(S.read_master(spark, out, erp, crm)) == once
+    assert sorted(r[:2] for r in once) == [(1, "20"), (2, "20")]
