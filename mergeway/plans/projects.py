@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mergeway.functions import json as J
 from mergeway.operators.resolve import pick_one
-from mergeway.plans.tickets import _agreed_number
+from mergeway.plans.customers import agreed_customer_number
 from mergeway.sources import webhooks as W
 
 
@@ -42,7 +42,7 @@ def sale_master(events: DataFrame, projects: DataFrame, master: DataFrame) -> Da
         "arrival_seq").filter(F.col("saleId").isNotNull())
     s = pick_one(s, "saleId", [F.col("arrival_seq")]).drop("arrival_seq")
     names = projects.select("projectId", F.col("name").alias("project_name"))
-    numbers = _agreed_number(master, "contactId", all_rows=False)
+    numbers = agreed_customer_number(master, "contactId", all_rows=False)
     return s.join(names, "projectId", "left").join(numbers, "contactId", "left").select(
         "saleId", "heading", "status", "amount", "sale_date", "contactId", "projectId", "project_name", "kundenummer")
 

@@ -48,7 +48,7 @@ def heating_class(share: Column) -> Column:
     return out.otherwise(F.lit("5"))
 
 
-def energy_rating(facility: DataFrame, bands: DataFrame, *, keep_id_only: bool = False) -> DataFrame:
+def energy_rating(facility: DataFrame, bands: DataFrame) -> DataFrame:
     """Energy grade and heating class per facility building.
 
     Grade: the band of the same scale and category with the lowest upper bound
