@@ -17,6 +17,19 @@ SESSION_SETTINGS = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of terabytes per job): partitions
+# near 256 MB after shuffles, adaptive coalescing and skew splitting on, and file splits of the
+# same size, so a task's input and its shuffle output fit executor memory without heavy spilling.
+LARGE_CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app: str = "mergeway", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings above; on a cluster leave ``master`` unset."""
