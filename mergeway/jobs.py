@@ -399,3 +399,11 @@ def credit_feed(spark: SparkSession, base: str) -> DataFrame:
 def vendor_assessment_export(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return VE.vendor_assessment_export(VE.vendor_assessment(t.vendor_accounts, t.hook_events))
+
+
+def ticket_categories(spark: SparkSession, base: str) -> DataFrame:
+    return TI.ticket_categories(_t(spark, base).hook_events)
+
+
+def ticket_category_links(spark: SparkSession, base: str) -> DataFrame:
+    return TI.ticket_category_links(_t(spark, base).hook_events)

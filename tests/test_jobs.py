@@ -24,7 +24,8 @@ KEYS = {
     "branch_contact_numbers": None, "user_master": ["personId"], "portal_users": ["email_key"],
     "portal_user_customers": ["personId", "kundenummer"], "customer_with_users": ["kundenummer"],
     "internal_users": ["email"], "ticket_feed": ["ticketId"], "ticket_messages": ["message_id"],
-    "ticket_attachments": ["attachment_id"], "signed_documents": None, "envelope_parties": None,
+    "ticket_attachments": ["attachment_id"], "ticket_categories": ["category_id"],
+    "ticket_category_links": ["ticketId", "category_id", "type"], "signed_documents": None, "envelope_parties": None,
     "project_master": ["projectId"], "sale_master": ["saleId"], "process_instances": ["id_"],
     "workflow_feed": ["id_"], "energy_rating": ["_id"], "area_summary": ["bygg_id"], "vacant_areas": ["_id"],
     "ledger_feeds": ["feed", "key"], "building_property_links": ["bygg_id"], "property_master": ["bygg_id"],

@@ -158,3 +158,19 @@ def test_credit_views_with_duns(spark):
     assert (a.company_id, a.duns, a.rating, a.sanctioned) == ("c-a", "D1", "B", False)   # screened by DUNS
     f = V.credit_feed(ev).collect()[0]
     assert (f.contactId, f.duns, f.sanctioned) == (1, "D1", True)                        # screened by company number
+
+
+def test_ticket_categories_and_links(spark):
+    from mergeway.plans import tickets as TK
+
+    ev = events(spark, [
+        (1, "ticket", "1", SECRET, '{"TicketId": 1, "Category": {"TicketCategoryId": 7, "Name": "old"}, '
+                                   '"CustomFields": {"x_kategori": 30}}'),
+        (2, "ticket", "2", SECRET, '{"ticketId": 2, "category": {"ticketCategoryId": 7, "name": "new"}}'),
+        (3, "ticket", "3", SECRET, '{"TicketId": 3, "Category": {"TicketCategoryId": 7, "Name": null}}'),
+        (4, "ticket", "4", SECRET, '{"TicketId": 4, "Category": {"TicketCategoryId": 8, "Name": "gone"}, "_deleted": true}'),
+    ])
+    cats = {r.category_id: (r.category_name, r.tickets) for r in TK.ticket_categories(ev).collect()}
+    assert cats == {7: ("new", 3)}
+    links = {(r.ticketId, r.category_id, r.type) for r in TK.ticket_category_links(ev).collect()}
+    assert links == {(1, 7, "support"), (1, 30, "custom"), (2, 7, "support"), (3, 7, "support")}
