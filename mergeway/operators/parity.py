@@ -1,7 +1,7 @@
 """Parity and data-quality checks as distributed table comparisons.
 
 Counts, key sets and field values of two tables are compared with grouped
-aggregates and joins; nothing is collected to the driver and there is no row
+aggregates and joins; nothing is collected to the Spark driver and there is no row
 cap, so the checks run at any table size.
 """
 

@@ -66,7 +66,7 @@ def reconcile(state_keys: DataFrame, snapshot_keys: DataFrame, key: str) -> Data
     Refuses (returns no rows) when the snapshot has no usable key, so an empty
     or broken poll never wipes the table.  There is no cap on the number of
     deletes; the guard is a scalar subquery (one aggregate, evaluated once),
-    so no key set goes to the driver and no join is needed.
+    so no key set goes to the Spark driver and no join is needed.
     """
     deletes = state_keys.select(key).distinct().join(snapshot_keys.select(key), key, "left_anti")
     snapshot_size = snapshot_keys.agg(F.count(F.lit(1))).scalar()
@@ -116,7 +116,7 @@ def reconcile_guarded(state_keys: DataFrame, snapshot_keys: DataFrame, key: str,
 
     A snapshot holding a small part of the table reads as mass deletes; with
     ``max_delete_fraction`` such a run deletes nothing.  Both counts are
-    scalar subqueries, so no key set goes to the driver.
+    scalar subqueries, so no key set goes to the Spark driver.
     """
     deletes = reconcile(state_keys, snapshot_keys, key)
     if max_delete_fraction is None:
