@@ -149,3 +149,34 @@ def test_refresh_batch_replayed_under_the_same_id_changes_nothing(spark, scratch
     S.refresh_master(spark, b1, 1, out, erp, crm)
     assert sorted_rows(S.read_master(spark, out, erp, crm)) == once
     assert sorted(r[:2] for r in once) == [(1, "20"), (2, "20")]
+
+
+def test_recent_failures_stream_drops_repeats(spark, scratch):
+    from mergeway.streaming import failures as FA
+    from mergeway.streaming import log as LOG
+
+    src = f"{scratch}/src"
+    out = f"{scratch}/out"
+    t0 = dt.datetime(2024, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [Row(failure_id="f1", failed_at=t0 + dt.timedelta(minutes=1), destination="d", reason="x"),
+            Row(failure_id="f2", failed_at=t0 + dt.timedelta(minutes=11), destination="d", reason="y")]
+    repeat = [Row(failure_id="f1", failed_at=t0 + dt.timedelta(minutes=2), destination="d", reason="x")]
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow = to_arrow_schema(spark.createDataFrame([], FA.FAILURE_SCHEMA).schema, timestamp_utc=True)
+    os.makedirs(src, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([r.asDict() for r in rows], arrow), f"{src}/a.parquet")
+    pq.write_table(pa.Table.from_pylist([r.asDict() for r in repeat], arrow), f"{src}/b.parquet")
+    stream = spark.readStream.schema(FA.FAILURE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    query = (FA.recent_failures_stream(stream).writeStream
+             .foreachBatch(lambda df, bid: LOG.write_batch(df, out, bid))
+             .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = LOG.read_batches(spark, out, "report_at timestamp, failure_id string, failed_at timestamp, "
+                                       "destination string, reason string")
+    counts = {r.failure_id: r["count"] for r in got.groupBy("failure_id").count().collect()}
+    assert counts == {"f1": 3, "f2": 3}
