@@ -163,6 +163,22 @@ def suppress_unchanged(requests: DataFrame, sent: DataFrame | None, *, enabled:
         F.col("_sent").isNull() | (F.col("_sent") != F.col("body_sha256"))).drop("_sent")
 
 
+def last_sent_bodies(outcomes: DataFrame, messages: DataFrame, *, key: str = "msg_key", seq: str = "seq",
+                     value: str = "value") -> DataFrame:
+    """``(request_key, body_sha256)`` of the last body sent successfully per key, from delivery outcomes.
+
+    Failed, blocked or disabled sends are not recorded, so they never suppress
+    the next request with the same body.
+    """
+    from mergeway.operators.resolve import pick_one
+
+    sent = outcomes.filter(F.col("status") == "sent").select("msg_key", "seq")
+    bodies = messages.select(F.col(key).alias("msg_key"), F.col(seq).cast("long").alias("seq"),
+                             F.sha2(F.col(value), 256).alias("body_sha256"))
+    last = pick_one(sent.join(bodies, ["msg_key", "seq"]), "msg_key", [F.col("seq")])
+    return last.select(F.col("msg_key").alias("request_key"), "body_sha256")
+
+
 # Delivery ------------------------------------------------------------------------------------
 
 OUTCOME_SCHEMA = "msg_key string, seq long, status string, attempts int, code int"

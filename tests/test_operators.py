@@ -198,3 +198,14 @@ def test_best_per_key_with_mixed_directions(spark):
     df = spark.createDataFrame([("e", True, 5), ("e", True, 3), ("e", False, 1)], "k string, active boolean, id int")
     got = R.best_per_key(df, "k", [F.col("active").desc(), F.col("id").asc()]).collect()
     assert [(r.k, r.id) for r in got] == [("e", 3)]
+
+
+def test_failed_sends_do_not_suppress(spark):
+    outbox = spark.createDataFrame([("a", 1, "X"), ("b", 1, "Y")], "msg_key string, seq long, value string")
+    outcomes = PU.deliver(outbox, lambda k, v: 200 if k == "a" else 400, sleep=lambda s: None)
+    sent = PU.last_sent_bodies(outcomes, outbox)
+    requests = spark.createDataFrame([("a", "X"), ("b", "Y")], "request_key string, body string")
+    kept = {r.request_key for r in PU.suppress_unchanged(requests, sent, enabled=True).collect()}
+    assert kept == {"b"}
+    disabled = PU.deliver(outbox, lambda k, v: 200, enabled=False)
+    assert PU.last_sent_bodies(disabled, outbox).count() == 0
