@@ -365,3 +365,129 @@ def test_envelope_parties_match_brute_force(spark, folder, hooks):
                   _text(p.get("familyName")), created))
     got = {tuple(r) for r in jobs.envelope_parties(spark, folder).collect()}
     assert got == want
+
+
+def test_change_compaction_matches_brute_force(spark, folder, hooks):
+    groups = {}
+    for r in hooks:
+        if r["signature"] != SECRET:
+            continue
+        v = parse_object(r["payload"])
+        if v is None:
+            continue
+        month = r["received_at"].astimezone(dt.timezone.utc).strftime("%Y-%m")
+        k = (month, r["topic"], r["entity_key"])
+        g = groups.setdefault(k, [None, None, 0])
+        g[2] += 1
+        if g[0] is None or r["arrival_seq"] > g[0]:
+            g[0], g[1] = r["arrival_seq"], v
+    want = {k + (g[0], "delete" if g[1].get("_deleted") is True else "upsert", g[2]) for k, g in groups.items()}
+    got = {tuple(r) for r in jobs.change_compaction(spark, folder).collect()}
+    assert got == want
+
+
+def _json_type(x):
+    if isinstance(x, bool):
+        return "boolean"
+    if isinstance(x, int):
+        return "bigint"
+    if isinstance(x, float):
+        return "double"
+    if isinstance(x, str):
+        return "string"
+    if isinstance(x, dict):
+        return "object"
+    if isinstance(x, list):
+        return "array"
+    return None
+
+
+def test_payload_field_types_match_brute_force(spark, folder, hooks):
+    first, seen = {}, {}
+    for r in sorted(hooks, key=lambda r: r["arrival_seq"]):
+        if r["signature"] != SECRET:
+            continue
+        v = parse_object(r["payload"])
+        if v is None:
+            continue
+        for field, value in v.items():
+            k = (r["topic"], field)
+            seen[k] = seen.get(k, 0) + 1
+            if k not in first and value is not None:
+                first[k] = _json_type(value)
+    want = {k + (first.get(k, "string"), n) for k, n in seen.items()}
+    got = {tuple(r) for r in jobs.payload_field_types(spark, folder).collect()}
+    assert got == want
+
+
+def test_custom_fields_and_cleanup_match_brute_force(spark, folder, hooks):
+    import re
+
+    contacts = {}
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic != "contact" or v.get("_deleted") is True:
+            continue
+        cid = _int(v.get("contactId"))
+        if cid is None or cid <= 0:
+            continue
+        if cid not in contacts or r["arrival_seq"] > contacts[cid][0]:
+            contacts[cid] = (r["arrival_seq"], v)
+
+    def field(udf, n):
+        if not isinstance(udf, dict):
+            return None
+        for k in (f"superOffice:{n}", f"SuperOffice:{n}", n):
+            t = _text(udf.get(k))
+            if t is not None:
+                return t
+        return None
+
+    want_fields, want_ids = set(), set()
+    for cid, (_, v) in contacts.items():
+        udf = v.get("userDefinedFields")
+        f = {n: field(udf, n) for n in ("15", "16", "16:DisplayText", "18", "19")}
+        want_fields.add((cid, f["15"], f["16"], f["16:DisplayText"], f["18"], f["19"]))
+        orgnr = _text(v.get("orgnr"))
+        clean = re.sub(r" |-|MVA", "", orgnr) if orgnr is not None else None
+        clean = clean or None
+        digits = re.sub(r"[^0-9]", "", f["15"]) if f["15"] is not None else None
+        vendor_no = digits if digits not in (None, "", "0") else None
+        m = re.fullmatch(r"\[I:([0-9]+)\]", f["16"] or "")
+        code = m.group(1) if m and int(m.group(1)) != 0 else None
+        want_ids.add((cid, clean, vendor_no, code, clean if clean is not None else f"uuid-{cid}"))
+    assert {tuple(r) for r in jobs.custom_field_values(spark, folder).collect()} == want_fields
+    assert {tuple(r) for r in jobs.identifier_cleanup(spark, folder).collect()} == want_ids
+
+
+def test_signed_documents_match_brute_force(spark, folder, hooks):
+    landed = brute_landing(hooks)
+    envelopes = {key: v for (topic, key), (r, v) in landed.items()
+                 if topic == "envelope" and v.get("_deleted") is not True}
+    want = set()
+    docs = {}
+    for (topic, key), (r, v) in landed.items():
+        if topic != "document" or v.get("_deleted") is True:
+            continue
+        did = _int(v.get("documentId"))
+        if did is None:
+            continue
+        docs[key] = (did, v)
+    for key, (did, v) in docs.items():
+        env_ref = _text(_path(v, "customFields", "EnvelopeId"))
+        doc_ref = _text(_path(v, "customFields", "DocumentId"))
+        doc_key = f"{env_ref}/{doc_ref}" if env_ref and doc_ref else None
+        env = envelopes.get(env_ref) if env_ref is not None else None
+        completed = env.get("completed") if env is not None and isinstance(env.get("completed"), bool) else None
+        element = None
+        if env is not None and isinstance(env.get("documents"), list):
+            for d in env["documents"]:
+                if isinstance(d, dict) and _text(d.get("uid")) == doc_ref:
+                    element = d
+                    break
+        sigs = element.get("signatures") if isinstance(element, dict) else None
+        sigs = sigs if isinstance(sigs, list) else []
+        times = [t for t in (_instant(s.get("date")) if isinstance(s, dict) else None for s in sigs) if t]
+        want.add((did, _text(_path(v, "documentTemplate", "name")), _int(_path(v, "contact", "contactId")), doc_key,
+                  completed, len(sigs), max(times) if times else None))
+    got = {tuple(r) for r in jobs.signed_documents(spark, folder).collect()}
+    assert got == want
