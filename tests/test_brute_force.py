@@ -491,3 +491,146 @@ def test_signed_documents_match_brute_force(spark, folder, hooks):
                   completed, len(sigs), max(times) if times else None))
     got = {tuple(r) for r in jobs.signed_documents(spark, folder).collect()}
     assert got == want
+
+
+def _num(x):
+    return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+
+
+def test_company_and_sanction_records_match_brute_force(spark, folder, hooks):
+    want_c, want_s = set(), set()
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic == "company":
+            old = v.get("identifikasjon") is not None
+            ident = _path(v, "companyInformation", "identifiers") or {}
+            figs = _path(v, "finance", "financialStatements", "keyFigures")
+            best = None
+            if isinstance(figs, list):
+                for e in figs:
+                    if not isinstance(e, dict) or _num(e.get("equityAssetsRatio")) is None:
+                        continue
+                    cand = (_int(_path(e, "closingPeriod", "year")), _num(e.get("equityAssetsRatio")))
+                    if best is None or (cand[0] is not None and (best[0] is None or cand > best)) \
+                            or (cand[0] == best[0] and cand[1] > best[1]):
+                        best = cand
+            want_c.add((key, "old" if old else "new",
+                        _text(_path(v, "identifikasjon", "orgnr")) or _text(ident.get("registrationNumber")),
+                        _text(_path(v, "identifikasjon", "dunsnr")) or _text(ident.get("dunsNumber")),
+                        _text(ident.get("vatNumber")), _text(_path(v, "navnAdresse", "navn")),
+                        _text(_path(v, "rating", "rating1")) or
+                        _text(_path(v, "risk", "creditRatings", "currentCreditRating", "code")),
+                        _int(_path(v, "rating", "limit")),
+                        best[1] if best else None, best[0] if best else None))
+        elif topic == "sanction":
+            reg = _text(_path(v, "companyInput", "regNo"))
+            digits = "".join(c for c in reg if c.isdigit()) if reg is not None else None
+            flag = _path(v, "screeningSummary", "obmsSummary", "withSanctionMatches")
+            want_s.add((key, _text(_path(v, "companyInput", "name")), reg, digits or None,
+                        _text(_path(v, "verifiedCompany", "dunsNo")),
+                        _int(_path(v, "screeningSummary", "noOfSanctionMatches")),
+                        flag if isinstance(flag, bool) else None))
+    assert {tuple(r) for r in jobs.company_registry(spark, folder).collect()} == want_c
+    assert {tuple(r) for r in jobs.sanction_screenings(spark, folder).collect()} == want_s
+
+
+def test_envelopes_match_brute_force(spark, folder, hooks):
+    want = set()
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic != "envelope" or v.get("_deleted") is True:
+            continue
+
+        def count(name, v=v):
+            x = v.get(name)
+            return len(x) if isinstance(x, list) else 0
+
+        docs = v.get("documents") if isinstance(v.get("documents"), list) else []
+        sigs = [s for d in docs if isinstance(d, dict) and isinstance(d.get("signatures"), list)
+                for s in d["signatures"]]
+        times = [t for t in (_instant(s.get("date")) if isinstance(s, dict) else None for s in sigs) if t]
+        completed = v.get("completed") if isinstance(v.get("completed"), bool) else None
+        want.add((key, completed, _instant(v.get("created")), _instant(v.get("modified")),
+                  _text(_path(v, "sender", "email")), count("owners"), count("recipients"), count("documents"),
+                  len(sigs), max(times) if times else None))
+    assert {tuple(r) for r in jobs.envelope_entities(spark, folder).collect()} == want
+
+
+def test_payload_conform_matches_brute_force(spark, folder, hooks):
+    declared = [("saleid", "bigint"), ("heading", "string"), ("contactid", "bigint"), ("projectid", "bigint"),
+                ("amount", "double"), ("status", "string")]
+    want = set()
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic != "sale":
+            continue
+        # the body text keeps key order; the first case-insensitive match wins
+        text = r["payload"]
+        ordered = json.loads(text, object_pairs_hook=lambda p: p)
+        if isinstance(ordered, str):
+            ordered = json.loads(ordered, object_pairs_hook=lambda p: p)
+        values, hit = [], False
+        for name, t in declared:
+            match = next(((k, val) for k, val in ordered if k.lower() == name), None)
+            hit = hit or match is not None
+            val = match[1] if match else None
+            if isinstance(val, list) and val and isinstance(val[0], tuple):
+                val = dict(val)
+            if t == "bigint":
+                values.append(_int(val))
+            elif t == "double":
+                values.append(_num(val))
+            else:
+                values.append(val if isinstance(val, str) else None)
+        if hit:
+            want.add((key, *values))
+    assert {tuple(r) for r in jobs.payload_conform(spark, folder).collect()} == want
+
+
+def test_attachments_and_projects_match_brute_force(spark, folder, hooks):
+    import decimal
+
+    def pc(v, *keys):
+        x = _path(v, *keys)
+        if x is None:
+            x = _path(v, *[k[:1].lower() + k[1:] for k in keys])
+        return x
+
+    landed = brute_landing(hooks)
+    best = {}
+    for (topic, key), (r, v) in landed.items():
+        if topic != "ticket" or v.get("_deleted") is True or _int(pc(v, "TicketId")) is None:
+            continue
+        msgs = pc(v, "TicketMessages")
+        for m in msgs if isinstance(msgs, list) else []:
+            mid = _int(pc(m, "EjMessageId")) if isinstance(m, dict) else None
+            atts = pc(m, "Attachments") if mid is not None else None
+            for a in atts if isinstance(atts, list) else []:
+                aid = _int(pc(a, "AttachmentId")) if isinstance(a, dict) else None
+                if aid is None:
+                    continue
+                size = _num(pc(a, "AttSize"))
+                if size is not None:
+                    size = int(decimal.Decimal(str(size)).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
+                row = (aid, mid, _int(pc(v, "TicketId")), _text(pc(a, "Name")), _text(pc(a, "ContentType")), size)
+                if aid not in best or (mid, row[2]) < (best[aid][1], best[aid][2]):
+                    best[aid] = row
+    assert {tuple(r) for r in jobs.ticket_attachments(spark, folder).collect()} == set(best.values())
+
+    buildings = {}
+    for b in pq.read_table(f"{folder}/erp_buildings.parquet").to_pylist():
+        if b["bygg_id"] not in buildings or b["_id"] < buildings[b["bygg_id"]]["_id"]:
+            buildings[b["bygg_id"]] = b
+    projects = {}
+    for (topic, key), (r, v) in landed.items():
+        if topic != "project" or v.get("_deleted") is True:
+            continue
+        pid = _int(v.get("projectId"))
+        if pid is not None and (pid not in projects or r["arrival_seq"] > projects[pid][0]):
+            projects[pid] = (r["arrival_seq"], v)
+    want = set()
+    for pid, (_, v) in projects.items():
+        name = _text(v.get("name"))
+        prefix = name.strip()[:6] if name is not None and len(name.strip()) >= 6 else None
+        b = buildings.get(prefix)
+        completed = v.get("completed") if isinstance(v.get("completed"), bool) else None
+        want.add((pid, name, _text(v.get("number")), _text(v.get("type")), completed, _instant(v.get("updatedDate")),
+                  b["bygg_id"] if b else None, b["firma_id"] if b else None))
+    assert {tuple(r) for r in jobs.project_master(spark, folder).collect()} == want
