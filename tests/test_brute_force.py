@@ -634,3 +634,55 @@ def test_attachments_and_projects_match_brute_force(spark, folder, hooks):
         want.add((pid, name, _text(v.get("number")), _text(v.get("type")), completed, _instant(v.get("updatedDate")),
                   b["bygg_id"] if b else None, b["firma_id"] if b else None))
     assert {tuple(r) for r in jobs.project_master(spark, folder).collect()} == want
+
+
+def _strip_astral(s):
+    return "".join(c for c in s if ord(c) <= 0xFFFF)
+
+
+def test_customer_feeds_match_brute_force(spark, folder, hooks):
+    master = [r.asDict() for r in jobs.customer_master(spark, folder).collect()]
+    best = {}
+    for m in master:
+        cat = m["category"]
+        if m["kundenummer"] is None or (cat is not None and cat.lower().startswith("utgått")):
+            continue
+        k = m["kundenummer"]
+        rank = (m["contactId"] is not None, m["contactId"] or 0)
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, m)
+    want = set()
+    for k, (_, m) in best.items():
+        email = m["kontakt_epost"].strip().lower() if m["kontakt_epost"] is not None else None
+        if email is not None and not _like_email(email):
+            email = None
+        navn = _strip_astral(m["navn"])[:100] if m["navn"] is not None else None
+        want.add((k, m["contactId"], navn, m["orgnr"], email, m["mva_nummer"],
+                  m["updatedDate"]))
+    assert {tuple(r) for r in jobs.customer_feed(spark, folder).collect()} == want
+
+    by_org = {}
+    for m in master:
+        if m["contactId"] is None or m["orgnr"] is None or m["orgnr"].strip() == "":
+            continue
+        k = "".join(m["orgnr"].split())
+        if k not in by_org or m["contactId"] > by_org[k]["contactId"]:
+            by_org[k] = m
+    want_org = {(k, m["contactId"], m["kundenummer"], m["navn"], m["updatedDate"]) for k, m in by_org.items()}
+    assert {tuple(r) for r in jobs.customer_orgnr_feed(spark, folder).collect()} == want_org
+
+
+def test_customer_with_users_matches_brute_force(spark, folder, hooks):
+    feed = {r.kundenummer: r.navn for r in jobs.customer_feed(spark, folder).collect()}
+    links = [r.asDict() for r in jobs.portal_user_customers(spark, folder).collect()]
+    per = {}
+    for l in links:
+        per.setdefault(l["kundenummer"], []).append((l["personId"], l["email_key"]))
+    want = set()
+    for k, navn in feed.items():
+        users = sorted(set(per.get(k, [])))
+        ids = sorted({u[0] for u in users})
+        want.add((k, navn, len(ids), tuple(ids), users[0][1] if users else None))
+    got = {(r.kundenummer, r.navn, r.user_count, tuple(r.user_ids), r.first_email)
+           for r in jobs.customer_with_users(spark, folder).collect()}
+    assert got == want
