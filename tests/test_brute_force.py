@@ -686,3 +686,83 @@ def test_customer_with_users_matches_brute_force(spark, folder, hooks):
     got = {(r.kundenummer, r.navn, r.user_count, tuple(r.user_ids), r.first_email)
            for r in jobs.customer_with_users(spark, folder).collect()}
     assert got == want
+
+
+def _minus_months(t, n):
+    import calendar
+
+    month = t.month - 1 - n
+    year = t.year + month // 12
+    month = month % 12 + 1
+    day = min(t.day, calendar.monthrange(year, month)[1])
+    return t.replace(year=year, month=month, day=day)
+
+
+def test_contract_details_match_brute_force(spark, folder):
+    import re
+
+    contracts = {}
+    for c in pq.read_table(f"{folder}/lease_contracts.parquet").to_pylist():
+        k = c["_id"].lower()
+        if k not in contracts or c["_id"] < contracts[k]["_id"]:
+            contracts[k] = c
+
+    def utc(t):
+        return None if t is None else t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+    want = set()
+    for line in pq.read_table(f"{folder}/contract_lines.parquet").to_pylist():
+        if line["unik_id"] is None or line["kontrakt_nummer"] is None or line["firma"] is None:
+            continue
+        c = contracts.get(f"{line['kontrakt_nummer']}.{line['firma']}".lower())
+        if c is None or c["kundenummer"] is None or line["leie_kost_gruppe_id"] == 2:
+            continue
+
+        def deadline(notice, first):
+            first = utc(line[first])
+            if c["byggnummer"].startswith("D"):
+                return first
+            if line["status_kode"] != 2 or line["leie_art_gruppe_n1"] != "Leie":
+                return None
+            if line["lopende"] is not None and line["lopende"].lower() == "ja":
+                return None
+            text = line[notice]
+            if text is None or text == "":
+                return first
+            if not re.fullmatch(r"\s*-?[0-9]+\s*", text) or line["gyldig_til"] is None:
+                return None
+            return _minus_months(line["gyldig_til"], int(text.strip()))
+
+        want.add((line["_id"], f"{line['kontrakt_nummer']}.{line['firma'].upper()}", c["kundenummer"],
+                  c["byggnummer"], line["aarlig_beloep"] if line["aarlig_beloep"] is not None else 0.0,
+                  line["areal"] if line["areal"] is not None else 0.0, line["status_kode"], line["gyldig_til"],
+                  deadline("frist_oppsigelse_leietaker", "FirstPossibleTerminationDate"),
+                  deadline("frist_oppsigelse_utleier", "FirstPossibleTerminationDateLessor")))
+    got = {tuple(r) for r in jobs.contract_details(spark, folder).collect()}
+    assert got == want
+
+
+def test_sale_master_matches_brute_force(spark, folder, hooks):
+    master = [r.asDict() for r in jobs.customer_master(spark, folder).collect()]
+    numbers = {}
+    for m in master:
+        if m["contactId"] is not None and m["kundenummer"] is not None:
+            numbers.setdefault(m["contactId"], set()).add(m["kundenummer"])
+    projects = {r.projectId: r.name for r in jobs.project_master(spark, folder).collect()}
+    sales = {}
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic != "sale":
+            continue
+        sid = _int(v.get("saleId"))
+        if sid is not None and (sid not in sales or r["arrival_seq"] > sales[sid][0]):
+            sales[sid] = (r["arrival_seq"], v)
+    want = set()
+    for sid, (_, v) in sales.items():
+        cid, pid = _int(v.get("contactId")), _int(v.get("projectId"))
+        cid = None if cid == 0 else cid
+        pid = None if pid == 0 else pid
+        nums = numbers.get(cid, set())
+        want.add((sid, _text(v.get("heading")), _text(v.get("status")), _num(v.get("amount")),
+                  _instant(v.get("saleDate")), cid, pid, projects.get(pid),
+                  next(iter(nums)) if len(nums) == 1 else None))
+    assert {tuple(r) for r in jobs.sale_master(spark, folder).collect()} == want
