@@ -766,3 +766,128 @@ def test_sale_master_matches_brute_force(spark, folder, hooks):
                   _instant(v.get("saleDate")), cid, pid, projects.get(pid),
                   next(iter(nums)) if len(nums) == 1 else None))
     assert {tuple(r) for r in jobs.sale_master(spark, folder).collect()} == want
+
+
+def _custom_contacts(hooks):
+    import re
+
+    contacts = {}
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic != "contact" or v.get("_deleted") is True:
+            continue
+        cid = _int(v.get("contactId"))
+        if cid is None or cid <= 0:
+            continue
+        if cid not in contacts or r["arrival_seq"] > contacts[cid][0]:
+            contacts[cid] = (r["arrival_seq"], v)
+    out = {}
+    for cid, (_, v) in contacts.items():
+        udf = v.get("userDefinedFields")
+
+        def field(n, udf=udf):
+            if not isinstance(udf, dict):
+                return None
+            for k in (f"superOffice:{n}", f"SuperOffice:{n}", n):
+                t = _text(udf.get(k))
+                if t is not None:
+                    return t
+            return None
+
+        orgnr = _text(v.get("orgnr"))
+        clean = (re.sub(r" |-|MVA", "", orgnr) or None) if orgnr is not None else None
+        f15, f16, f16t = field("15"), field("16"), field("16:DisplayText")
+        digits = re.sub(r"[^0-9]", "", f15) if f15 is not None else None
+        m = re.match(r'^[^\W\d_]{2}:"([^"]*)', f16t) if f16t is not None else None
+        label = (m.group(1) if m else f16t) if f16t is not None else None
+        out[cid] = dict(orgnr=orgnr, clean=clean, f16=f16, f16t=f16t, label=label or None,
+                        vendor_no=digits if digits not in (None, "", "0") else None,
+                        stop=v.get("stop") if isinstance(v.get("stop"), bool) else None,
+                        email=_text(v.get("emailAddress")), f18=field("18"), f19=field("19"))
+    return out
+
+
+def test_vendor_master_and_match_match_brute_force(spark, folder, hooks):
+    import re
+
+    contacts = _custom_contacts(hooks)
+    vendors = pq.read_table(f"{folder}/vendor_accounts.parquet").to_pylist()
+    best = {}
+    for cid, c in contacts.items():
+        is_vendor = c["vendor_no"] is not None or (c["f16"] is not None and c["f16"] != "[I:0]" and c["orgnr"])
+        if is_vendor and c["vendor_no"] is not None:
+            if c["vendor_no"] not in best or cid > best[c["vendor_no"]][0]:
+                best[c["vendor_no"]] = (cid, c)
+    want = set()
+    for v in vendors:
+        cid, c = best.get(v["leverandor_id"], (None, None))
+        org = v["organisasjonsnummer"]
+        org = (re.sub(r" |-|MVA", "", org) or None) if org is not None else None
+        want.add((v["leverandor_id"], v["navn"], v["by"], org or (c["clean"] if c else None), v["aktiv"],
+                  v["engangsleverandor"], (v["leverandorsperre"] or 0) == 1, cid, c["label"] if c else None,
+                  c["stop"] if c else None, c["email"] if c else None))
+    assert {tuple(r) for r in jobs.vendor_master(spark, folder).collect()} == want
+
+    holders = {}
+    for cid, c in contacts.items():
+        if c["clean"] is not None:
+            holders.setdefault(c["clean"], set()).add(cid)
+    want_m = set()
+    for v in vendors:
+        org = v["organisasjonsnummer"]
+        org = (re.sub(r" |-|MVA", "", org) or None) if org is not None else None
+        if org is not None and len(holders.get(org, ())) == 1:
+            want_m.add((v["leverandor_id"], org, next(iter(holders[org]))))
+    assert {tuple(r) for r in jobs.vendor_contact_match(spark, folder).collect()} == want_m
+
+
+def test_labels_and_typed_text_match_brute_force(spark, folder, hooks):
+    import decimal
+    import re
+
+    contacts = _custom_contacts(hooks)
+    want_l = {(cid, c["f16t"], c["label"]) for cid, c in contacts.items() if c["f16t"] is not None}
+    assert {tuple(r) for r in jobs.localized_label_unwrap(spark, folder).collect()} == want_l
+    want_t = set()
+    for cid, c in contacts.items():
+        approved = None
+        m = re.fullmatch(r"\[D:(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\.\d+\]", c["f18"] or "")
+        if m:
+            mo, d, y, h, mi, s = map(int, m.groups())
+            try:
+                approved = dt.datetime(y, mo, d, h, mi, s) if y != 1 else None
+            except ValueError:
+                approved = None
+        score = None
+        t = (c["f19"] or "").strip(" ")
+        if re.fullmatch(r"[0-9]+([.,][0-9]*)?|[.,][0-9]+", t):
+            score = decimal.Decimal(t.replace(",", ".")).quantize(decimal.Decimal("1.0000000000"))
+        want_t.add((cid, approved, score))
+    assert {tuple(r) for r in jobs.typed_text_values(spark, folder).collect()} == want_t
+
+
+def test_credit_assessment_matches_brute_force(spark, folder, hooks):
+    import re
+
+    contacts = _custom_contacts(hooks)
+    companies = {r.company_id: r for r in jobs.company_registry(spark, folder).collect()}
+    by_org = {}
+    for cid, c in companies.items():
+        if c.orgnr is None:
+            continue
+        k = re.sub(r" |-|MVA", "", c.orgnr) or None
+        if k is not None and (k not in by_org or cid > by_org[k].company_id):
+            by_org[k] = c
+    screened = {}
+    for s in jobs.sanction_screenings(spark, folder).collect():
+        if s.duns_no is not None:
+            screened[s.duns_no] = screened.get(s.duns_no, False) or s.sanctioned is True
+    want = set()
+    for cid, c in contacts.items():
+        if c["clean"] is None:
+            continue
+        co = by_org.get(c["clean"])
+        duns = co.duns if co else None
+        want.add((cid, c["clean"], co.company_id if co else None, duns, co.rating if co else None,
+                  co.equity_ratio if co else None, co.closing_year if co else None,
+                  screened.get(duns) if duns is not None else None))
+    assert {tuple(r) for r in jobs.credit_assessment(spark, folder).collect()} == want
