@@ -891,3 +891,133 @@ def test_credit_assessment_matches_brute_force(spark, folder, hooks):
                   co.equity_ratio if co else None, co.closing_year if co else None,
                   screened.get(duns) if duns is not None else None))
     assert {tuple(r) for r in jobs.credit_assessment(spark, folder).collect()} == want
+
+
+def test_user_document_views_match_brute_force(spark, folder, hooks):
+    import re
+
+    landed = brute_landing(hooks)
+    want_u, want_d, dates = set(), set(), {}
+    for (topic, key), (r, v) in landed.items():
+        if topic == "user":
+            pid = _int(v.get("personId"))
+            if pid is None:
+                continue
+            cid = _int(v.get("contactId"))
+            ids = v.get("personInterestIds")
+
+            def b(x):
+                return x if isinstance(x, bool) else None
+
+            want_u.add((pid, None if cid == 0 else cid, _text(v.get("email")), _text(v.get("firstName")),
+                        _text(v.get("lastName")), _text(v.get("fullName")), _text(v.get("mobilePhone")),
+                        b(v.get("retired")), b(v.get("deleted")), v.get("_deleted") is True,
+                        len(ids) if isinstance(ids, list) else 0))
+            if v.get("_deleted") is not True and (pid not in dates or r["arrival_seq"] > dates[pid][0]):
+                def coerce(x):
+                    if not isinstance(x, str):
+                        return None
+                    x = x[2:] if x.startswith("~t") else x
+                    if not re.search(r"(Z|[+-]\d{2}(:?\d{2})?)$", x):
+                        return None
+                    t = _instant(x)
+                    return None if t is None or t.year == 1 else t
+                dates[pid] = (r["arrival_seq"], coerce(v.get("registered")), coerce(v.get("updated")))
+        elif topic == "document" and v.get("_deleted") is not True:
+            did = _int(v.get("documentId"))
+            if did is None:
+                continue
+            want_d.add((did, _text(v.get("name")), _text(v.get("header")), _instant(v.get("createdDate")),
+                        _int(_path(v, "contact", "contactId")), _int(_path(v, "project", "projectId")),
+                        _text(_path(v, "project", "name")), _text(_path(v, "project", "type")),
+                        _int(_path(v, "sale", "saleId")), _text(_path(v, "documentTemplate", "name")),
+                        _text(_path(v, "customFields", "EnvelopeId")), _text(_path(v, "customFields", "DocumentId"))))
+    assert {tuple(r) for r in jobs.user_entities(spark, folder).collect()} == want_u
+    assert {tuple(r) for r in jobs.document_entities(spark, folder).collect()} == want_d
+    want_dates = {(pid, reg, upd) for pid, (_, reg, upd) in dates.items()}
+    assert {tuple(r) for r in jobs.user_date_coercion(spark, folder).collect()} == want_dates
+
+
+def test_ticket_feed_matches_brute_force(spark, folder, hooks):
+    master = [r.asDict() for r in jobs.customer_master(spark, folder).collect()]
+    per = {}
+    for m in master:
+        if m["contactId"] is not None:
+            per.setdefault(m["contactId"], []).append(m["kundenummer"])
+    users = {}
+    for (topic, key), (r, v) in brute_landing(hooks).items():
+        if topic == "user":
+            pid = _int(v.get("personId"))
+            if pid is not None and (pid not in users or r["arrival_seq"] > users[pid][0]):
+                users[pid] = (r["arrival_seq"], _blank_to_none(_text(v.get("email"))))
+    want = set()
+    for t in jobs.ticket_entities(spark, folder).collect():
+        cid = None if t.contact_id == 0 else t.contact_id
+        pid = None if t.person_id == 0 else t.person_id
+        nums = per.get(cid, [])
+        number = nums[0] if nums and None not in nums and len(set(nums)) == 1 else None
+        want.add((t.ticketId, t.title, t.created_at, t.closed_at, t.closed_at is not None, t.category_id,
+                  t.status_id, cid, number, pid, users.get(pid, (None, None))[1]))
+    assert {tuple(r) for r in jobs.ticket_feed(spark, folder).collect()} == want
+
+
+def test_legacy_backfill_matches_brute_force(spark, folder):
+    from mergeway.sources.legacy import clean_entity_text
+
+    rows = pq.read_table(f"{folder}/legacy_export.parquet").to_pylist()
+    best = {}
+    for r in rows:
+        if r["dataset"] != "customer":
+            continue
+        k = r["_id"]
+        rank = (r["_ts"], r["_deleted"], r["entity"])
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, r)
+    want = []
+    for _, r in best.values():
+        if r["_deleted"]:
+            continue
+        e = json.loads(clean_entity_text(r["entity"]))
+        t = _instant(e.get("opprettet_dato"))
+        want.append((_text(e.get("kundenummer")), _text(e.get("navn")), _text(e.get("kontakt_epost")), t))
+    if any(w[0] in (None, "") for w in want):
+        want = []
+    got = [tuple(r) for r in jobs.legacy_backfill(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_change_feed_matches_brute_force(spark, folder):
+    rows = pq.read_table(f"{folder}/erp_customers.parquet").to_pylist()
+    times = sorted({r["polled_at"] for r in rows})
+    cols = ["navn", "navn_alias", "adresse", "postnummer", "by", "region_id", "kontakt_tlf", "kontakt_epost",
+            "kundegruppe", "kundegruppe_navn", "mva_nummer", "opprettet_dato"]
+
+    def side(t):
+        out, variants = {}, {}
+        for r in rows:
+            k = r["kundenummer"].strip() if r["kundenummer"] is not None else None
+            if r["polled_at"] != t or not k:
+                continue
+            variants.setdefault(k, set()).add(tuple(r[c] for c in cols))
+            out[k] = r
+        return out, {k for k, v in variants.items() if len(v) > 1}
+
+    before, amb_b = side(times[0])
+    after, amb_a = side(times[-1])
+    ambiguous = amb_b | amb_a
+    want = set()
+    for k in set(before) | set(after):
+        if k in ambiguous:
+            continue
+        b, a = before.get(k), after.get(k)
+        if b is None:
+            op, src = "insert", a
+        elif a is None:
+            op, src = "delete", b
+        elif any(b[c] != a[c] for c in cols):
+            op, src = "update", a
+        else:
+            continue
+        want.add((k, op, src["navn"], src["kontakt_epost"], src["mva_nummer"], src["kontakt_tlf"]))
+    got = {tuple(r) for r in jobs.change_feed(spark, folder).collect() if r.kundenummer not in ambiguous}
+    assert got == want
