@@ -1021,3 +1021,88 @@ def test_change_feed_matches_brute_force(spark, folder):
         want.add((k, op, src["navn"], src["kontakt_epost"], src["mva_nummer"], src["kontakt_tlf"]))
     got = {tuple(r) for r in jobs.change_feed(spark, folder).collect() if r.kundenummer not in ambiguous}
     assert got == want
+
+
+def test_value_diff_and_report_match_brute_force(spark, folder):
+    import unicodedata
+
+    from mergeway.sources.legacy import clean_entity_text
+
+    rows = pq.read_table(f"{folder}/legacy_export.parquet").to_pylist()
+    best = {}
+    for r in rows:
+        k = (r["dataset"], r["_id"])
+        rank = (r["_ts"], r["_deleted"], r["entity"])
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, r)
+    current = {k: json.loads(clean_entity_text(r["entity"])) for k, (_, r) in best.items() if not r["_deleted"]}
+    synced = {(r.kundenummer): r for r in jobs.erp_customer_sync(spark, folder).collect()}
+    lines = {}
+    for line in pq.read_table(f"{folder}/contract_lines.parquet").to_pylist():
+        lines[line["_id"]] = line
+
+    def text_eq(e, a):
+        return unicodedata.normalize("NFC", e) == unicodedata.normalize("NFC", a)
+
+    def num_eq(e, a):
+        return abs(e - a) <= 1e-6 * max(abs(e), abs(a))
+
+    def diff(kind, e, a):
+        if e is None and a is None:
+            return False
+        if e is None or a is None:
+            return True
+        if kind == "text":
+            return not text_eq(e, a)
+        if kind == "number":
+            return not num_eq(e, a)
+        return e.replace(microsecond=0) != a.replace(microsecond=0)
+
+    want = set()
+    for (ds, key), e in current.items():
+        if ds == "customer" and key in synced:
+            a = synced[key]
+            pairs = [("navn", "text", _text(e.get("navn")), a.navn),
+                     ("kontakt_epost", "text", _text(e.get("kontakt_epost")), a.kontakt_epost),
+                     ("opprettet_dato", "time", _instant(e.get("opprettet_dato")), a.opprettet_dato)]
+        elif ds == "contract-line" and key in lines:
+            a = lines[key]
+            pairs = [("aarlig_beloep", "number", _num(e.get("aarlig_beloep")), a["aarlig_beloep"]),
+                     ("areal", "number", _num(e.get("areal")), a["areal"]),
+                     ("kontrakt_nummer", "text", _text(e.get("kontrakt_nummer")), a["kontrakt_nummer"])]
+        else:
+            continue
+        for field, kind, ev, av in pairs:
+            if diff(kind, ev, av):
+                want.add((ds, key, field))
+    got = {(r.dataset, r.key, r.field) for r in jobs.value_diff(spark, folder).collect()}
+    assert got == want
+
+    counts = {r.dataset: r for r in jobs.count_parity(spark, folder).collect()}
+    keys = [r for r in jobs.key_parity(spark, folder).collect()]
+    report = {r.dataset: r for r in jobs.parity_report(spark, folder).collect()}
+    for ds, c in counts.items():
+        missing = sum(1 for k in keys if k.dataset == ds and k.side == "missing")
+        extra = sum(1 for k in keys if k.dataset == ds and k.side == "extra")
+        diffs = sum(1 for w in want if w[0] == ds)
+        status = ("EMPTY_EXPECTED" if c.expected == 0 else "EMPTY_ACTUAL" if c.actual == 0
+                  else "ID_MISMATCH" if missing + extra > 0 else "DIFFERENCES" if diffs > 0 else "PARITY")
+        r = report[ds]
+        assert (r.expected, r.actual, r.missing, r.extra, r.diff_fields, r.status) == \
+            (c.expected, c.actual, missing, extra, diffs, status)
+
+
+def test_warehouse_export_and_outbox_match_brute_force(spark, folder):
+    got = {r.company_id: r for r in jobs.warehouse_export(spark, folder).collect()}
+    for c in jobs.company_registry(spark, folder).collect():
+        w = got[c.company_id]
+        assert (w.orgnrs, w.dunss, w.ratings, w.equity_ratio) == (
+            [c.orgnr] if c.orgnr is not None else [], [c.duns] if c.duns is not None else [],
+            [c.rating] if c.rating is not None else [], c.equity_ratio)
+    changes = {r.kundenummer: r for r in jobs.change_feed(spark, folder).collect()}
+    messages = {r.msg_key: json.loads(r.value) for r in jobs.outbox_messages(spark, folder).collect()}
+    assert set(messages) == {k for k, c in changes.items() if c.op != "delete"}
+    for k, m in messages.items():
+        c = changes[k]
+        assert m == {"kundenummer": k, "navn": c.navn, "kontakt_epost": c.kontakt_epost,
+                     "mva_nummer": c.mva_nummer, "kontakt_tlf": c.kontakt_tlf}
