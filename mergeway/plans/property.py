@@ -59,7 +59,8 @@ def energy_rating(facility: DataFrame, bands: DataFrame) -> DataFrame:
         (F.col("energiforbruk") > 0) | (F.col("andelfossilt") > 0)).select(
         "_id", "eiendnr", "energiforbruk", "andelfossilt", "energiskalaid",
         classify(F.lower("bygningskategori"), CATEGORY_RULES).alias("_category"))
-    graded = threshold_lookup(rows, bands, [("energiskalaid", "energiskalaid"), ("_category", "buildingcategoryname")],
+    graded = threshold_lookup(rows, bands, "_id",
+                              [("energiskalaid", "energiskalaid"), ("_category", "buildingcategoryname")],
                               "energiforbruk", "value", "grade", "_grade", default="G")
     usage = F.col("energiforbruk")
     return graded.select(

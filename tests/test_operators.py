@@ -57,8 +57,10 @@ def test_threshold_lookup_matches_brute_force(spark):
     rows = [(1, "A", 10.0), (1, "A", 50.0), (1, "A", 150.0), (1, "A", 999.0), (2, "A", 70.0), (3, "A", 1.0),
             (1, None, 1.0)]
     b = spark.createDataFrame(bands, "scale int, cat string, bound int, label string")
-    d = spark.createDataFrame(rows, "scale int, cat string, usage double")
-    out = R.threshold_lookup(d, b, [("scale", "scale"), ("cat", "cat")], "usage", "bound", "label", "grade", "G")
+    d = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "rid int, scale int, cat string, usage double")
+    d = d.repartition(3)  # the rows arrive in another order than they were built
+    out = R.threshold_lookup(d, b, "rid", [("scale", "scale"), ("cat", "cat")], "usage", "bound", "label",
+                             "grade", "G")
     got = sorted((r.scale, r.cat, r.usage, r.grade) for r in out.collect() if r.cat is not None) + \
         [(r.scale, r.cat, r.usage, r.grade) for r in out.collect() if r.cat is None]
 
