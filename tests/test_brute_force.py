@@ -1106,3 +1106,52 @@ def test_warehouse_export_and_outbox_match_brute_force(spark, folder):
         c = changes[k]
         assert m == {"kundenummer": k, "navn": c.navn, "kontakt_epost": c.kontakt_epost,
                      "mva_nummer": c.mva_nummer, "kontakt_tlf": c.kontakt_tlf}
+
+
+def test_poll_tables_match_brute_force(spark, folder):
+    rows = pq.read_table(f"{folder}/erp_customers.parquet").to_pylist()
+    cols = ["navn", "navn_alias", "adresse", "postnummer", "by", "region_id", "kontakt_tlf", "kontakt_epost",
+            "kundegruppe", "kundegruppe_navn", "mva_nummer", "opprettet_dato"]
+
+    def utc(t):
+        return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+    def loadable(poll):
+        out, variants = {}, {}
+        for r in rows:
+            k = r["kundenummer"].strip() if r["kundenummer"] is not None else None
+            if r["polled_at"] != poll or not k:
+                continue
+            variants.setdefault(k, set()).add(tuple(r[c] for c in cols))
+            out[k] = r
+        return out, {k for k, v in variants.items() if len(v) > 1}
+
+    polls = sorted({r["polled_at"] for r in rows})
+    latest_loaded = max(p for p in polls if loadable(p)[0])
+    synced, amb = loadable(latest_loaded)
+    want = {(k, *[r[c] for c in cols], utc(r["polled_at"])) for k, r in synced.items() if k not in amb}
+    got = {(r.kundenummer, *[r[c] for c in cols], r.polled_at)
+           for r in jobs.erp_customer_sync(spark, folder).collect() if r.kundenummer not in amb}
+    assert got == want
+
+    state, amb_s = loadable(polls[0])
+    batch, amb_b = loadable(polls[-1])
+    skip = amb_s | amb_b
+    merged = dict(state)
+    merged.update(batch)
+    want_u = {(k, r["navn"], r["kontakt_epost"], r["mva_nummer"], r["opprettet_dato"], utc(r["polled_at"]))
+              for k, r in merged.items() if k not in skip}
+    got_u = {tuple(r) for r in jobs.snapshot_upsert(spark, folder).collect() if r.kundenummer not in skip}
+    assert got_u == want_u
+
+
+def test_portal_user_customers_match_brute_force(spark, folder, hooks):
+    portal = [r.asDict() for r in jobs.portal_users(spark, folder).collect()]
+    master = [r.asDict() for r in jobs.customer_master(spark, folder).collect()]
+    numbers = {}
+    for m in master:
+        if m["contactId"] is not None and m["kundenummer"] is not None:
+            numbers.setdefault(m["contactId"], set()).add(m["kundenummer"])
+    want = {(p["personId"], k, p["email_key"]) for p in portal if p["contactId"] is not None
+            for k in numbers.get(p["contactId"], ())}
+    assert {tuple(r) for r in jobs.portal_user_customers(spark, folder).collect()} == want
