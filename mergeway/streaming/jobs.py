@@ -168,16 +168,56 @@ def _typed(landed: DataFrame) -> DataFrame:
     return contact_rows(live, wide=True)
 
 
+MASTER_LOG_SCHEMA = MASTER_SCHEMA + ", row_key string, deleted boolean, batch_id bigint, rank int"
+
+# Within one batch a refreshed row outranks the tombstone written for the same row key.
+_TOMBSTONE, _LIVE = 1, 2
+
+
+def _row_key(contact_id: str = "contactId", number: str = "kundenummer"):
+    """A master row's identity: its contact, or for an ERP-only row its customer number."""
+    return F.when(F.col(contact_id).isNotNull(), F.concat(F.lit("c:"), F.col(contact_id).cast("string"))) \
+        .otherwise(F.concat(F.lit("e:"), F.col(number)))
+
+
+def _as_log(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.select(*CU.MASTER_COLUMNS, _row_key().alias("row_key"), F.lit(False).alias("deleted"),
+                       F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(_LIVE).alias("rank"))
+
+
+def _tombstones(keys: DataFrame, batch_id: int) -> DataFrame:
+    nulls = [F.lit(None).cast(t).alias(c) for c, t in
+             [("contactId", "bigint"), ("kundenummer", "string"), ("navn", "string"), ("nameDepartment", "string"),
+              ("orgnr", "string"), ("category", "string"), ("kontakt_epost", "string"), ("mva_nummer", "string"),
+              ("updatedDate", "timestamp"), ("source", "string")]]
+    return keys.select(*nulls, "row_key", F.lit(True).alias("deleted"),
+                       F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(_TOMBSTONE).alias("rank"))
+
+
+def compact_master(log_rows: DataFrame) -> DataFrame:
+    """The master from its change log: the latest entry per row key, tombstoned keys dropped."""
+    latest = pick_one(log_rows, "row_key", [F.col("batch_id"), F.col("rank")])
+    return latest.filter(~F.col("deleted"))
+
+
+def _master_log(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    return LOG.read_batches(spark, f"{folder}/master", MASTER_LOG_SCHEMA, before)
+
+
 def refresh_master(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, erp_customers: DataFrame,
-                   crm_contacts: DataFrame, secret: str = W.DEFAULT_SECRET) -> None:
+                   crm_contacts: DataFrame, secret: str = W.DEFAULT_SECRET, snapshot_every: int = 50) -> None:
     """Fold one micro-batch of webhook deliveries into the maintained customer master.
 
     Only affected keys are recomputed: the contacts whose delivery keys arrived
     (under their old and their new contactId) and the customer numbers those
     contacts held before and hold now, so that a contact moving from one
-    customer to another refreshes both.
+    customer to another refreshes both.  The batch writes only a delta to the
+    master's log: tombstones for the affected row keys and the refreshed rows
+    (which outrank the tombstones).  Every ``snapshot_every`` batches the
+    compacted master is written as a snapshot.
     """
     contacts_log = f"{folder}/contacts"
+    master_log = f"{folder}/master"
     winners = landing_batch(batch.filter(F.col("topic") == "contact"), secret)
     LOG.write_batch(winners, contacts_log, batch_id)
 
@@ -191,57 +231,54 @@ def refresh_master(spark: SparkSession, batch: DataFrame, batch_id: int, folder:
     new_ids = contact_rows(now.join(keys, "entity_key", "left_semi").withColumn(
         "v", F.try_parse_json("payload")), wide=True).select("contactId")
     affected = old_ids.unionByName(new_ids).distinct().persist()
-
     erp = CU.erp_current_customers(erp_customers).persist()
-    previous = LOG.latest_batch(spark, f"{folder}/master", MASTER_SCHEMA, before=batch_id)
-    if previous is None:
-        # No earlier master: every key is affected, and building the master outright is exact.
-        try:
-            LOG.write_batch(CU.master_from(erp, CU.merged_contacts(crm_contacts, pushed_now)),
-                            f"{folder}/master", batch_id)
-        finally:
-            for df in (pushed_now, affected, erp):
-                df.unpersist()
-        return
-    previous = previous.persist()
+    has_history = bool(LOG.committed_batches(spark, master_log, before=batch_id)
+                       or [s for s in LOG.committed_snapshots(spark, master_log) if s < batch_id])
+    previous = None
     try:
-        merged = CU.merged_contacts(crm_contacts.join(affected, "contactId", "left_semi"),
-                                    pushed_now.join(affected, "contactId", "left_semi"))
-        numbers = (previous.join(affected, "contactId", "left_semi").select("kundenummer")
-                   .unionByName(CU.linked_numbers(merged))
-                   .filter(F.col("kundenummer").isNotNull()).distinct())
-        still_linked = (previous.filter(F.col("contactId").isNotNull())
-                        .join(affected, "contactId", "left_anti").select("kundenummer")
-                        .join(numbers, "kundenummer", "left_semi")
-                        .unionByName(CU.linked_numbers(merged)).distinct())
-        refreshed = CU.contact_master_rows(erp, merged).unionByName(
-            CU.erp_only_rows(erp.join(numbers, "kundenummer", "left_semi"), still_linked))
-        kept = (previous.join(affected, "contactId", "left_anti")
-                .join(numbers.withColumn("_erp_only", F.lit(True)), "kundenummer", "left")
-                .filter(~(F.col("contactId").isNull() & F.coalesce(F.col("_erp_only"), F.lit(False))))
-                .drop("_erp_only").select(*CU.MASTER_COLUMNS))
-        LOG.write_batch(kept.unionByName(refreshed), f"{folder}/master", batch_id)
+        if not has_history:
+            # No earlier master: every key is affected, and building the master outright is exact.
+            delta = _as_log(CU.master_from(erp, CU.merged_contacts(crm_contacts, pushed_now)), batch_id)
+        else:
+            previous = compact_master(_master_log(spark, folder, before=batch_id)).persist()
+            merged = CU.merged_contacts(crm_contacts.join(affected, "contactId", "left_semi"),
+                                        pushed_now.join(affected, "contactId", "left_semi"))
+            numbers = (previous.join(affected, "contactId", "left_semi").select("kundenummer")
+                       .unionByName(CU.linked_numbers(merged))
+                       .filter(F.col("kundenummer").isNotNull()).distinct())
+            still_linked = (previous.filter(F.col("contactId").isNotNull())
+                            .join(affected, "contactId", "left_anti").select("kundenummer")
+                            .join(numbers, "kundenummer", "left_semi")
+                            .unionByName(CU.linked_numbers(merged)).distinct())
+            refreshed = CU.contact_master_rows(erp, merged).unionByName(
+                CU.erp_only_rows(erp.join(numbers, "kundenummer", "left_semi"), still_linked))
+            removed = affected.select(F.concat(F.lit("c:"), F.col("contactId").cast("string")).alias("row_key")) \
+                .unionByName(numbers.select(F.concat(F.lit("e:"), F.col("kundenummer")).alias("row_key")))
+            delta = _tombstones(removed, batch_id).unionByName(_as_log(refreshed, batch_id))
+        LOG.write_batch(delta, master_log, batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            LOG.write_snapshot(compact_master(_master_log(spark, folder, before=batch_id + 1)), master_log, batch_id)
     finally:
-        for df in (pushed_now, affected, erp, previous):
+        for df in (pushed_now, affected, erp) + ((previous,) if previous is not None else ()):
             df.unpersist()
 
 
 def refresh_customer_master(spark: SparkSession, source: str, folder: str, erp_customers: DataFrame,
                             crm_contacts: DataFrame, *, max_files_per_trigger: int | None = None,
-                            available_now: bool = True):
+                            available_now: bool = True, snapshot_every: int = 50):
     """Stream webhook deliveries and keep the customer master current, one micro-batch at a time."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        refresh_master(spark, batch, batch_id, folder, erp_customers, crm_contacts)
+        refresh_master(spark, batch, batch_id, folder, erp_customers, crm_contacts, snapshot_every=snapshot_every)
 
     return _run(_stream(spark, source, "hook_events", max_files_per_trigger), each, folder, available_now)
 
 
 def read_master(spark: SparkSession, folder: str, erp_customers: DataFrame, crm_contacts: DataFrame) -> DataFrame:
     """The maintained master after the last committed batch (the poll-only master before any batch)."""
-    latest = LOG.latest_batch(spark, f"{folder}/master", MASTER_SCHEMA)
-    if latest is not None:
-        return latest
+    master_log = f"{folder}/master"
+    if LOG.committed_batches(spark, master_log) or LOG.committed_snapshots(spark, master_log):
+        return compact_master(_master_log(spark, folder)).select(*CU.MASTER_COLUMNS)
     empty = spark.createDataFrame([], "contactId bigint, number string, nameDepartment string, orgnr string, "
                                       "category string, updatedDate timestamp, emailAddress string, "
                                       "arrival_seq bigint")

@@ -114,7 +114,7 @@ def test_view_refresh_equals_master_after_each_batch(spark, scratch):
     for i, rows in enumerate(batches):
         land_file(spark, src, f"b{i}", rows, "hook_events")
         seen.extend(rows)
-        S.refresh_customer_master(spark, src, out, erp, crm, max_files_per_trigger=1)
+        S.refresh_customer_master(spark, src, out, erp, crm, max_files_per_trigger=1, snapshot_every=2)
         got = S.read_master(spark, out, erp, crm)
         want = CU.customer_master(erp, crm, spark.createDataFrame(seen, SCHEMAS["hook_events"]))
         assert sorted_rows(got) == sorted_rows(want), f"after batch {i}"
