@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeway.llm import bpe, contamination, hosts, pseudonyms, repetition, secrets, sharding
+from mergeway.llm import bpe, chat, contamination, hosts, near_dedup, perplexity, pseudonyms, repetition, secrets, sharding
 from mergeway.llm.tables import read
 
 #: URL rules that come before a host's reputation; the longest that fits decides.
@@ -63,3 +63,20 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, folder: str, key: str = "rotate this key") -> DataFrame:
     """Every document's text with personal numbers, dates and addresses replaced; pass a secret key for real data."""
     return pseudonyms.pseudonymize(read(spark, folder, "documents").select("doc_id", "text"), key).select("doc.doc_id", "replaced.*")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document by two-word shingles at a similarity of 0.8; one document of each group is kept."""
+    groups = near_dedup.link_groups(read(spark, folder, "documents"), shingle=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity and verdict of every document, by a model of the documents labelled good and not toxic."""
+    trusted = read(spark, folder, "labels").filter("quality = 1 and toxic = 0")
+    return perplexity.rate_quality(read(spark, folder, "documents"), trusted)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What every rendered conversation says when read back."""
+    return chat.formatting_report(conversations)
