@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
@@ -33,7 +34,7 @@ FIELDS = {
     "n_repeat_words": pa.int64(), "dup_line_share": pa.float64(),
     **{f"repeated_{n}": pa.float64() for n in MOST_REPEATED},
 }
-SCHEMA = "struct<" + ",".join(f"{k}:{'long' if v == pa.int64() else 'double'}" for k, v in FIELDS.items()) + ">"
+SCHEMA = T.StructType([T.StructField(k, T.LongType() if v == pa.int64() else T.DoubleType()) for k, v in FIELDS.items()])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
