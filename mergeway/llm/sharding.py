@@ -1,8 +1,8 @@
 """Shards of near-equal bytes, balanced in tokens and rows as well.
 
 Documents are first dealt to a fixed number of cells by the hash of their
-text, so equal texts stay together.  A text whose copies outweigh a cell is
-dealt by document id instead: its copies spread evenly over all cells.  The
+text, so equal texts stay together.  A text whose copies would fill a good
+part of a shard is dealt by document id instead: its copies spread evenly.  The
 cells, a table whose size does not depend on the input, are then packed: the
 heaviest first, each into the shard whose remaining capacity has the highest
 dot product with the cell's (bytes, tokens, rows).  Swaps between the fullest
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from mergeway.llm.tables import Workspace
 
 CELLS_PER_SHARD = 256
+#: Copies of one text stay together unless they make up more than this part of a shard.
+LARGE_GROUPS_PER_SHARD = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -37,7 +39,7 @@ def level(sizes: np.ndarray, shard: np.ndarray, shards: int, rounds: int = 2000)
     """Move or swap cells between the fullest and the emptiest shard while that narrows their difference."""
     shard = shard.copy()
     filled = np.bincount(shard, sizes, shards).astype(np.int64)
-    for _ in range(rounds):
+    for _ in range(rounds if len(sizes) else 0):
         full, empty = int(filled.argmax()), int(filled.argmin())
         gap = filled[full] - filled[empty]
         ours, theirs = np.flatnonzero(shard == full), np.append(np.flatnonzero(shard == empty), -1)
@@ -71,8 +73,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, cells_per_shard: int = CELL
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("tokens"),
         F.xxhash64(text).alias("group")))
     total = sized.agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")).first()
-    weight = lambda c, whole: F.col(c) * cells > F.lit(whole or 0)
-    # A group above a cell's share of any total: there are at most 3 * cells of them.
+    weight = lambda c, whole: F.col(c) * (shards * LARGE_GROUPS_PER_SHARD) > F.lit(whole or 0)
+    # Each makes up a fixed share of some total, so their number is bounded: at most three times shards * LARGE_GROUPS_PER_SHARD.
     large = (sized.groupBy("group").agg(F.sum("size").alias("s"), F.sum("tokens").alias("t"), F.count("*").alias("r"))
              .filter((F.col("r") > 1) & (weight("s", total["size"]) | weight("t", total["tokens"]) | weight("r", total["rows"])))
              .select("group", F.lit(True).alias("large")))
