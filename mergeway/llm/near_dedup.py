@@ -9,8 +9,10 @@
    batch, and a pair is dropped as soon as the posterior probability that it
    is similar enough falls below MISS.  Survivors are verified on their full
    shingle sets.
-4. Where a band still holds nodes of several components, all pairs between
-   them are verified the same way, so no link found by a band is lost.
+4. Nodes whose bands still hold several components are compared across
+   components in blocks of bounded size.  A block compares signatures and sets
+   in memory and returns only the links that join components, at most one per
+   node, however many pairs are alike.
 
 At 36 bands of 6 rows, a pair of similarity 0.8 shares no band with a
 probability of about 2 in 100,000; more similar pairs are missed less often.
@@ -33,6 +35,8 @@ from mergeway.llm.tables import Workspace
 BANDS, ROWS = 36, 6
 #: Signature entries compared at once, and the posterior probability of similarity below which a pair is dropped.
 BATCH, MISS = 24, 1e-6
+#: Shingle sets compared with each other in one task: their bytes and their number.
+BLOCK_BYTES, BLOCK_NODES = 24_000_000, 1500
 
 #: Factors and offsets of the hash functions, drawn once from a fixed seed.
 _DRAW = np.random.Generator(np.random.PCG64(20_240_229)).integers(0, 1 << 32, (2, BANDS * ROWS), np.uint32)
@@ -130,11 +134,8 @@ def similar(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have 100 * intersection >= percent * union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = len(a) + len(b) - len(np.union1d(a, b))
-                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            linked = [alike(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent)
+                      for pair in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
     return pairs.select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
@@ -150,25 +151,62 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "node long, set binary, signature binary")
 
 
+def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have 100 * intersection >= percent * union."""
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def link_block(block: pa.Table, percent: int, needed: tuple[int, ...]) -> pa.Table:
+    """Links (a, b) that join the components of a block: rows of node, component, chunk, set and signature.
+
+    A block of two chunks compares only across them; each chunk also has a block of its own.
+    """
+    nodes, label = (block[c].to_numpy().copy() for c in ("node", "component"))
+    chunk = block["chunk"].to_numpy()
+    sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in block["set"]]
+    sizes = np.array([len(own) for own in sets])
+    signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+    across = len(np.unique(chunk)) > 1
+    links = []
+    for i in range(len(nodes)):
+        fits = (label[i + 1:] != label[i]) & (100 * np.minimum(sizes[i + 1:], sizes[i]) >= percent * np.maximum(sizes[i + 1:], sizes[i]))
+        if across:
+            fits &= chunk[i + 1:] != chunk[i]
+        alive = np.flatnonzero(fits) + i + 1
+        matches = np.zeros(len(alive), np.int64)
+        for k, least in enumerate(needed):
+            part = slice(k * BATCH, (k + 1) * BATCH)
+            matches += (signatures[alive, part] == signatures[i, part]).sum(axis=1)
+            alive, matches = alive[matches >= least], matches[matches >= least]
+        for j in alive[np.argsort(-matches, kind="stable")].tolist():
+            if label[j] != label[i] and alike(sets[i], sets[j], percent):
+                links.append((nodes[i], nodes[j]))
+                label[label == label[j]] = label[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def components(links: DataFrame, work: Workspace) -> DataFrame:
     """For each node of the links (a, b) the smallest node it is connected with: (node, component).
 
-    Every step gives a node the smallest label among its neighbours' and then
-    follows that label's own label, so distances halve from step to step.
+    In each step every node joins the first of its neighbours and itself in a
+    random order, and links within what became one node vanish.  A fixed share
+    of the nodes goes in each step, so few steps are needed and each is smaller.
     """
-    links = links.select("a", "b").union(links.select("b", "a"))
-    links = work.settle(links.toDF("node", "next").distinct())
-    labels = work.settle(links.groupBy("node").agg(F.least("node", F.min("next")).alias("component")))
-    while True:
-        near = (links.join(labels.toDF("next", "found"), "next").groupBy("node").agg(F.min("found").alias("found"))
-                .join(labels, "node").select("node", "component", F.least("component", "found").alias("new")))
-        near = work.settle(near)
-        jump = near.select(F.col("node").alias("new"), F.col("new").alias("further"))
-        moved = work.settle(near.join(jump, "new").select("node", F.col("further").alias("component"),
-                                                          (F.col("further") != F.col("component")).alias("changed")))
-        labels = moved.select("node", "component")
-        if moved.filter("changed").isEmpty():
-            return labels
+    def tidy(edges: DataFrame) -> DataFrame:
+        return work.settle(edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    labels = work.settle(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node")))
+    edges = tidy(links)
+    while not edges.isEmpty():
+        rank = lambda c: F.struct(F.xxhash64(c), F.col(c).alias("node"))
+        step = work.settle(edges.union(edges.select("b", "a")).groupBy("a").agg(F.min(rank("b")).alias("first"))
+                           .select("a", F.least("first", rank("a"))["node"].alias("to")))
+        labels = work.settle(labels.join(step.toDF("root", "to"), "root", "left").select("node", F.coalesce("to", "root").alias("root")))
+        edges = tidy(edges.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+    return labels.join(labels.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")
 
 
 def link_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -206,10 +244,21 @@ def link_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     labelled = work.settle(bands.select("band", "node").join(joined, "node", "left")
                            .select("band", "node", F.coalesce("component", "node").alias("component")))
     split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    several = work.settle(labelled.join(split.select("band"), "band"))
-    rest = (several.toDF("band", "a", "component_a").join(several.toDF("band", "b", "component_b"), "band")
-            .filter("a > b and component_a != component_b").select("a", "b").distinct())
-    links = links.union(work.settle(verified(plausible(with_both(rest, "signature"), percent / 100))))
+    several = work.settle(labelled.join(split.select("band", "low"), "band"))
+    # Nodes that share an open band, through any number of steps, are one cluster; all pairs left to compare lie inside one.
+    clusters = components(several.select(F.col("node").alias("a"), "band").join(
+        several.groupBy("band").agg(F.min("node").alias("b")), "band").select("a", "b"), work)
+    left = (sets.join(clusters.withColumnRenamed("component", "cluster"), "node")
+            .join(several.select("node", "component").distinct(), "node"))
+    chunks = left.groupBy("cluster").agg(F.ceil(F.greatest(
+        F.sum(F.octet_length("set")) / BLOCK_BYTES, F.count("*") / BLOCK_NODES)).cast("int").alias("chunks"))
+    blocks = (left.join(chunks, "cluster").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+              .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}))
+    needed = least_matches(percent / 100, MISS)
+    rest = (blocks.select("cluster", "low", "high", "node", "component", "chunk", "set", "signature").groupBy("cluster", "low", "high")
+            .applyInArrow(lambda block: link_block(block, percent, needed), "a long, b long"))
+    links = links.union(work.settle(rest))
     joined = components(links, work)
 
     found = (known.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node")).join(joined, "node", "left")
