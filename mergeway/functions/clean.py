@@ -84,7 +84,8 @@ def unwrap_localized(c: Column | str) -> Column:
 def coded_datetime(c: Column | str) -> Column:
     """``[D:MM/DD/YYYY HH:MM:SS.fraction]`` -> TIMESTAMP_NTZ to the second; year 1 and other forms give NULL."""
     m = F.regexp_extract(_col(c), r"^\[D:(\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2})\.\d+\]$", 1)
-    ts = F.try_to_timestamp(F.when(m != "", m), F.lit("MM/dd/yyyy HH:mm:ss")).cast("timestamp_ntz")
+    iso = F.regexp_replace(m, r"^(\d+)/(\d+)/(\d+) ", "$3-$1-$2 ")  # never read in the session's zone
+    ts = F.when(m != "", iso).try_cast("timestamp_ntz")
     return F.when(F.year(ts) != 1, ts)
 
 

@@ -23,20 +23,32 @@ def _col(c: Column | str) -> Column:
 def parse_object(text: Column | str) -> Column:
     """Parse ``text`` into a VARIANT object.
 
-    Accepts a JSON object, or a JSON string whose content is a JSON object
-    (a body encoded twice).  Anything else - SQL NULL, cut-off text, a
-    repeated key in any object, an array, a scalar - gives NULL.  Spark's
-    parser rejects repeated keys by itself.
+    Accepts one JSON object, or a JSON string whose content is one JSON
+    object (a body encoded twice).  Anything else - SQL NULL, cut-off text,
+    text after the object, a repeated key in any object, an array, a scalar -
+    gives NULL.  Spark's parser rejects repeated keys by itself.
     """
     t = _col(text)
-    raw = F.try_parse_json(t)
+    raw = _only_value(t)
     inner_text = F.when(t.rlike(r"^\s*\""), F.try_variant_get(raw, "$", "string"))
     return (
         F.when(t.rlike(r"^\s*\{"), raw)
-        .when(inner_text.rlike(r"^\s*\{"), F.try_parse_json(inner_text))
+        .when(inner_text.rlike(r"^\s*\{"), _only_value(inner_text))
     )
 
 
+def _only_value(t: Column) -> Column:
+    """The JSON value that makes up the whole text, else NULL.
+
+    The parser stops after the first value and ignores what follows.  The text
+    is therefore parsed as the first element of an array whose second is its
+    own digest: only if nothing else stands in the text is the digest second.
+    """
+    mark = F.sha2(t.cast("binary"), 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def node(v: Column, path: str) -> Column:
     """The sub-value at ``path`` as VARIANT (NULL when missing)."""
     return F.try_variant_get(v, path, "variant")

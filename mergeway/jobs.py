@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mergeway.operators import publish as PU
+from mergeway.plans import billing as BI
 from mergeway.plans import contracts as CO
 from mergeway.plans import customers as CU
 from mergeway.plans import documents as DO
@@ -407,3 +408,11 @@ def ticket_categories(spark: SparkSession, base: str) -> DataFrame:
 
 def ticket_category_links(spark: SparkSession, base: str) -> DataFrame:
     return TI.ticket_category_links(_t(spark, base).hook_events)
+
+
+def customer_receivables(spark: SparkSession, base: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    return BI.customer_receivables(spark.read.parquet(f"{base}/invoices.parquet"), as_of)
+
+
+def building_consumption(spark: SparkSession, base: str) -> DataFrame:
+    return BI.building_consumption(spark.read.parquet(f"{base}/meter_readings.parquet"), _t(spark, base).erp_buildings)

@@ -114,20 +114,15 @@ def lookup_unambiguous(df: DataFrame, dim: DataFrame, df_key: str, dim_key: str)
 
 
 def threshold_lookup(df: DataFrame, bands: DataFrame, row_key: str, on: Sequence[tuple[str, str]], value: str,
-                     bound: str, label: str, out: str, default: str | None = None, *,
-                     max_bands: int = 100_000) -> DataFrame:
+                     bound: str, label: str, out: str, default: str | None = None) -> DataFrame:
     """Label each row by the band with equal ``on`` keys and the lowest ``bound >= value``.
 
     The only range join: an equi-join on the band keys with the range as a
     residual predicate, then one ``min_by`` per row, joined back on
-    ``row_key`` (a column unique per row).  ``bands`` is a lookup table; it
-    is broadcast only when its row count is at most ``max_bands``, otherwise
-    the equi-join shuffles both sides on the band keys.
+    ``row_key`` (a column unique per row).
     """
     b = bands.select(*[F.col(r).alias(f"_b_{r}") for _, r in on], F.col(bound).alias("_b_bound"),
                      F.col(label).alias("_b_label"))
-    if bands.count() <= max_bands:
-        b = F.broadcast(b)
     rows = df.select(row_key, *[l for l, _ in on], value)
     cond = [rows[l] == b[f"_b_{r}"] for l, r in on] + [b["_b_bound"] >= rows[value]]
     hits = (rows.join(b, cond, "inner")

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mergeway.functions.clean import utc_wall_clock
 from mergeway.functions.keys import concat_key
 from mergeway.operators.resolve import pick_one
 
@@ -40,35 +41,81 @@ def common_invoice_id(firm: Column, customer: Column, number: Column) -> Column:
     return F.upper(concat_key(firm, F.lit("-"), customer, F.lit("-"), number))
 
 
+def billing_documents(invoices: DataFrame, reminders: DataFrame) -> DataFrame:
+    """Invoices and reminders as rows of one shape, told apart by ``kind``; ``number`` is the document's own."""
+    bills = invoices.withColumns({"kind": F.lit("invoice"), "number": F.col("faktura_nummer")}).withColumnRenamed("_id", "id")
+    notices = reminders.withColumn("kind", F.lit("reminder")).withColumnsRenamed({"purring_nummer": "number", "faktura_dato": "fakturadato"})
+    return bills.unionByName(notices, allowMissingColumns=True)
+
+
 def invoice_feed(invoices: DataFrame, reminders: DataFrame) -> DataFrame:
-    """Electronic invoices dated after 2008-01-01 and all reminders, under one schema and a common id.
+    """Electronic invoices dated after 2008-01-01 and all numbered reminders, under one schema and a common id.
 
-    Invoices: the paid amount is absolute (0 when unknown) and the PDF name
-    is blanked when the file is missing.  Reminders need a reminder number;
-    missing dates default to the epoch and codes to 0.  One row per
-    (``kind``, ``id``).
+    What an invoice lacks stays NULL, but its paid amount is absolute and 0
+    when unknown.  A reminder has no amounts; its missing dates are the epoch
+    and its missing codes 0.  One row per (``kind``, ``id``).
     """
-    inv = invoices.filter(F.col("_id").isNotNull() & (F.col("fakturadato") > F.lit(FIRST_INVOICE_DATE))
-                          & (F.col("faktura_sendt_elektronisk") == 1)).select(
-        F.lit("invoice").alias("kind"), F.col("_id").alias("id"),
-        common_invoice_id(F.col("firma_id"), F.col("kunde_nummer"), F.col("faktura_nummer")).alias("common_id"),
-        F.col("kunde_nummer").alias("kundenummer"), F.col("faktura_nummer").alias("number"), "kid",
-        F.col("fakturadato").alias("invoice_date"), F.col("forfallsdato").alias("due_date"),
-        F.col("sum").alias("amount"), F.coalesce(F.abs("sum_innbetalt"), F.lit(0)).cast("decimal(38,10)")
-        .alias("paid_amount"),
+    reminder = F.col("kind") == "reminder"
+    due = F.when(reminder, F.col("number").isNotNull()).otherwise(
+        F.col("id").isNotNull() & (F.col("fakturadato") > F.lit(FIRST_INVOICE_DATE)) & (F.col("faktura_sendt_elektronisk") == 1))
+    or_in_reminders = lambda value, default: F.coalesce(value, F.when(reminder, F.lit(default)))
+    code = lambda column: or_in_reminders(F.col(column).try_cast("int"), 0)
+    paid = F.when(~reminder, F.coalesce(F.abs("sum_innbetalt"), F.lit(0)))
+    return billing_documents(invoices, reminders).filter(due).select(
+        "kind", "id", common_invoice_id(F.col("firma_id"), F.col("kunde_nummer"), F.col("faktura_nummer")).alias("common_id"),
+        F.col("kunde_nummer").alias("kundenummer"), "number", "kid",
+        or_in_reminders(F.col("fakturadato"), EPOCH).cast("timestamp_ntz").alias("invoice_date"),
+        or_in_reminders(F.col("forfallsdato"), EPOCH).cast("timestamp_ntz").alias("due_date"),
+        F.col("sum").alias("amount"), paid.cast("decimal(38,10)").alias("paid_amount"),
         _pdf_name(F.col("pdf_filnavn"), F.col("fil_finnes")).alias("pdf_file_name"),
-        F.lit(None).cast("int").alias("status"), F.lit(None).cast("int").alias("reminder_type"))
-    rem = reminders.filter(F.col("purring_nummer").isNotNull()).select(
-        F.lit("reminder").alias("kind"), F.col("id").alias("id"),
-        common_invoice_id(F.col("firma_id"), F.col("kunde_nummer"), F.col("faktura_nummer")).alias("common_id"),
-        F.col("kunde_nummer").alias("kundenummer"), F.col("purring_nummer").alias("number"), "kid",
-        F.coalesce(F.col("faktura_dato"), F.lit(EPOCH)).alias("invoice_date"),
-        F.coalesce(F.col("forfallsdato"), F.lit(EPOCH)).alias("due_date"),
-        F.lit(None).cast("decimal(38,10)").alias("amount"), F.lit(None).cast("decimal(38,10)").alias("paid_amount"),
-        _pdf_name(F.col("pdf_filnavn"), F.col("fil_finnes")).alias("pdf_file_name"),
-        F.coalesce(F.col("status").try_cast("int"), F.lit(0)).alias("status"),
-        F.coalesce(F.col("purring_kode").try_cast("int"), F.lit(0)).alias("reminder_type"))
-    return inv.unionByName(rem)
+        code("status").alias("status"), code("purring_kode").alias("reminder_type"))
+
+
+def customer_receivables(documents: DataFrame, as_of: dt.date) -> DataFrame:
+    """Unpaid invoices per customer at ``as_of``, by days overdue, and the reminders sent for them.
+
+    ``documents`` holds invoices and reminders, told apart by ``kind``.
+    Credits count with their sign; an invoice without a due date is not due.
+    Reminders match invoices by lessor, customer and invoice number in any case.
+    """
+    day = lambda c: utc_wall_clock(c).cast("date")
+    is_open = ((F.col("kind") == "invoice") & F.col("kunde_nummer").isNotNull() & (F.col("sum_utestaaende") != 0)
+               & (F.col("fakturadato").isNull() | (day("fakturadato") <= F.lit(as_of))))
+    keys = [F.lower(c).alias(f"key_{c}") for c in ("firma_id", "kunde_nummer", "faktura_nummer")]
+    names = [f"key_{c}" for c in ("firma_id", "kunde_nummer", "faktura_nummer")]
+    unpaid = documents.filter(is_open).withColumn("late", F.coalesce(F.datediff(F.lit(as_of), day("forfallsdato")), F.lit(0)))
+    late, amount = F.col("late"), F.col("sum_utestaaende")
+    parts = {"not_due": late <= 0, "days_1_30": late.between(1, 30), "days_31_60": late.between(31, 60),
+             "days_61_90": late.between(61, 90), "days_over_90": late > 90}
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, amount)), F.lit(0)).cast("decimal(38,10)")
+    sums = unpaid.groupBy("kunde_nummer").agg(F.count("*").alias("open_invoices"), total(F.lit(True)).alias("outstanding"),
+                                              *(total(rows).alias(name) for name, rows in parts.items()))
+    sent = documents.filter("kind = 'reminder'").select(*keys).groupBy(*names).agg(F.count("*").alias("n"))
+    reminded = (unpaid.select("kunde_nummer", *keys).distinct().join(sent, names)
+                .groupBy("kunde_nummer").agg(F.sum("n").alias("reminders")))
+    return sums.join(reminded, "kunde_nummer", "left").fillna(0, ["reminders"])
+
+
+def building_consumption(readings: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Yearly energy, water and waste per building, energy per square metre and its change from the year before.
+
+    The change compares only calendar months read in both years.
+    """
+    used = {"energy_kwh": ("energy", "kWh"), "water_m3": ("water", "m3"), "waste_kg": ("waste", "kg")}
+    fits = lambda name: (F.col("kind") == used[name][0]) & (F.col("unit") == used[name][1])
+    monthly = (readings.filter(F.col("BuildingId").isNotNull() & F.col("Sum").isNotNull() & (fits("energy_kwh") | fits("water_m3") | fits("waste_kg")))
+               .groupBy("BuildingId", "Mnd").agg(*(F.sum(F.when(fits(name), F.col("Sum"))).alias(name) for name in used)))
+    before = monthly.select("BuildingId", (F.col("Mnd") + 100).alias("Mnd"), F.col("energy_kwh").alias("before"))
+    both = F.col("energy_kwh").isNotNull() & F.col("before").isNotNull()
+    yearly = (monthly.join(before, ["BuildingId", "Mnd"], "left")
+              .groupBy("BuildingId", F.floor(F.col("Mnd") / 100).cast("int").alias("year"))
+              .agg(*(F.sum(name).alias(name) for name in used), F.sum(F.when(both, F.col("energy_kwh"))).alias("now"),
+                   F.sum(F.when(both, F.col("before"))).alias("then")))
+    area = pick_one(buildings.select("bygg_id", "_id", "bruksareal"), "bygg_id", [F.col("_id")])
+    area = area.filter("bruksareal > 0").select(F.col("bygg_id").alias("BuildingId"), "bruksareal")
+    return yearly.join(area, "BuildingId", "left").select(
+        "BuildingId", "year", *used, (F.col("energy_kwh") / F.col("bruksareal")).alias("energy_per_m2"),
+        F.when(F.col("then") != 0, 100 * (F.col("now") - F.col("then")) / F.col("then")).alias("energy_change"))
 
 
 def meter_feeds(readings: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def user_date_coercion(events: DataFrame) -> DataFrame:
     def coerce(path: str) -> Column:
         raw = J.string(v, path)
         untagged = F.when(raw.startswith("~t"), F.substring(raw, 3, 1 << 30)).otherwise(raw)
-        zoned = F.when(untagged.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), untagged)
+        zoned = F.when(untagged.rlike(r"\d:\d.*(Z|[+-]\d{2}(:?\d{2})?)$"), untagged)
         return _year_one_to_null(J.parse_instant(zoned))
 
     current = W.current(events, "user").select(

@@ -265,29 +265,24 @@ FROM erp_buildings b JOIN w ON w.eid = b.eiendom_id
 DRAWING_SCHEMA = ("id string, created timestamp, name string, path string, type string, "
                   "facility_building_id string, discipline string")
 
-# Building types that give a contract drawing its label, and the discipline of contract drawings.
-RETAIL, OFFICE = "Handel", "Kontor"
 CONTRACT_DISCIPLINE = "Kontraktsvedlegg"
+# Building types whose contract drawings are published, in the order of their label.
+DRAWING_TYPES = ("Handel", "Kontor")
 
 
 def facility_building_types(master: DataFrame, buildings: DataFrame, facility: DataFrame) -> DataFrame:
-    """Per facility building (``byggNavnId``): the ERP building ids it serves and whether any is retail or office."""
-    types = one_building_per_id(buildings.select("bygg_id", "_id", "bygg_type")).select("bygg_id", "bygg_type")
-    ids = facility.select(F.col("_id").alias("facility_id"), "byggNavnId")
-    rows = master.filter(F.col("facility_id").isNotNull()).select("bygg_id", "facility_id").join(
-        ids, "facility_id").join(types, "bygg_id", "left")
-    return rows.groupBy("byggNavnId").agg(
-        F.array_sort(F.collect_set("bygg_id")).alias("building_ids"),
-        F.bool_or(F.coalesce(F.col("bygg_type") == RETAIL, F.lit(False))).alias("is_retail"),
-        F.bool_or(F.coalesce(F.col("bygg_type") == OFFICE, F.lit(False))).alias("is_office"))
-
-
-def contract_drawings(drawings: DataFrame, types: DataFrame) -> DataFrame:
-    """Contract drawings of retail or office buildings, with the building ids and a retail/office label."""
-    j = drawings.join(types, drawings["facility_building_id"] == types["byggNavnId"], "left")
-    label = (F.when(F.col("is_retail") & F.col("is_office"), F.lit(f"{RETAIL},{OFFICE}"))
-             .when(F.col("is_office"), F.lit(OFFICE)).when(F.col("is_retail"), F.lit(RETAIL)).otherwise(F.lit("")))
-    keep = (F.col("discipline") == CONTRACT_DISCIPLINE) & (
-        F.coalesce(F.col("is_retail"), F.lit(False)) | F.coalesce(F.col("is_office"), F.lit(False)))
-    return j.filter(keep).select("id", "created", "name", "path", "type", "building_ids",
-                                 label.alias("building_type"))
+    """The ERP buildings that each facility building (``byggNavnId``) stands for, and all their types."""
+    linked = (facility.select(F.col("_id").alias("facility_id"), "byggNavnId")
+              .join(master.select("facility_id", "bygg_id"), "facility_id"))
+    typed = one_building_per_id(buildings.select("bygg_id", "_id", "bygg_type"))
+    return linked.join(typed, "bygg_id", "left").groupBy("byggNavnId").agg(
+        F.sort_array(F.collect_set("bygg_id")).alias("building_ids"), F.collect_set("bygg_type").alias("types"))
+
+
+def contract_drawings(drawings: DataFrame, types: DataFrame, published: tuple[str, ...] = DRAWING_TYPES) -> DataFrame:
+    """Contract drawings of buildings with a ``published`` type, labelled with those types."""
+    labelled = types.select(F.col("byggNavnId").alias("facility_building_id"), "building_ids",
+                            F.array_join(F.array_intersect(F.lit(list(published)), "types"), ",").alias("building_type"))
+    return (drawings.filter(F.col("discipline") == CONTRACT_DISCIPLINE)
+            .join(labelled.filter("building_type != ''"), "facility_building_id")
+            .select("id", "created", "name", "path", "type", "building_ids", "building_type"))

@@ -89,7 +89,8 @@ def internal_users(events: DataFrame, employees: DataFrame | None = None,
         emp = employees.select(F.col("bruker_id").alias("user_id"), F.lower(F.trim("epost")).alias("email"),
                                F.col("fult_navn").alias("name"), F.lit(True).alias("active"),
                                F.lit(False).alias("interested"), F.lit("erp").alias("source"))
-        rows = emp.unionByName(crm)
+        # An employee with an account in the CRM is listed as an employee.
+        rows = emp.unionByName(crm.join(emp.select("email").distinct(), "email", "left_anti"))
     rows = rows.filter(C.valid_email(F.col("email"), strict=True))
     # Ids compare as numbers where they are numbers, so 10 ranks above 9.
     return pick_one(rows, "email", [F.col("active"), F.col("interested"),

@@ -30,14 +30,13 @@ def current_entities(export: DataFrame) -> DataFrame:
 
 
 def _clean_value(value):
-    if isinstance(value, dict):
-        return _clean_object(value)
+    """A value without its tag; objects inside it are clean already."""
     if isinstance(value, list):
         return [_clean_value(v) for v in value]
     if isinstance(value, str) and len(value) >= 2 and value[0] == "~":
         if value[1] == "f":
             try:
-                return json.loads(value[2:])
+                return json.loads(value[2:], parse_constant=str)
             except ValueError:
                 return value[2:]
         if value[1].isalpha():
@@ -51,9 +50,10 @@ def _clean_key(key: str) -> str:
     return key.split(":", 1)[1]
 
 
-def _clean_object(obj: dict) -> dict:
+def _clean_object(pairs: list[tuple]) -> dict:
+    """An object from its fields in the original order, repeated names included."""
     out: dict = {}
-    for k, v in obj.items():
+    for k, v in pairs:
         name = _clean_key(k)
         if name not in out:
             out[name] = _clean_value(v)
@@ -65,7 +65,7 @@ def clean_entity_text(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        parsed = json.loads(text)
+        parsed = json.loads(text, object_pairs_hook=_clean_object)
     except ValueError:
         return None
     return json.dumps(_clean_value(parsed), ensure_ascii=False)

@@ -24,7 +24,7 @@ from mergeway.operators.resolve import pick_one
 def trimmed_key(c: Column | str) -> Column:
     """The key with surrounding white space removed; NULL when nothing is left."""
     c = F.col(c) if isinstance(c, str) else c
-    t = F.trim(c)
+    t = F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
     return F.when(t != "", t)
 
 
