@@ -5,7 +5,8 @@ bytes are folded to 48 symbols (letters, one class each for capitals, digits,
 symbols and so on), so four symbols in a row have 48 ** 4 possible values and
 the model is a table of that fixed size, whatever the corpus.  N-grams are
 counted over all trusted documents by Spark; every document is then scored
-against the table in one pass without a shuffle.
+against the table in one pass without a shuffle.  Selecting the trusted texts
+by id is the one step that moves texts, and it moves them compressed.
 
 Languages differ in how predictable they are.  The accepted range of
 perplexity therefore runs between two quantiles of the trusted documents of
@@ -14,7 +15,8 @@ the same language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +50,10 @@ def _classes() -> np.ndarray:
 CLASSES = _classes()
 
 
-def _portions(column: pa.Array) -> Iterator[list[bytes]]:
+def _portions(column: pa.Array, read: Callable[[bytes], bytes] = bytes) -> Iterator[list[bytes]]:
     part, size = [], 0
     for value in column.cast(pa.large_binary()):
-        part.append(value.as_py() or b"")
+        part.append(read(value.as_py() or b""))
         size += len(part[-1])
         if size >= PORTION_BYTES:
             yield part
@@ -72,11 +74,28 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[raw[ORDER - 1:] != 0xFF], lengths
 
 
-def count_grams(texts: DataFrame) -> np.ndarray:
-    """How often each n-gram occurs in all rows of ``text``; the result has SYMBOLS ** ORDER entries."""
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed ``text`` of every row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [zlib.compress(t.as_py() or b"", 1) for t in batch.column(1).cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, text binary")
+
+
+def count_grams(docs: DataFrame, trusted: DataFrame | None = None) -> np.ndarray:
+    """How often each n-gram occurs in all rows of ``text``, or in those whose ``doc_id`` is among the trusted.
+
+    The result has SYMBOLS ** ORDER entries.
+    """
+    texts, read = docs, bytes
+    if trusted is not None:
+        # The trusted ids grow with the corpus, so both sides are shuffled, at every size.
+        texts, read = compressed(docs).join(trusted.hint("shuffle_hash"), "doc_id", "left_semi"), zlib.decompress
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS ** ORDER, np.int64)
-        for part in (p for batch in batches for p in _portions(batch.column(0))):
+        for part in (p for batch in batches for p in _portions(batch.column(0), read)):
             codes, n = np.unique(grams(part)[0], return_counts=True)
             total[codes] += n
         seen = np.flatnonzero(total)
@@ -141,7 +160,7 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "perplexity")
     good = trusted.select("doc_id").distinct()
-    scored = work.settle(score(docs, kneser_ney(count_grams(docs.select("doc_id", "text").join(good, "doc_id", "left_semi")))))
+    scored = work.settle(score(docs, kneser_ney(count_grams(docs, good))))
     average = scored.agg(F.sum("log") / F.sum("n_symbols")).first()[0] or 0.0
     mean = (F.col("log") + PRIOR_SYMBOLS * average) / (F.col("n_symbols") + PRIOR_SYMBOLS)
     scored = scored.select("doc_id", "lang", "n_symbols", F.when(F.col("n_symbols") > 0, F.exp(-mean)).alias("perplexity"))
