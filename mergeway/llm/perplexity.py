@@ -167,7 +167,8 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     known = scored.join(good, "doc_id", "left_semi").filter("perplexity is not null")
     bounds = F.percentile_approx("perplexity", list(RANGE), 10_000)
     low, high = known.agg(bounds).first()[0] or (0.0, float("inf"))
-    ranges = known.groupBy("lang").agg(bounds.alias("bounds"))
+    # Written, so that the join below reads one row per language and Spark can split a language that most documents share.
+    ranges = work.settle(known.groupBy("lang").agg(bounds.alias("bounds")))
     return (scored.join(ranges, "lang", "left")
             .withColumns({"low": F.coalesce(F.col("bounds")[0], F.lit(low)) / SLACK, "high": F.coalesce(F.col("bounds")[1], F.lit(high)) * SLACK})
             .select("doc_id", "lang", "n_symbols", "perplexity", "low", "high",
