@@ -153,18 +153,39 @@ def encoder(vocabulary: str) -> Callable[[str | Column], Column]:
     return encode
 
 
+def token_strings(spec: str) -> dict[int, str]:
+    """The vocabulary string of each id, special tokens included."""
+    spec = json.loads(spec)
+    return {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def decode_ids(packed: bytes, strings: dict[int, str]) -> str:
+    """The vocabulary strings of packed ids with spaces between."""
+    return " ".join(map(strings.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
 def decoder(vocabulary: str) -> Callable[[str | Column], Column]:
-    """A column function from packed token ids to text: vocabulary strings, special ones included, with spaces between."""
+    """A column function from packed token ids to text; null ids decode like none."""
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spec = json.loads(vocabulary)
-        strings = {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        strings = token_strings(vocabulary)
         for packed in batches:
-            yield pa.array([" ".join(map(strings.__getitem__, np.frombuffer(p.as_py() or b"", "<u4").tolist())) for p in packed],
-                           pa.string())
+            yield pa.array([decode_ids(p.as_py() or b"", strings) for p in packed], pa.string())
     return decode
 
 
+def round_trip(vocabulary: str) -> Callable[[str | Column], Column]:
+    """A column function from text to its packed ``ids`` and the text ``decoded`` from them, in one Python process."""
+    @arrow_udf("ids binary, decoded string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own, strings = Encoder(vocabulary), token_strings(vocabulary)
+        for texts in batches:
+            ids = [own.encode(t.as_py() or "") for t in texts]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array([decode_ids(i, strings) for i in ids], pa.string())],
+                                             names=["ids", "decoded"])
+    return run
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` with ``token_ids`` (packed) and ``n_tokens``; columns of these names are replaced."""
     ids = F.col("token_ids")
@@ -178,7 +199,7 @@ def encoding_report(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``.  Null and empty texts have no
     tokens; their digests are those of no bytes.
     """
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary)
-    return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoder(vocabulary)("token_ids").cast("binary"), 256).alias("decoded_sha256"))
+    both = docs.select("doc_id", round_trip(vocabulary)(docs["text"]).alias("both"))
+    return both.select(
+        "doc_id", (F.length("both.ids") / 4).cast("long").alias("n_tokens"), F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("both.decoded").cast("binary"), 256).alias("decoded_sha256"))
