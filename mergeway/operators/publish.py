@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mergeway.session import run_folder
+from mergeway.streaming.log import complete_versions, write_version
+
 DELETE = "delete"
 
 
@@ -41,31 +44,21 @@ def write_upserts(spark, changes: DataFrame, folder: str, key: str | Sequence[st
                   schema: str | None = None) -> DataFrame:
     """Apply one batch of changes to the destination table stored under ``folder``, idempotently by batch id.
 
-    Every batch writes a new version ``folder/batch=<id>`` (a path being read
-    is never overwritten) and a replayed batch id is skipped.  Returns the
+    Every batch writes a new version of the table, built on the newest
+    complete one before it; a replayed batch id is skipped.  Returns the
     destination table after the batch.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    target = f"{folder}/batch={batch_id:012d}"
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")):
-        return spark.read.parquet(target)
-    previous = None
-    if fs.exists(root):
-        done = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("batch="))
-        done = [d for d in done if d < f"batch={batch_id:012d}"]
-        if done:
-            previous = spark.read.parquet(f"{folder}/{done[-1]}")
-    if previous is None:
-        if schema is None:
-            previous = changes.filter(F.lit(False)).drop("op")
-        else:
-            previous = spark.createDataFrame([], schema)
-    applied = apply_upserts(previous, changes, key)
-    applied.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    done = complete_versions(spark, folder)
+    if batch_id in done:
+        return spark.read.parquet(done[batch_id])
+    earlier = [number for number in done if number < batch_id]
+    if earlier:
+        previous = spark.read.parquet(done[max(earlier)])
+    elif schema is None:
+        previous = changes.filter(F.lit(False)).drop("op")
+    else:
+        previous = spark.createDataFrame([], schema)
+    return write_version(apply_upserts(previous, changes, key), folder, batch_id)
 
 
 # Messages and warehouse rows -------------------------------------------------------------------
@@ -185,18 +178,24 @@ OUTCOME_SCHEMA = "msg_key string, seq long, status string, attempts int, code in
 
 # Seconds to wait before each retry of a transient failure.
 RETRY_DELAYS = (2.0, 4.0, 8.0)
+# After this many messages in a row that fail in spite of retries, a partition takes the destination as down.
+FAILURES_UNTIL_DOWN = 3
 
 
 def deliver(outbox: DataFrame, send: Callable[[str, str], int], *, key: str = "msg_key", seq: str = "seq",
             value: str = "value", enabled: bool = True, delays: Sequence[float] = RETRY_DELAYS,
             sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """Send messages in order per key, at least once; returns one outcome row per message.
+    """Send messages in order per key, at least once; returns the written outcomes, one row per message.
+
+    Messages are sent when this is called.  The outcomes are kept in the
+    shared checkpoint folder, so reading them any number of times sends nothing.
 
     Spark groups messages by key into partitions and sorts them by ``seq``;
     each partition is sent by ``send(key, value) -> status code`` over Arrow
     batches.  Status 429 and 5xx are retried after each delay in ``delays``;
     other 4xx fail at once.  After a failure the rest of that key's messages
-    wait (``blocked``) so that order holds.  A disabled destination sends
+    wait (``blocked``) so that order holds, and while the destination seems
+    to be down, so do those of other keys.  A disabled destination sends
     nothing and reports ``disabled``.
     """
     ordered = outbox.select(F.col(key).alias("msg_key"), F.col(seq).cast("long").alias("seq"),
@@ -205,13 +204,14 @@ def deliver(outbox: DataFrame, send: Callable[[str, str], int], *, key: str = "m
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         failed: set = set()
+        in_a_row = 0
         for pdf in batches:
             out = []
             for k, s, v in zip(pdf["msg_key"], pdf["seq"], pdf["value"]):
                 if not enabled:
                     out.append((k, s, "disabled", 0, None))
                     continue
-                if k in failed:
+                if k in failed or in_a_row >= FAILURES_UNTIL_DOWN:
                     out.append((k, s, "blocked", 0, None))
                     continue
                 attempts, code = 0, None
@@ -226,10 +226,13 @@ def deliver(outbox: DataFrame, send: Callable[[str, str], int], *, key: str = "m
                         break
                     sleep(delays[attempts - 1])
                 status = "sent" if 200 <= code < 300 else "failed"
+                in_a_row = in_a_row + 1 if transient else 0
                 if status == "failed":
                     failed.add(k)
                 out.append((k, s, status, attempts, code))
             yield pd.DataFrame(out, columns=["msg_key", "seq", "status", "attempts", "code"]).astype(
                 {"attempts": "int32", "code": "Int32"})
 
-    return ordered.mapInPandas(run, OUTCOME_SCHEMA)
+    outcomes = f"{run_folder(outbox.sparkSession, 'delivery')}/outcomes"
+    ordered.mapInPandas(run, OUTCOME_SCHEMA).write.parquet(outcomes)
+    return outbox.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(outcomes)

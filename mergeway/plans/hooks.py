@@ -15,19 +15,16 @@ def change_compaction(events: DataFrame) -> DataFrame:
     """One net change per (UTC month of arrival, topic, key): the latest accepted delivery wins.
 
     ``changes`` counts the distinct accepted deliveries merged into it.
-    Rejected rows take part with a NULL order and are ignored by both
-    aggregates, so each body is parsed once.
+    Bodies are read where they lie; only their delete flag is shuffled.
     """
-    rows = W.parsed(events).withColumn(
-        "batch", F.expr("date_format(convert_timezone('UTC', received_at), 'yyyy-MM')"))
-    ok_seq = F.when(F.col("v").isNotNull(), F.col("arrival_seq"))
+    accepted = W.parsed(events).filter(F.col("v").isNotNull()).select(
+        F.expr("date_format(convert_timezone('UTC', received_at), 'yyyy-MM')").alias("batch"), "topic", "entity_key",
+        "arrival_seq", W.tombstone(F.col("v")).alias("deleted"))
     return (
-        rows.groupBy("batch", "topic", "entity_key")
-        .agg(F.max_by(F.struct("arrival_seq", "v"), ok_seq).alias("_last"),
-             F.count_distinct(ok_seq).alias("changes"))
-        .filter(F.col("_last").isNotNull())
-        .select("batch", "topic", "entity_key", F.col("_last.arrival_seq").alias("arrival_seq"),
-                F.when(W.tombstone(F.col("_last.v")), F.lit(DELETE)).otherwise(F.lit(UPSERT)).alias("op"),
+        accepted.groupBy("batch", "topic", "entity_key")
+        .agg(F.max(F.struct("arrival_seq", "deleted")).alias("last"), F.count_distinct("arrival_seq").alias("changes"))
+        .select("batch", "topic", "entity_key", "last.arrival_seq",
+                F.when(F.col("last.deleted"), F.lit(DELETE)).otherwise(F.lit(UPSERT)).alias("op"),
                 F.col("changes").cast("bigint"))
     )
 
@@ -77,20 +74,18 @@ def json_type_name(t: Column) -> Column:
 def payload_field_types(events: DataFrame) -> DataFrame:
     """A column type per top-level payload field and topic, from the first non-null value by arrival order.
 
-    Accepted deliveries are exploded into (field, type) rows where they lie
-    and folded per (topic, field) with ``min_by``; copies of one delivery
-    count once through ``count_distinct`` on ``arrival_seq``, so the shuffle
-    carries small rows, never bodies.  Fields that only ever hold null are
-    typed ``string``.
+    Each body is reduced to its field types where it lies.  Copies of one
+    delivery collapse to one row before the fields are spread out, so the
+    counts per field are folded before they are shuffled.  Fields that only
+    ever hold null are typed ``string``.
     """
-    fields = W.signed(events).select("arrival_seq", "topic", F.explode(
-        F.try_variant_get(J.parse_object("payload"), "$", "map<string,variant>")).alias("field", "value"))
-    typed = fields.select("arrival_seq", "topic", "field",
-                          json_type_name(F.schema_of_variant("value")).alias("_t"))
-    return typed.groupBy("topic", "field").agg(
-        F.coalesce(F.min_by("_t", F.when(F.col("_t").isNotNull(), F.col("arrival_seq"))), F.lit("string"))
-        .alias("json_type"),
-        F.count_distinct("arrival_seq").cast("bigint").alias("seen"))
+    fields = F.map_entries(F.try_variant_get(J.parse_object("payload"), "$", "map<string,variant>"))
+    types = F.transform(fields, lambda f: F.struct(f["key"].alias("field"), json_type_name(F.schema_of_variant(f["value"])).alias("type")))
+    deliveries = (W.signed(events).select("arrival_seq", "topic", types.alias("types"))
+                  .groupBy("arrival_seq", "topic").agg(F.any_value("types", ignoreNulls=True).alias("types")))
+    return deliveries.select("arrival_seq", "topic", F.inline("types")).groupBy("topic", "field").agg(
+        F.coalesce(F.min_by("type", F.when(F.col("type").isNotNull(), F.col("arrival_seq"))), F.lit("string")).alias("json_type"),
+        F.count("*").alias("seen"))
 
 
 def warehouse_export(events: DataFrame) -> DataFrame:

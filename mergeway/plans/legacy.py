@@ -15,6 +15,7 @@ from mergeway.functions import clean as C
 from mergeway.functions import json as J
 from mergeway.operators import parity as PA
 from mergeway.sources import legacy as L
+from mergeway.streaming.log import complete_versions, write_version
 
 DATASETS = ["customer", "contract-line", "building"]
 
@@ -52,15 +53,16 @@ def legacy_backfill(export: DataFrame) -> DataFrame:
 
 
 def write_backfill(export: DataFrame, target: str) -> bool:
-    """Replace the table at ``target`` by the backfill in one overwrite, only if every key is present.
+    """Write the backfill as the newest version of the table at ``target``, only if every key is present.
 
-    Returns False (and leaves the target untouched) when a key is missing.
+    Readers take the newest complete version (``read_newest``), so the table
+    changes in one step.  Returns False, writing nothing, when a key is missing.
     """
     rows = backfill_rows(export)
     bad = rows.filter(F.col("kundenummer").isNull() | (F.col("kundenummer") == "")).limit(1).count()
     if bad:
         return False
-    rows.write.mode("overwrite").parquet(target)
+    write_version(rows, target, max(complete_versions(export.sparkSession, target), default=-1) + 1)
     return True
 
 

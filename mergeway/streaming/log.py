@@ -10,6 +10,8 @@ latest version of each key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,6 +51,31 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[st
     writer.parquet(batch_folder(folder, batch_id))
 
 
+def complete_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Where each complete version of the table under ``folder`` lies, by its number; half-written ones don't count."""
+    jvm, path, fs = _fs(spark, folder)
+    found = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return {int(p.getName()[len("version="):].split("-")[0]): p.toString() for p in sorted(found, key=lambda p: p.getName())
+            if p.getName().startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))}
+
+
+def write_version(df: DataFrame, folder: str, number: int) -> DataFrame:
+    """Write ``df`` as a version of the table under ``folder`` and return it as read back.
+
+    Every attempt has a folder of its own, so nothing is overwritten and a
+    half-written attempt stays without effect.
+    """
+    target = f"{folder}/version={number:012d}-{uuid.uuid4().hex}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def read_newest(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest complete version of the table under ``folder``, or None."""
+    done = complete_versions(spark, folder)
+    return spark.read.parquet(done[max(done)]) if done else None
+
+
 def snapshot_folder(folder: str, batch_id: int) -> str:
     return f"{folder}/snapshot={batch_id:012d}"
 

@@ -22,6 +22,32 @@ def test_write_upserts_is_idempotent_by_batch(spark, scratch):
     assert {tuple(r) for r in replay.collect()} == want
 
 
+def test_write_upserts_ignores_a_half_written_version(spark, scratch):
+    rows = lambda *keys: spark.createDataFrame([(k, "insert") for k in keys], "k string, op string")
+    PU.write_upserts(spark, rows("a"), scratch, "k", 0)
+    torn = f"{scratch}/version={1:012d}-torn"  # made up: a version whose writer was lost before it was complete
+    rows("x").drop("op").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(torn)
+    assert {r.k for r in PU.write_upserts(spark, rows("b"), scratch, "k", 2).collect()} == {"a", "b"}
+
+
+def test_reading_outcomes_sends_nothing(spark, scratch):
+    def send(key, value):
+        with open(f"{scratch}/sent", "a") as log:
+            log.write(f"{key}\n")
+        return 200
+    outcomes = PU.deliver(spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "msg_key string, seq long, value string"), send)
+    assert outcomes.count() == len(outcomes.collect()) == 2
+    with open(f"{scratch}/sent") as log:
+        assert sorted(log.read().split()) == ["a", "b"]
+
+
+def test_a_destination_that_is_down_is_not_tried_for_every_key(spark):
+    outbox = spark.createDataFrame([(str(k), 1, "x") for k in range(100)], "msg_key string, seq long, value string")
+    outcomes = PU.deliver(outbox, lambda key, value: 503, delays=()).groupBy("status").count().collect()
+    counts = {r.status: r["count"] for r in outcomes}
+    assert sum(counts.values()) == 100 and counts["failed"] <= PU.FAILURES_UNTIL_DOWN * 8
+
+
 def test_read_json_entities_from_both_page_shapes(spark):
     pages = spark.createDataFrame([
         ('{"items": [{"data": {"id": 1, "name": "a", "nested": {"x": [1, 2]}}}, {"meta": 1}, {"data": null}]}',),

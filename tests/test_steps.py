@@ -12,6 +12,7 @@ from mergeway.plans import hooks as HK
 from mergeway.plans import legacy as LG
 from mergeway.sources import polls as P
 from mergeway.sources.tables import Tables
+from mergeway.streaming.log import read_newest
 
 
 def rows(df):
@@ -53,14 +54,14 @@ def test_backfill_writes_in_one_step_or_not_at_all(spark, small, scratch):
     export = Tables(spark, small).legacy_export
     target = f"{scratch}/customers"
     assert LG.write_backfill(export, target) is True
-    assert spark.read.parquet(target).count() == LG.legacy_backfill(export).count()
+    assert read_newest(spark, target).count() == LG.legacy_backfill(export).count()
     # a made-up customer entity without a key blocks the whole backfill
     bad = spark.createDataFrame([("x1", "customer", 1 << 60, False, '{"_id": "x1", "c:navn": "No key"}')],
                                 export.schema)
-    before = spark.read.parquet(target).count()
+    before = read_newest(spark, target).count()
     assert LG.write_backfill(export.unionByName(bad), target) is False
     assert LG.legacy_backfill(export.unionByName(bad)).count() == 0
-    assert spark.read.parquet(target).count() == before
+    assert read_newest(spark, target).count() == before
 
 
 def test_parity_report_files(spark, small, scratch):
