@@ -9,8 +9,10 @@ deployment would set (secret, dates, page) have defaults here.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mergeway.operators import publish as PU
 from mergeway.plans import billing as BI
@@ -24,6 +26,7 @@ from mergeway.plans import legacy as LG
 from mergeway.plans import projects as PR
 from mergeway.plans import property as PP
 from mergeway.plans import tickets as TI
+from mergeway.plans import typed_polls as TP
 from mergeway.plans import users as US
 from mergeway.plans import vendors as VE
 from mergeway.plans import workflow as WF
@@ -178,6 +181,12 @@ def customer_page(spark: SparkSession, base: str) -> DataFrame:
                             limit=50, offset=100)
 
 
+def customer_updates(spark: SparkSession, base: str,
+                     updated_since: dt.datetime | None = dt.datetime(2025, 6, 30, 2, tzinfo=dt.timezone.utc),
+                     ids: list[str] | None = None) -> DataFrame:
+    return CU.customer_updates(customer_feed(spark, base), updated_since, ids)
+
+
 # Users ---------------------------------------------------------------------------------------
 
 def user_master(spark: SparkSession, base: str) -> DataFrame:
@@ -416,3 +425,10 @@ def customer_receivables(spark: SparkSession, base: str, as_of: dt.date = dt.dat
 
 def building_consumption(spark: SparkSession, base: str) -> DataFrame:
     return BI.building_consumption(spark.read.parquet(f"{base}/meter_readings.parquet"), _t(spark, base).erp_buildings)
+
+
+def poll_type_load(spark: SparkSession, base: str) -> DataFrame:
+    """Per polled text column with a declared number type: rows loaded, missing, rejected and skipped."""
+    counts = [TP.type_counts(spark.read.parquet(f"{base}/{table}.parquet"), columns).select(F.lit(table).alias("table_name"), "*")
+              for table, columns in TP.WHOLE_NUMBERS.items()]
+    return reduce(DataFrame.unionByName, counts)
