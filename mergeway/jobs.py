@@ -22,6 +22,7 @@ from mergeway.plans import documents as DO
 from mergeway.plans import entities as EN
 from mergeway.plans import erp_customers as ER
 from mergeway.plans import hooks as HK
+from mergeway.plans import identity as ID
 from mergeway.plans import legacy as LG
 from mergeway.plans import projects as PR
 from mergeway.plans import property as PP
@@ -187,6 +188,11 @@ def customer_updates(spark: SparkSession, base: str,
     return CU.customer_updates(customer_feed(spark, base), updated_since, ids)
 
 
+def company_identity(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ID.company_identity(t.erp_customers, t.vendor_accounts, t.hook_events)
+
+
 # Users ---------------------------------------------------------------------------------------
 
 def user_master(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: instants are read and shown in UTC, and
 # adaptive execution may coalesce partitions and split skewed joins.
@@ -63,3 +63,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+class Workspace:
+    """A new folder in the shared checkpoint folder for one run's intermediate tables.
+
+    A written table ends the lineage of what it holds: a lost executor costs
+    a read of the file, not a recomputation of everything before it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self.count = 0
+
+    def settle(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it as read back."""
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
