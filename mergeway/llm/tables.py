@@ -1,32 +1,10 @@
-"""Reading corpus tables and keeping intermediate tables in the cluster's shared folder."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergeway.session import run_folder
-
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-class Workspace:
-    """A new folder in the shared checkpoint folder for one run's intermediate tables.
-
-    A written table ends the lineage of what it holds: a lost executor costs
-    a read of the file, not a recomputation of everything before it.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self.folder = run_folder(spark, job)
-        self.count = 0
-
-    def settle(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return it as read back."""
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
