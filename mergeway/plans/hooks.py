@@ -15,14 +15,15 @@ def change_compaction(events: DataFrame) -> DataFrame:
     """One net change per (UTC month of arrival, topic, key): the latest accepted delivery wins.
 
     ``changes`` counts the distinct accepted deliveries merged into it.
-    Bodies are read where they lie; only their delete flag is shuffled.
+    Each body is parsed once, where it lies; only its delete flag is shuffled.
     """
-    accepted = W.parsed(events).filter(F.col("v").isNotNull()).select(
-        F.expr("date_format(convert_timezone('UTC', received_at), 'yyyy-MM')").alias("batch"), "topic", "entity_key",
-        "arrival_seq", W.tombstone(F.col("v")).alias("deleted"))
+    change = F.when(F.col("v").isNotNull(), F.struct("arrival_seq", W.tombstone(F.col("v")).alias("deleted")))
+    rows = W.parsed(events).select(
+        F.expr("date_format(convert_timezone('UTC', received_at), 'yyyy-MM')").alias("batch"), "topic", "entity_key", change.alias("change"))
     return (
-        accepted.groupBy("batch", "topic", "entity_key")
-        .agg(F.max(F.struct("arrival_seq", "deleted")).alias("last"), F.count_distinct("arrival_seq").alias("changes"))
+        rows.groupBy("batch", "topic", "entity_key")
+        .agg(F.max("change").alias("last"), F.count_distinct("change.arrival_seq").alias("changes"))
+        .filter("last is not null")
         .select("batch", "topic", "entity_key", "last.arrival_seq",
                 F.when(F.col("last.deleted"), F.lit(DELETE)).otherwise(F.lit(UPSERT)).alias("op"),
                 F.col("changes").cast("bigint"))
