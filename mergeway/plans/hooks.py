@@ -58,8 +58,8 @@ def routing_counts(routed: DataFrame) -> DataFrame:
 
 
 def write_routed(routed: DataFrame, folder: str) -> None:
-    """Write routed messages with dead letters apart: one folder per status."""
-    routed.write.mode("overwrite").partitionBy("status").parquet(folder)
+    """Write routed messages with dead letters apart: one folder per status. ``folder`` must be new."""
+    routed.write.partitionBy("status").parquet(folder)
 
 
 def json_type_name(t: Column) -> Column:

@@ -132,9 +132,9 @@ def parity_report(counts: DataFrame, keys: DataFrame, values: DataFrame) -> Data
 
 
 def write_report(report: DataFrame, diffs: DataFrame, folder: str) -> None:
-    """Write the summary and the differences as CSV files under ``folder``."""
-    report.orderBy("dataset").coalesce(1).write.mode("overwrite").option("header", True).csv(f"{folder}/summary")
-    diffs.write.mode("overwrite").option("header", True).csv(f"{folder}/differences")
+    """Write the summary and the differences as CSV files under ``folder``, which must hold no earlier report."""
+    report.orderBy("dataset").coalesce(1).write.option("header", True).csv(f"{folder}/summary")
+    diffs.write.option("header", True).csv(f"{folder}/differences")
 
 
 # Reference SQL (DuckDB) for the results above; the tests compare the jobs with it.
