@@ -10,6 +10,8 @@ repeats too, so texts without a repeated 5-gram (most texts) stop there.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,20 +21,22 @@ from pyspark.sql.functions import arrow_udf
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
+PUNCTUATION = string.punctuation.encode()
 #: The base rule fails texts below this many words, or with more than this percentage of words in repeated 8-grams.
 LEAST_WORDS = 20
 MOST_REPEATED_WORDS = 30
 #: Largest shares of a text's word characters inside n-grams found twice or more, by n-gram length.
 #: Every copy counts, the first included: a passage found twice counts twice its length.
 MOST_REPEATED = {5: 0.50, 8: 0.40, 10: 0.40}
-#: Largest share of characters in lines that repeat an earlier line, and of symbols per word.
+#: Largest share of characters in lines that repeat an earlier line, and of symbols per word that holds a letter or digit.
+#: Symbols that stand alone are no such words: they would raise the number they are held against.
 MOST_DUPLICATE_LINES = 0.30
-MOST_SYMBOLS = 0.50
+MOST_SYMBOLS = 0.10
 
 FIELDS = {
     "n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
     "n_repeat_words": pa.int64(), "dup_line_share": pa.float64(),
-    **{f"repeated_{n}": pa.float64() for n in MOST_REPEATED},
+    **{f"repeated_{n}": pa.float64() for n in MOST_REPEATED}, "n_lettered": pa.int64(),
 }
 SCHEMA = T.StructType([T.StructField(k, T.LongType() if v == pa.int64() else T.DoubleType()) for k, v in FIELDS.items()])
 
@@ -75,6 +79,14 @@ def covered(words: np.ndarray, n: int) -> np.ndarray | None:
     return np.cumsum(edges[:-1]) > 0
 
 
+def count_lettered(text: bytes) -> int:
+    """How many words hold a letter or digit of any script."""
+    words = text.translate(None, PUNCTUATION).split()
+    if text.isascii():
+        return len(words)
+    return sum(w.isalnum() or any(map(str.isalnum, w.decode())) for w in words)
+
+
 def measure_text(text: bytes) -> tuple:
     """The measures of one UTF-8 text, in the order of ``FIELDS``."""
     words = text.split()
@@ -100,7 +112,7 @@ def measure_text(text: bytes) -> tuple:
             if n == 8:
                 n_repeat_words = int(mask.sum())
     return (len(words), word_chars, n_symbols, n_dup_lines, n_repeat_words, dup_bytes / max(1, len(text)),
-            *shares.values())
+            *shares.values(), count_lettered(text))
 
 
 @arrow_udf(SCHEMA)
@@ -119,7 +131,7 @@ def base_failed(m: Column) -> Column:
 def accepted(m: Column) -> Column:
     """The verdict on measures ``m``: the base rule and every repetition limit hold."""
     kept = ~base_failed(m) & (m["dup_line_share"] <= MOST_DUPLICATE_LINES)
-    kept &= m["n_symbols"] <= MOST_SYMBOLS * m["n_words"]
+    kept &= m["n_symbols"] <= MOST_SYMBOLS * m["n_lettered"]
     for n, most in MOST_REPEATED.items():
         kept &= m[f"repeated_{n}"] <= most
     return kept
