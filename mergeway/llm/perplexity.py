@@ -11,6 +11,9 @@ by id is the one step that moves texts, and it moves them compressed.
 Languages differ in how predictable they are.  The accepted range of
 perplexity therefore runs between two quantiles of the trusted documents of
 the same language.
+
+A few insults hardly change the mean of a long text.  The least likely word of
+each text is therefore held to a quantile of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ SYMBOLS, ORDER = 48, 4
 RANGE, SLACK = (0.001, 0.999), 1.05
 #: Short texts say little: this many symbols of average probability are added to each.
 PRIOR_SYMBOLS = 100
+#: The same for words: this many symbols of probability 1 are added to each.
+PRIOR_WORD_SYMBOLS = 2
 #: Text (bytes) worked on at once within a task.
 PORTION_BYTES = 2_000_000
 
@@ -130,24 +135,42 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return probability
 
 
+def least_likely_words(codes: np.ndarray, logs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The lowest mean log probability of a word in each text, 0 for texts without characters.
+
+    A word ends with the white space that follows it.
+    """
+    least, full = np.zeros(len(lengths)), lengths > 0
+    if full.any():
+        starts = (np.cumsum(lengths) - lengths)[full]
+        first = np.append(True, np.isin(codes[:-1] % SYMBOLS, CLASSES[[32, 10]]))
+        first[starts] = True
+        words = np.flatnonzero(first)
+        means = np.add.reduceat(logs, words, dtype=np.float64) / (np.diff(words, append=len(codes)) + PRIOR_WORD_SYMBOLS)
+        least[full] = np.minimum.reduceat(means, np.searchsorted(words, starts))
+    return least
+
+
 def score(docs: DataFrame, probability: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_symbols`` and ``perplexity`` per row; null for texts without characters."""
+    """``doc_id``, ``lang``, ``n_symbols``, the log probability and that of the least likely word (a mean) per row."""
     table = np.log(np.maximum(probability, 1e-12)).astype(np.float32).ravel()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, lengths = [], []
+            sums, lengths, least = [], [], []
             for part in _portions(batch.column(2)):
                 codes, n = grams(part)
                 upto = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
                 ends = np.cumsum(n)
                 sums.append(upto[ends] - upto[ends - n])
                 lengths.append(n)
+                least.append(least_likely_words(codes, table[codes], n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(np.concatenate(lengths) if lengths else [], pa.int64()),
-                 pa.array(np.concatenate(sums) if sums else [], pa.float64())], names=["doc_id", "lang", "n_symbols", "log"])
+                 *(pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (sums, least))],
+                names=["doc_id", "lang", "n_symbols", "log", "least"])
     return (docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-            .mapInArrow(run, "doc_id long, lang string, n_symbols long, log double"))
+            .mapInArrow(run, "doc_id long, lang string, n_symbols long, log double, least double"))
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -163,13 +186,20 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     scored = work.settle(score(docs, kneser_ney(count_grams(docs, good))))
     average = scored.agg(F.sum("log") / F.sum("n_symbols")).first()[0] or 0.0
     mean = (F.col("log") + PRIOR_SYMBOLS * average) / (F.col("n_symbols") + PRIOR_SYMBOLS)
-    scored = scored.select("doc_id", "lang", "n_symbols", F.when(F.col("n_symbols") > 0, F.exp(-mean)).alias("perplexity"))
+    measured = F.col("n_symbols") > 0
+    scored = scored.select("doc_id", "lang", "n_symbols", F.when(measured, F.exp(-mean)).alias("perplexity"),
+                           F.when(measured, F.exp(-F.col("least"))).alias("worst_word"))
     known = scored.join(good, "doc_id", "left_semi").filter("perplexity is not null")
-    bounds = F.percentile_approx("perplexity", list(RANGE), 10_000)
-    low, high = known.agg(bounds).first()[0] or (0.0, float("inf"))
+    bounds = [F.percentile_approx("perplexity", list(RANGE), 10_000).alias("bounds"),
+              F.percentile_approx("worst_word", RANGE[1], 10_000).alias("worst")]
+    overall = known.agg(*bounds).first()
+    low, high = overall["bounds"] or (0.0, float("inf"))
+    worst = float("inf") if overall["worst"] is None else overall["worst"]
     # Written, so that the join below reads one row per language and Spark can split a language that most documents share.
-    ranges = work.settle(known.groupBy("lang").agg(bounds.alias("bounds")))
+    ranges = work.settle(known.groupBy("lang").agg(*bounds))
     return (scored.join(ranges, "lang", "left")
-            .withColumns({"low": F.coalesce(F.col("bounds")[0], F.lit(low)) / SLACK, "high": F.coalesce(F.col("bounds")[1], F.lit(high)) * SLACK})
-            .select("doc_id", "lang", "n_symbols", "perplexity", "low", "high",
-                    F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(False)).alias("kept")))
+            .withColumns({"low": F.coalesce(F.col("bounds")[0], F.lit(low)) / SLACK, "high": F.coalesce(F.col("bounds")[1], F.lit(high)) * SLACK,
+                          "worst_allowed": F.coalesce("worst", F.lit(worst)) * SLACK})
+            .select("doc_id", "lang", "n_symbols", "perplexity", "low", "high", "worst_word", "worst_allowed",
+                    F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")) & (F.col("worst_word") <= F.col("worst_allowed")),
+                               F.lit(False)).alias("kept")))
