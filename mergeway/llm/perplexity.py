@@ -12,6 +12,9 @@ Languages differ in how predictable they are.  The accepted range of
 perplexity therefore runs between two quantiles of the trusted documents of
 the same language.
 
+Words and their order are judged by a second model, which grows with the
+trusted documents (``word_model``).
+
 A few insults hardly change the mean of a long text.  The least likely word of
 each text is therefore held to a quantile of its own.
 """
@@ -26,13 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mergeway.llm import word_model
 from mergeway.session import Workspace
 
 SYMBOLS, ORDER = 48, 4
 #: Quantiles of trusted perplexity between which a document is accepted, and the slack beyond them (a factor).
 RANGE, SLACK = (0.001, 0.999), 1.05
-#: Short texts say little: this many symbols of average probability are added to each.
+#: Short texts say little: this many symbols and words of average probability are added to each.
 PRIOR_SYMBOLS = 100
+PRIOR_WORDS = 20
 #: The same for words: this many symbols of probability 1 are added to each.
 PRIOR_WORD_SYMBOLS = 2
 #: Text (bytes) worked on at once within a task.
@@ -88,16 +93,14 @@ def compressed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, text binary")
 
 
-def count_grams(docs: DataFrame, trusted: DataFrame | None = None) -> np.ndarray:
-    """How often each n-gram occurs in all rows of ``text``, or in those whose ``doc_id`` is among the trusted.
+def select_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The compressed texts whose ``doc_id`` is among the trusted."""
+    # The trusted ids grow with the corpus, so both sides are shuffled, at every size.
+    return compressed(docs).join(trusted.hint("shuffle_hash"), "doc_id", "left_semi")
 
-    The result has SYMBOLS ** ORDER entries.
-    """
-    texts, read = docs, bytes
-    if trusted is not None:
-        # The trusted ids grow with the corpus, so both sides are shuffled, at every size.
-        texts, read = compressed(docs).join(trusted.hint("shuffle_hash"), "doc_id", "left_semi"), zlib.decompress
 
+def count_grams(texts: DataFrame, read: Callable[[bytes], bytes] = bytes) -> np.ndarray:
+    """How often each n-gram occurs in all rows of ``text``, in SYMBOLS ** ORDER entries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS ** ORDER, np.int64)
         for part in (p for batch in batches for p in _portions(batch.column(0), read)):
@@ -152,25 +155,27 @@ def least_likely_words(codes: np.ndarray, logs: np.ndarray, lengths: np.ndarray)
 
 
 def score(docs: DataFrame, probability: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_symbols``, the log probability and that of the least likely word (a mean) per row."""
+    """Per row its ``text_key``, numbers of symbols and words, log probability and that of the least likely word (a mean)."""
     table = np.log(np.maximum(probability, 1e-12)).astype(np.float32).ravel()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, lengths, least = [], [], []
+            sums, lengths, least, words = [], [], [], []
             for part in _portions(batch.column(2)):
                 codes, n = grams(part)
                 upto = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
                 ends = np.cumsum(n)
                 sums.append(upto[ends] - upto[ends - n])
                 lengths.append(n)
+                words += [len(word_model.split(t)) + 1 for t in part]  # and the boundary
                 least.append(least_likely_words(codes, table[codes], n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(np.concatenate(lengths) if lengths else [], pa.int64()),
-                 *(pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (sums, least))],
-                names=["doc_id", "lang", "n_symbols", "log", "least"])
-    return (docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-            .mapInArrow(run, "doc_id long, lang string, n_symbols long, log double, least double"))
+                 *(pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (sums, least)),
+                 pa.array(words, pa.int64()), batch.column(3)],
+                names=["doc_id", "lang", "n_symbols", "log", "least", "n_words", "text_key"])
+    return (docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text", F.xxhash64("text").alias("text_key"))
+            .mapInArrow(run, "doc_id long, lang string, n_symbols long, log double, least double, n_words long, text_key long"))
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -183,23 +188,35 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "perplexity")
     good = trusted.select("doc_id").distinct()
-    scored = work.settle(score(docs, kneser_ney(count_grams(docs, good))))
-    average = scored.agg(F.sum("log") / F.sum("n_symbols")).first()[0] or 0.0
-    mean = (F.col("log") + PRIOR_SYMBOLS * average) / (F.col("n_symbols") + PRIOR_SYMBOLS)
+    texts = work.settle(select_texts(docs, good))
+    model, unknown = word_model.train(word_model.count_pairs(texts, zlib.decompress), work)
+    gains = word_model.gains(docs.select("text", F.xxhash64("text").alias("text_key")), model)
+    # A trusted text is judged by what the other trusted texts hold.
+    gain = F.coalesce(F.when(F.col("trusted"), F.col("others_gain")).otherwise(F.col("gain")), F.lit(0.0))
+    scored = work.settle(score(docs, kneser_ney(count_grams(texts, zlib.decompress)))
+                         .join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").join(gains, "text_key", "left")
+                         .withColumn("word_log", F.col("n_words") * unknown + gain))
+    average, word_average = scored.agg(F.sum("log") / F.nullif(F.sum("n_symbols"), F.lit(0)), F.sum("word_log") / F.sum("n_words")).first()
+    mean = (F.col("log") + PRIOR_SYMBOLS * (average or 0.0)) / (F.col("n_symbols") + PRIOR_SYMBOLS)
+    word_mean = (F.col("word_log") + PRIOR_WORDS * (word_average or 0.0)) / (F.col("n_words") + PRIOR_WORDS)
     measured = F.col("n_symbols") > 0
     scored = scored.select("doc_id", "lang", "n_symbols", F.when(measured, F.exp(-mean)).alias("perplexity"),
-                           F.when(measured, F.exp(-F.col("least"))).alias("worst_word"))
+                           F.when(measured, F.exp(-F.col("least"))).alias("worst_word"),
+                           F.when(measured, F.exp(-word_mean)).alias("word_perplexity"))
     known = scored.join(good, "doc_id", "left_semi").filter("perplexity is not null")
     bounds = [F.percentile_approx("perplexity", list(RANGE), 10_000).alias("bounds"),
-              F.percentile_approx("worst_word", RANGE[1], 10_000).alias("worst")]
+              F.percentile_approx("worst_word", RANGE[1], 10_000).alias("worst"),
+              F.percentile_approx("word_perplexity", RANGE[1], 10_000).alias("words")]
     overall = known.agg(*bounds).first()
     low, high = overall["bounds"] or (0.0, float("inf"))
-    worst = float("inf") if overall["worst"] is None else overall["worst"]
+    worst, words = (float("inf") if overall[c] is None else overall[c] for c in ("worst", "words"))
     # Written, so that the join below reads one row per language and Spark can split a language that most documents share.
     ranges = work.settle(known.groupBy("lang").agg(*bounds))
     return (scored.join(ranges, "lang", "left")
             .withColumns({"low": F.coalesce(F.col("bounds")[0], F.lit(low)) / SLACK, "high": F.coalesce(F.col("bounds")[1], F.lit(high)) * SLACK,
-                          "worst_allowed": F.coalesce("worst", F.lit(worst)) * SLACK})
-            .select("doc_id", "lang", "n_symbols", "perplexity", "low", "high", "worst_word", "worst_allowed",
-                    F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")) & (F.col("worst_word") <= F.col("worst_allowed")),
+                          "worst_allowed": F.coalesce("worst", F.lit(worst)) * SLACK,
+                          "word_high": F.coalesce("words", F.lit(words)) * SLACK})
+            .select("doc_id", "lang", "n_symbols", "perplexity", "low", "high", "worst_word", "worst_allowed", "word_perplexity", "word_high",
+                    F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")) & (F.col("worst_word") <= F.col("worst_allowed"))
+                               & (F.col("word_perplexity") <= F.col("word_high")),
                                F.lit(False)).alias("kept")))
