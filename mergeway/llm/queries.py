@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeway.llm import bpe, chat, contamination, hosts, near_dedup, perplexity, pseudonyms, repetition, secrets, sharding
+from mergeway.llm import bpe, chat, contamination, hosts, near_dedup, perplexity, pseudonyms, repetition, secrets, sharding, whitening
 from mergeway.llm.tables import read
 
 #: URL rules that come before a host's reputation; the longest that fits decides.
@@ -80,3 +80,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """What every rendered conversation says when read back."""
     return chat.formatting_report(conversations)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight widest components of every embedding, each scaled to variance 1."""
+    return whitening.whitening_report(read(spark, folder, "embeddings"))
