@@ -12,6 +12,8 @@ Each module holds one operator that works on DataFrames:
 * ``perplexity``    – n-gram language model and per-language quality thresholds.
 * ``chat``          – conversations rendered to training text with a loss mask.
 * ``hosts``         – URL verdicts from rules and host reputation.
+* ``lexical_search`` – the best documents for each query item, exactly, by ball trees.
+* ``bloom_model``   – language-model scores from a filter of quantised counts.
 * ``whitening``     – embeddings projected on components of unit variance.
 
 ``queries`` binds them to a folder of tables.

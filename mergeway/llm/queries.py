@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeway.llm import bpe, chat, contamination, hosts, near_dedup, perplexity, pseudonyms, repetition, secrets, sharding, whitening
+from mergeway.llm import (bloom_model, bpe, chat, contamination, hosts, lexical_search, near_dedup, perplexity, pseudonyms, repetition, secrets,
+                          sharding, whitening)
 from mergeway.llm.tables import read
 
 #: URL rules that come before a host's reputation; the longest that fits decides.
@@ -85,3 +86,13 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The eight widest components of every embedding, each scaled to variance 1."""
     return whitening.whitening_report(read(spark, folder, "embeddings"))
+
+
+def lexical_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), places=50)
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by the words and word pairs of nine tenths of all documents."""
+    return bloom_model.score_report(read(spark, folder, "documents"))
