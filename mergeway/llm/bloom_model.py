@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -40,7 +41,7 @@ PROBES, BITS_PER_ENTRY, CELL_BYTES = 5, 8, 1 << 16
 #: Cells of word pairs sent to the executors at once (128 MB).
 SEGMENT_CELLS = 2048
 #: Words worked on at once within a task.
-PORTION_WORDS = 1_000_000
+PORTION_WORDS = 300_000
 #: One pair in so many is counted beforehand to size the filter.
 SIZING = 1024
 
@@ -215,10 +216,11 @@ def score_words(docs: DataFrame, words: Words) -> DataFrame:
             .mapInArrow(run, "doc_id long, held_out boolean, text_key long, n_tokens long, known long, log double, rest array<long>"))
 
 
-def score_pairs(docs: DataFrame, words: Words, rare: Filter, pairs: Filter) -> DataFrame:
-    """Per row its ``text_key`` and the log10 probability of the tokens whose pairs the segment covers."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, rare, pairs))
+def score_pairs(docs: DataFrame, shared: Broadcast[tuple[Words, Filter, Filter]]) -> DataFrame:
+    """Per row its ``text_key`` and the log10 probability of the tokens whose pairs the segment covers.
 
+    ``shared`` holds the common words, the filter of all others, and a segment of that of pairs.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, rare, pairs = shared.value
         for batch in batches:
@@ -268,8 +270,11 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
     rare = collect_cells(work.settle(fill(pack_words(others, rare_cells))), 0, rare_cells, rare_cells)
     filled = work.settle(fill(count_pairs(learn, cells)))
     keyed = docs.select(F.col("doc_id").cast("long"), "held_out", "text", F.xxhash64("text").alias("text_key"))
-    segments = [work.settle(score_pairs(keyed, words, rare, collect_cells(filled, first, min(first + SEGMENT_CELLS, cells), cells)))
-                for first in range(0, cells, SEGMENT_CELLS)]
+    segments = []
+    for first in range(0, cells, SEGMENT_CELLS):
+        shared = spark.sparkContext.broadcast((words, rare, collect_cells(filled, first, min(first + SEGMENT_CELLS, cells), cells)))
+        segments.append(work.settle(score_pairs(keyed, shared)))
+        shared.destroy()  # its scores are written, and executors hold one segment at a time
     scores = segments[0]
     for segment in segments[1:]:
         scores = scores.union(segment)

@@ -65,10 +65,10 @@ def test_empty_tables(spark):
 def test_few_leaves_are_opened_for_a_rare_group(monkeypatch):
     """Bounds keep a search out of balls whose documents can't reach the score needed."""
     rng = np.random.default_rng(2)
-    lists = [np.sort(rng.choice(50, 8, replace=False)) + 50 * (i % 20) for i in range(2000)]
+    lists = [np.sort(rng.choice(8, 5, replace=False)) + 8 * (i % 20) for i in range(2000)]
     ends = np.cumsum([0, *map(len, lists)])  # twenty groups of documents, one for each item
-    items = lexical_search.Items([np.arange(50 * i, 50 * i + 8) for i in range(20)], np.ones(1000))
-    block = lexical_search.Block(np.arange(2000), ends, np.concatenate(lists), np.full(ends[-1], 1000), 1000, items)
+    items = lexical_search.Items([np.arange(8 * i, 8 * i + 8) for i in range(20)], np.ones(160))
+    block = lexical_search.Block(np.arange(2000), ends, np.concatenate(lists), np.full(ends[-1], 1000), 160, items)
     opened = []
     best = lexical_search.Best(5, 1)
     add = best.add
