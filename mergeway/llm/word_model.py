@@ -1,6 +1,6 @@
 """Word model: how likely the words of a text are, each after the one before it.
 
-An interpolated Kneser-Ney model of word pairs, counted over all trusted texts.
+An interpolated modified Kneser-Ney model of word pairs, counted over all trusted texts.
 The model is a distributed table with one row per word and per pair, so it
 grows with the texts.  Its weights are chosen so that they add up: the log
 probability of a text is that of as many unknown words, plus the weight of
@@ -74,22 +74,33 @@ def count_pairs(texts: DataFrame, read: Callable[[bytes], bytes] = bytes) -> Dat
     return texts.select("text").mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
+def discounts(counts: DataFrame, column: str) -> Callable[[str], Column]:
+    """What is taken off counts of 1, 2 and more, by how many counts of 1 to 4 there are; half a count where too few tell."""
+    n = counts.agg(*(F.count_if(F.col(column) == k) for k in range(1, 5))).first()
+    base = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.0
+    off = [k - (k + 1) * base * n[k] / n[k - 1] if n[k - 1] and n[k] else 0.5 for k in (1, 2, 3)]
+    off = [d if 0 < d < k else 0.5 for k, d in enumerate(off, 1)]
+    return lambda c: F.when(F.col(c) == 1, off[0]).when(F.col(c) == 2, off[1]).otherwise(off[2])
+
+
 def train(pairs: DataFrame, work: Workspace) -> tuple[DataFrame, float]:
     """The table (``gram``, ``weight``, ``seen``) from counted pairs, and the log probability of an unknown word."""
     pairs = work.settle(pairs)
+    off = discounts(pairs, "n")
+    # ``spare``: what the discounts leave of a word's occurrences to followers not seen after it.
     words = work.settle(
-        pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("seen"), F.count("*").alias("followers"))
+        pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("seen"), F.sum(off("n")).alias("spare"))
         .join(pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("contexts")), "word"))
-    total = pairs.agg(F.count("*").alias("pairs"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    n_words = words.count()
-    off = total["once"] / (total["once"] + 2 * total["twice"]) if total["once"] and total["twice"] else 0.5
+    off_contexts = discounts(words, "contexts")
+    n_pairs, n_words, left = words.agg(F.sum("contexts"), F.count("*"), F.sum(off_contexts("contexts"))).first()
+    n_pairs = max(1, n_pairs or 0)
     # What the discounts leave is shared by all known words and the unknown one.
-    unknown = off * n_words / (total["pairs"] * (n_words + 1)) if n_words else 1.0
-    alone = (F.col("contexts") - off) / F.lit(max(1, total["pairs"])) + F.lit(unknown)
-    words = words.select("word", "seen", "followers", alone.alias("alone"), (F.log(alone * off * F.col("followers") / F.col("seen")) - math.log(unknown)).alias("weight"))
-    linked = (pairs.join(words.select(F.col("word").alias("first"), "followers"), "first")
+    unknown = left / (n_pairs * (n_words + 1)) if n_words else 1.0
+    alone = (F.col("contexts") - off_contexts("contexts")) / F.lit(n_pairs) + F.lit(unknown)
+    words = words.select("word", "seen", "spare", alone.alias("alone"), (F.log(alone * F.col("spare") / F.col("seen")) - math.log(unknown)).alias("weight"))
+    linked = (pairs.join(words.select(F.col("word").alias("first"), "spare"), "first")
               .join(words.select(F.col("word").alias("second"), "alone"), "second")
-              .select(pair_code("first", "second").alias("gram"), F.log1p((F.col("n") - off) / (off * F.col("followers") * F.col("alone"))).alias("weight"),
+              .select(pair_code("first", "second").alias("gram"), F.log1p((F.col("n") - off("n")) / (F.col("spare") * F.col("alone"))).alias("weight"),
                       F.col("n").alias("seen")))
     return words.select(F.col("word").alias("gram"), "weight", "seen").union(linked), math.log(unknown)
 
@@ -119,5 +130,7 @@ def gains(docs: DataFrame, model: DataFrame) -> DataFrame:
     """
     own = F.col("n") * F.col("weight")
     copies = F.count_if(F.col("gram") == int(_BOUNDARY.view(np.int64)[0]))  # each text has one boundary
-    return (grams(docs).join(model, "gram").groupBy("text_key")
+    # Both sides grow with the corpus.  Spark judges the first by the size of its texts, which is far below that of their n-grams,
+    # and would broadcast it.
+    return (grams(docs).join(model.hint("merge"), "gram").groupBy("text_key")
             .agg((F.sum(own) / copies).alias("gain"), (F.sum(F.when(F.col("seen") > F.col("n"), own).otherwise(0.0)) / copies).alias("others_gain")))
