@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +71,12 @@ def contract_details(lines: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def customer_lease_totals(erp_customers: DataFrame, contracts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Annual rent over all contracts and countable area over active lines per ERP customer, to 2 places.
+    """``lease_totals`` for the customers of the latest ERP poll."""
+    return lease_totals(poll(erp_customers, "latest"), contracts, lines)
+
+
+def lease_totals(rows: DataFrame, contracts: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Annual rent over all contracts and countable area over active lines per ERP customer (and ``by``), to 2 places.
 
     Two grouped sums (area per contract number, then rent and area per
     customer) and left joins; customers without contracts get 0.
@@ -82,11 +89,9 @@ def customer_lease_totals(erp_customers: DataFrame, contracts: DataFrame, lines:
         .join(area_per_contract, "kontrakt_id", "left")
     per_customer = per_contract.groupBy("kundenummer").agg(
         F.sum("leie").alias("_leie"), F.sum(F.coalesce("_area", F.lit(0.0))).alias("_areal"))
-    customers = poll(erp_customers, "latest").select("kundenummer").filter(
-        F.col("kundenummer").isNotNull()).distinct()
-    j = customers.join(per_customer, "kundenummer", "left")
-    return j.select(
-        "kundenummer",
+    customers = rows.select(*by, "kundenummer").filter(F.col("kundenummer").isNotNull()).distinct()
+    return customers.join(per_customer, "kundenummer", "left").select(
+        *by, "kundenummer",
         F.round(F.coalesce(F.col("_leie"), F.lit(0)).cast("decimal(38,10)"), 2).cast("decimal(38,2)")
         .alias("aarsinntekt"),
         F.round(F.coalesce(F.col("_areal"), F.lit(0.0)).cast("decimal(38,10)"), 2).cast("decimal(38,2)")

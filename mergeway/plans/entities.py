@@ -8,10 +8,13 @@ ignore it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeway.functions import json as J
+from mergeway.operators.resolve import pick_one
 from mergeway.sources import webhooks as W
 
 
@@ -34,7 +37,7 @@ def _narrow(df: DataFrame, columns: list[str], wide: bool) -> DataFrame:
 
 
 def contact_rows(landed: DataFrame, wide: bool = False) -> DataFrame:
-    """Type landed contact payloads (``entity_key, arrival_seq, v``), one row per delivery key."""
+    """Type landed contact payloads (``entity_key, arrival_seq, v, deleted``), one row per delivery key."""
     v = F.col("v")
     interests = J.array(v, "$.interests")
     selected = F.filter(interests, lambda x: F.coalesce(J.boolean(x, "$.selected"), F.lit(False)))
@@ -54,19 +57,24 @@ def contact_rows(landed: DataFrame, wide: bool = False) -> DataFrame:
             J.instant(v, "$.registeredDate").alias("registeredDate"),
             J.instant(v, "$.updatedDate").alias("updatedDate"),
             F.when(interests.isNull(), F.lit(0)).otherwise(F.size(selected)).cast("int").alias("interests"),
-            "entity_key", "arrival_seq", "v",
+            "entity_key", "arrival_seq", "v", "deleted",
         )
         .filter(F.col("contactId").isNotNull())
     )
     return _narrow(df, CONTACT_COLUMNS, wide)
 
 
+def newest_contacts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per contact (and ``by``) of wide contact rows: the last arrival, or none where that deletes the contact."""
+    return pick_one(rows, [*by, "contactId"], [F.col("arrival_seq")]).filter(~F.col("deleted")).drop("deleted")
+
+
 def contact_entities(events: DataFrame, wide: bool = False) -> DataFrame:
-    """Current CRM contacts pushed by webhook, tombstones removed; one row per delivery key.
+    """Current CRM contacts pushed by webhook, tombstones removed; one row per contact.
 
     ``wide`` keeps ``entity_key``, ``arrival_seq`` and the parsed body ``v`` for further reads.
     """
-    return contact_rows(W.current(events, "contact"), wide)
+    return _narrow(newest_contacts(contact_rows(W.current(events, "contact", with_deleted=True), wide=True)), CONTACT_COLUMNS, wide)
 
 
 def user_entities(events: DataFrame, wide: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mergeway.operators.resolve import pick_one
 from mergeway.plans import customers as CU
-from mergeway.plans.entities import contact_rows
+from mergeway.plans.entities import contact_rows, newest_contacts
 from mergeway.session import run_folder
 from mergeway.sources import cdc as CDC
 from mergeway.sources import webhooks as W
@@ -163,9 +163,8 @@ def cdc_apply(spark: SparkSession, base: str, folder: str | None = None) -> Data
 # Customer master kept current under contact webhooks ------------------------------------------
 
 def _typed(landed: DataFrame) -> DataFrame:
-    """Typed contacts of landed contact rows (tombstoned ones dropped)."""
-    live = landed.filter(~F.col("deleted")).withColumn("v", F.try_parse_json("payload"))
-    return contact_rows(live, wide=True)
+    """Typed contacts of landed contact rows, one per delivery key, tombstones included."""
+    return contact_rows(landed.withColumn("v", F.try_parse_json("payload")), wide=True)
 
 
 MASTER_LOG_SCHEMA = MASTER_SCHEMA + ", row_key string, deleted boolean, batch_id bigint, rank int"
@@ -226,10 +225,9 @@ def refresh_master(spark: SparkSession, batch: DataFrame, batch_id: int, folder:
     before = compact_landing(LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, before=batch_id))
     now = compact_landing(LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, before=batch_id + 1))
     # Inputs used by several branches below are materialized once per micro-batch.
-    pushed_now = _typed(now).persist()
+    pushed_now = newest_contacts(_typed(now)).persist()
     old_ids = _typed(before.join(keys, "entity_key", "left_semi")).select("contactId")
-    new_ids = contact_rows(now.join(keys, "entity_key", "left_semi").withColumn(
-        "v", F.try_parse_json("payload")), wide=True).select("contactId")
+    new_ids = _typed(now.join(keys, "entity_key", "left_semi")).select("contactId")
     affected = old_ids.unionByName(new_ids).distinct().persist()
     erp = CU.erp_current_customers(erp_customers).persist()
     has_history = bool(LOG.committed_batches(spark, master_log, before=batch_id)
