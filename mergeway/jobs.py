@@ -18,6 +18,7 @@ from mergeway.operators import publish as PU
 from mergeway.plans import billing as BI
 from mergeway.plans import contracts as CO
 from mergeway.plans import customers as CU
+from mergeway.plans import destination_sync as DS
 from mergeway.plans import documents as DO
 from mergeway.plans import entities as EN
 from mergeway.plans import erp_customers as ER
@@ -31,6 +32,7 @@ from mergeway.plans import typed_polls as TP
 from mergeway.plans import users as US
 from mergeway.plans import vendors as VE
 from mergeway.plans import workflow as WF
+from mergeway.session import run_folder
 from mergeway.sources import cdc as CDC
 from mergeway.sources import legacy as LS
 from mergeway.sources import webhooks as W
@@ -188,6 +190,13 @@ def customer_updates(spark: SparkSession, base: str,
     return CU.customer_updates(customer_feed(spark, base), updated_since, ids)
 
 
+def destination_sync(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The customer destinations under ``folder`` (by default new ones) brought up to date with every ERP poll."""
+    t = _t(spark, base)
+    return DS.sync_destinations(spark, folder or run_folder(spark, "destinations"), t.erp_customers, t.crm_contacts, t.hook_events,
+                                t.lease_contracts, t.contract_lines)
+
+
 def company_identity(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ID.company_identity(t.erp_customers, t.vendor_accounts, t.hook_events)

@@ -36,14 +36,14 @@ def _narrow(df: DataFrame, columns: list[str], wide: bool) -> DataFrame:
     return df if wide else df.select(*columns)
 
 
-def contact_rows(landed: DataFrame, wide: bool = False) -> DataFrame:
-    """Type landed contact payloads (``entity_key, arrival_seq, v, deleted``), one row per delivery key."""
+def contact_rows(landed: DataFrame, wide: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """Type landed contact payloads (``entity_key, arrival_seq, v, deleted``), one row per delivery key; ``wide`` rows keep the columns ``by``."""
     v = F.col("v")
     interests = J.array(v, "$.interests")
     selected = F.filter(interests, lambda x: F.coalesce(J.boolean(x, "$.selected"), F.lit(False)))
     df = (
         landed.select(
-            J.integer(v, "$.contactId").alias("contactId"),
+            *by, J.integer(v, "$.contactId").alias("contactId"),
             J.text(v, "$.name").alias("name"),
             J.text(v, "$.nameDepartment").alias("nameDepartment"),
             J.text(v, "$.number").alias("number"),
