@@ -32,6 +32,7 @@ from mergeway.plans import typed_polls as TP
 from mergeway.plans import users as US
 from mergeway.plans import vendors as VE
 from mergeway.plans import workflow as WF
+from mergeway.plans import writeback as WB
 from mergeway.session import run_folder
 from mergeway.sources import cdc as CDC
 from mergeway.sources import legacy as LS
@@ -365,8 +366,32 @@ def vendor_assessment(spark: SparkSession, base: str) -> DataFrame:
 
 def vendor_writeback(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return VE.vendor_writeback(VE.vendor_assessment(t.vendor_accounts, t.hook_events),
-                               VE.classification_table(spark))
+    return _desired_vendors(t, t.hook_events)
+
+
+def _desired_vendors(t: Tables, events: DataFrame) -> DataFrame:
+    return VE.vendor_writeback(VE.vendor_assessment(t.vendor_accounts, events), VE.classification_table(t.spark), t.vendor_records)
+
+
+def vendor_turnover(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return VE.vendor_turnover(t.vendor_records, t.vendor_accounts, t.hook_events)
+
+
+def request_shaping(spark: SparkSession, base: str) -> DataFrame:
+    return WB.request_shaping(vendor_writeback(spark, base), WB.destination_vendors(_t(spark, base).vendor_records))
+
+
+def named_item_patch(spark: SparkSession, base: str) -> DataFrame:
+    return WB.named_item_patch(vendor_writeback(spark, base), WB.destination_vendors(_t(spark, base).vendor_records))
+
+
+def unchanged_suppression(spark: SparkSession, base: str, sent_at: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The requests that differ from those sent at ``sent_at``, which are worked out from the webhooks received before."""
+    t = _t(spark, base)
+    destination = WB.destination_vendors(t.vendor_records)
+    sent = WB.request_shaping(_desired_vendors(t, t.hook_events.filter(F.col("received_at") < F.lit(sent_at))), destination)
+    return WB.unchanged_suppression(request_shaping(spark, base), WB.current_bodies(sent))
 
 
 # Legacy hub and parity -------------------------------------------------------------------------
@@ -435,7 +460,21 @@ def ticket_category_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_receivables(spark: SparkSession, base: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
-    return BI.customer_receivables(spark.read.parquet(f"{base}/invoices.parquet"), as_of)
+    return BI.customer_receivables(_t(spark, base).invoices, as_of)
+
+
+def invoice_feed(spark: SparkSession, base: str) -> DataFrame:
+    return BI.invoice_feed(_t(spark, base).invoices)
+
+
+def meter_feeds(spark: SparkSession, base: str) -> DataFrame:
+    return BI.meter_feeds(_t(spark, base).meter_readings)
+
+
+def contract_drawings(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    types = PP.facility_building_types(property_master(spark, base), t.erp_buildings, t.facility_buildings)
+    return PP.contract_drawings(PP.building_drawings(t.building_profiles, t.facility_buildings), types)
 
 
 def building_consumption(spark: SparkSession, base: str) -> DataFrame:

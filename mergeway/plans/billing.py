@@ -1,7 +1,6 @@
-"""ERP billing and consumption feeds: invoices with reminders, monthly meter readings, vendor turnover.
+"""ERP billing and consumption: invoices with reminders, receivables, and meter readings by month and year.
 
-Each feed is a filter-and-recode of one ERP table into a destination's keyed
-rows; the input schemas are declared here.
+``documents`` hold invoices and the reminders sent for them, told apart by ``kind``.
 """
 
 from __future__ import annotations
@@ -15,17 +14,6 @@ from mergeway.functions.clean import utc_wall_clock
 from mergeway.functions.keys import concat_key
 from mergeway.operators.resolve import pick_one
 
-INVOICE_SCHEMA = ("_id string, firma_id string, kunde_nummer string, faktura_nummer string, kid string, "
-                  "fakturadato timestamp_ntz, forfallsdato timestamp_ntz, betalt_dato timestamp_ntz, "
-                  "sum decimal(38,10), sum_innbetalt decimal(38,10), pdf_filnavn string, fil_finnes boolean, "
-                  "faktura_sendt_elektronisk int")
-REMINDER_SCHEMA = ("id string, firma_id string, kunde_nummer string, faktura_nummer string, purring_nummer string, "
-                   "kid string, faktura_dato timestamp_ntz, forfallsdato timestamp_ntz, pdf_filnavn string, "
-                   "fil_finnes boolean, status string, purring_kode string")
-READING_SCHEMA = ("_id string, kind string, building_id string, meteringpoint_id string, month int, "
-                  "type string, unit string, sum double")
-TURNOVER_SCHEMA = "leverandor_id string, omsetning_i_aar decimal(38,10), omsetning_i_fjor decimal(38,10)"
-
 # Only invoices dated after this day are published.
 FIRST_INVOICE_DATE = dt.datetime(2008, 1, 1)
 EPOCH = dt.datetime(1970, 1, 1)
@@ -41,31 +29,25 @@ def common_invoice_id(firm: Column, customer: Column, number: Column) -> Column:
     return F.upper(concat_key(firm, F.lit("-"), customer, F.lit("-"), number))
 
 
-def billing_documents(invoices: DataFrame, reminders: DataFrame) -> DataFrame:
-    """Invoices and reminders as rows of one shape, told apart by ``kind``; ``number`` is the document's own."""
-    bills = invoices.withColumns({"kind": F.lit("invoice"), "number": F.col("faktura_nummer")}).withColumnRenamed("_id", "id")
-    notices = reminders.withColumn("kind", F.lit("reminder")).withColumnsRenamed({"purring_nummer": "number", "faktura_dato": "fakturadato"})
-    return bills.unionByName(notices, allowMissingColumns=True)
-
-
-def invoice_feed(invoices: DataFrame, reminders: DataFrame) -> DataFrame:
+def invoice_feed(documents: DataFrame) -> DataFrame:
     """Electronic invoices dated after 2008-01-01 and all numbered reminders, under one schema and a common id.
 
     What an invoice lacks stays NULL, but its paid amount is absolute and 0
     when unknown.  A reminder has no amounts; its missing dates are the epoch
-    and its missing codes 0.  One row per (``kind``, ``id``).
+    and its missing codes 0.  One row per ``id``.
     """
     reminder = F.col("kind") == "reminder"
-    due = F.when(reminder, F.col("number").isNotNull()).otherwise(
-        F.col("id").isNotNull() & (F.col("fakturadato") > F.lit(FIRST_INVOICE_DATE)) & (F.col("faktura_sendt_elektronisk") == 1))
+    number = F.when(reminder, F.col("purring_nummer")).otherwise(F.col("faktura_nummer"))
+    due = F.when(reminder, F.col("purring_nummer").isNotNull()).otherwise(
+        (utc_wall_clock("fakturadato") > F.lit(FIRST_INVOICE_DATE)) & (F.col("faktura_sendt_elektronisk") == 1))
     or_in_reminders = lambda value, default: F.coalesce(value, F.when(reminder, F.lit(default)))
+    day = lambda column: or_in_reminders(utc_wall_clock(column), EPOCH).cast("timestamp_ntz")
     code = lambda column: or_in_reminders(F.col(column).try_cast("int"), 0)
     paid = F.when(~reminder, F.coalesce(F.abs("sum_innbetalt"), F.lit(0)))
-    return billing_documents(invoices, reminders).filter(due).select(
-        "kind", "id", common_invoice_id(F.col("firma_id"), F.col("kunde_nummer"), F.col("faktura_nummer")).alias("common_id"),
-        F.col("kunde_nummer").alias("kundenummer"), "number", "kid",
-        or_in_reminders(F.col("fakturadato"), EPOCH).cast("timestamp_ntz").alias("invoice_date"),
-        or_in_reminders(F.col("forfallsdato"), EPOCH).cast("timestamp_ntz").alias("due_date"),
+    return documents.filter(due).select(
+        "kind", F.col("_id").alias("id"), common_invoice_id(F.col("firma_id"), F.col("kunde_nummer"), F.col("faktura_nummer")).alias("common_id"),
+        F.col("kunde_nummer").alias("kundenummer"), number.alias("number"), "kid",
+        day("fakturadato").alias("invoice_date"), day("forfallsdato").alias("due_date"),
         F.col("sum").alias("amount"), paid.cast("decimal(38,10)").alias("paid_amount"),
         _pdf_name(F.col("pdf_filnavn"), F.col("fil_finnes")).alias("pdf_file_name"),
         code("status").alias("status"), code("purring_kode").alias("reminder_type"))
@@ -74,7 +56,6 @@ def invoice_feed(invoices: DataFrame, reminders: DataFrame) -> DataFrame:
 def customer_receivables(documents: DataFrame, as_of: dt.date) -> DataFrame:
     """Unpaid invoices per customer at ``as_of``, by days overdue, and the reminders sent for them.
 
-    ``documents`` holds invoices and reminders, told apart by ``kind``.
     Credits count with their sign; an invoice without a due date is not due.
     Reminders match invoices by lessor, customer and invoice number in any case.
     """
@@ -119,58 +100,19 @@ def building_consumption(readings: DataFrame, buildings: DataFrame) -> DataFrame
 
 
 def meter_feeds(readings: DataFrame) -> DataFrame:
-    """Monthly energy, water and waste readings per building under the destination's composite keys.
+    """What each meter of a building measured per month; readings without a building, and temperatures, are left out.
 
-    Energy (unit ``C`` left out): ``building-meteringpoint-month-type-unit``.
-    Water: ``building-month``.  Waste: the reading's own id, with the type
-    split into a four-character code and a text (types starting
-    ``(Ingen`` are kept whole in both).  Readings without a building are
-    left out; one row per (``feed``, ``unique_id``).
-    """
-    rows = readings.filter(F.col("building_id").isNotNull())
-    month = F.col("month").cast("string")
-    energy = rows.filter((F.col("kind") == "energy") & (F.coalesce(F.col("unit"), F.lit("")) != "C")).select(
-        F.lit("energy").alias("feed"),
-        concat_key("building_id", F.lit("-"), "meteringpoint_id", F.lit("-"), month, F.lit("-"), "type", F.lit("-"),
-                   "unit").alias("unique_id"),
-        "building_id", F.col("meteringpoint_id").alias("external_id"), "month", "type",
-        F.lit(None).cast("string").alias("type_code"), F.lit(None).cast("string").alias("description"), "unit", "sum")
-    water = rows.filter(F.col("kind") == "water").select(
-        F.lit("water").alias("feed"), concat_key("building_id", F.lit("-"), month).alias("unique_id"),
-        "building_id", F.col("meteringpoint_id").alias("external_id"), "month", "type",
-        F.lit(None).cast("string").alias("type_code"), F.lit(None).cast("string").alias("description"), "unit", "sum")
-    none_type = F.col("type").startswith("(Ingen")
-    waste = rows.filter(F.col("kind") == "waste").select(
-        F.lit("waste").alias("feed"), F.col("_id").alias("unique_id"), "building_id",
-        F.col("_id").alias("external_id"), "month", "type",
-        F.when(none_type, F.col("type")).otherwise(F.substring("type", 1, 4)).alias("type_code"),
-        F.when(none_type, F.col("type")).otherwise(F.substring("type", 6, 1 << 30)).alias("description"),
-        "unit", "sum")
-    out = energy.unionByName(water).unionByName(waste)
-    # A keyed destination receives one row per key: the greatest reading wins among duplicates.
-    return pick_one(out, ["feed", "unique_id"], [F.struct("sum", "external_id", "month")])
-
-
-def vendor_turnover(turnover: DataFrame, vendors: DataFrame, assessment: DataFrame) -> DataFrame:
-    """Each vendor's turnover for this and last year, rounded, with ERP flags, for vendors with a CRM contact.
-
-    The CRM contact is the highest contact id among the vendor's assessment
-    rows; vendors without one are left out.
+    ``reading_key`` joins building, meter, month, type and unit.  A month may
+    hold several readings of one key, such as waste collected twice: they add
+    up, and the sum is null only if all are.  Waste types that start with a
+    number are split into that ``code`` and the text after it.
     """
-    t = pick_one(turnover.filter(F.col("leverandor_id").isNotNull()), "leverandor_id",
-                 [F.col("omsetning_i_aar"), F.col("omsetning_i_fjor")])
-    contacts = pick_one(assessment.filter(F.col("leverandor_id").isNotNull() & F.col("contactId").isNotNull())
-                        .select("leverandor_id", "contactId"), "leverandor_id", [F.col("contactId")])
-    erp = pick_one(vendors.select("leverandor_id", "leverandorsperre", "merknad", "underAvvikling",
-                                  "engangsleverandor", "_id"), "leverandor_id", [F.col("_id")])
-    j = t.join(contacts, "leverandor_id", "inner").join(erp, "leverandor_id", "left")
-    return j.select(
-        "leverandor_id",
-        F.round(F.coalesce(F.col("omsetning_i_aar"), F.lit(0)), 0).cast("decimal(38,0)").alias("turnover_this_year"),
-        F.round(F.coalesce(F.col("omsetning_i_fjor"), F.lit(0)), 0).cast("decimal(38,0)").alias("turnover_last_year"),
-        "contactId",
-        (F.col("leverandorsperre").isNotNull() & (F.col("leverandorsperre") != 0)).alias("blocked"),
-        F.col("merknad").alias("erp_comment"),
-        (F.lower(F.trim("underAvvikling")) == "ja").alias("in_liquidation"),
-        (F.lower(F.trim("engangsleverandor")) == "ja").alias("one_off"),
-    )
+    parts = ["BuildingId", "MeteringpointId", "Mnd", "Type", "unit"]
+    monthly = (readings.filter(F.col("BuildingId").isNotNull() & ~F.col("unit").eqNullSafe("C"))
+               .groupBy("kind", *parts).agg(F.sum("Sum").alias("amount")))
+    key = F.array_join(F.array(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in parts)), "/")
+    waste = F.col("kind") == "waste"
+    numbered = F.when(waste, F.regexp_extract("Type", r"^(\d+)\s", 1))
+    text = F.when(waste, F.regexp_replace("Type", r"^\d+\s+", "")).otherwise(F.col("Type"))
+    return monthly.select("kind", key.alias("reading_key"), F.col("BuildingId").alias("building_id"), F.col("MeteringpointId").alias("meter_id"),
+                          F.col("Mnd").alias("month"), F.nullif(numbered, F.lit("")).alias("code"), text.alias("description"), "unit", "amount")

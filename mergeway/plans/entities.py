@@ -202,8 +202,8 @@ def document_entities(events: DataFrame) -> DataFrame:
     )
 
 
-def company_registry(events: DataFrame) -> DataFrame:
-    """Credit-bureau company records in one schema, from the old and the new payload format."""
+def company_registry(events: DataFrame, wide: bool = False) -> DataFrame:
+    """Credit-bureau company records in one schema, from the old and the new payload format; ``wide`` adds the ``auditor``."""
     v = F.col("v")
     old = ~J.is_null_or_missing(v, "$.identifikasjon")
     figures = J.array(v, "$.finance.financialStatements.keyFigures")
@@ -214,6 +214,8 @@ def company_registry(events: DataFrame) -> DataFrame:
         lambda s: s["ratio"].isNotNull(),
     )
     latest = F.array_max(ranked)
+    auditor = F.get(J.array(v, "$.management.auditors.currentAuditors"), 0)
+    more = [F.coalesce(J.text(auditor, "$.name"), J.text(auditor, "$.entity.name")).alias("auditor")] if wide else []
     return (
         W.land(events, topics=["company"])
         .select(
@@ -229,7 +231,7 @@ def company_registry(events: DataFrame) -> DataFrame:
                        J.text(v, "$.risk.creditRatings.currentCreditRating.code")).alias("rating"),
             J.integer(v, "$.rating.limit").alias("credit_limit"),
             latest["ratio"].alias("equity_ratio"),
-            latest["year"].cast("int").alias("closing_year"),
+            latest["year"].cast("int").alias("closing_year"), *more,
         )
     )
 

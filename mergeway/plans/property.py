@@ -262,9 +262,6 @@ FROM erp_buildings b JOIN w ON w.eid = b.eiendom_id
 """
 
 
-DRAWING_SCHEMA = ("id string, created timestamp, name string, path string, type string, "
-                  "facility_building_id string, discipline string")
-
 CONTRACT_DISCIPLINE = "Kontraktsvedlegg"
 # Building types whose contract drawings are published, in the order of their label.
 DRAWING_TYPES = ("Handel", "Kontor")
@@ -279,6 +276,13 @@ def facility_building_types(master: DataFrame, buildings: DataFrame, facility: D
         F.sort_array(F.collect_set("bygg_id")).alias("building_ids"), F.collect_set("bygg_type").alias("types"))
 
 
+def building_drawings(profiles: DataFrame, facility: DataFrame) -> DataFrame:
+    """One row per drawing in the facility system's building profiles."""
+    drawn = profiles.filter("kind = 'facility'").select("_id", F.explode("tegninger").alias("d")).join(facility.select("_id", "byggNavnId"), "_id")
+    return drawn.select("d.id", F.col("d.Created").alias("created"), F.col("d.Navn").alias("name"), F.col("d.BucketFilnavn").alias("path"),
+                        F.col("d.Type").alias("type"), F.col("byggNavnId").alias("facility_building_id"), F.col("d.Fag").alias("discipline"))
+
+
 def contract_drawings(drawings: DataFrame, types: DataFrame, published: tuple[str, ...] = DRAWING_TYPES) -> DataFrame:
     """Contract drawings of buildings with a ``published`` type, labelled with those types."""
     labelled = types.select(F.col("byggNavnId").alias("facility_building_id"), "building_ids",

@@ -1,8 +1,8 @@
 """Vendor write-back: desired vendor states shaped into PATCH requests for the destination system.
 
-The destination holds its own vendor records (``company_id``,
-``organisation_id`` and ``custom_fields``: named items with a list of
-values).  A desired state reaches a destination record only through an
+The destination is a maintenance system with vendor records of its own
+(``company_id``, ``organisation_id`` and ``custom_fields``: named items with a
+list of values).  A desired state reaches a destination record only through an
 organisation id that exactly one record holds.  The request body carries the
 desired top-level fields, the address nested under ``address``, and the
 custom fields patched by name; null properties are left out and the body is
@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 from mergeway.operators import publish as PU
 from mergeway.operators.resolve import lookup_unambiguous
 
-DESTINATION_SCHEMA = ("company_id string, organisation_id string, "
-                      "custom_fields array<struct<name:string,values:array<string>>>")
-
 # Destination custom fields written from the desired state: item name -> desired-state column.
-CUSTOM_FIELDS = {"Klassifisering": "classification", "Organisasjonsnummer": "organisasjonsnummer"}
+CUSTOM_FIELDS = {"Klassifisering": "classification", "Org.nr.": "organisasjonsnummer", "Lokasjon": "location",
+                 "Vurderingskommentar": "review_comment"}
 
 URL_TEMPLATE = "/companies/{id}"
 
 
+def destination_vendors(records: DataFrame) -> DataFrame:
+    """The maintenance system's own vendor records."""
+    return records.filter("kind = 'maintenance'").select(
+        F.col("_id").alias("company_id"), F.col("organisationId").alias("organisation_id"), F.col("userDefinedFields").alias("custom_fields"))
+
+
 def targeted(desired: DataFrame, destination: DataFrame) -> DataFrame:
     """Desired states joined to the one destination record holding their organisation id."""
     dest = destination.filter(F.col("organisation_id").isNotNull() & (F.trim("organisation_id") != ""))

@@ -74,6 +74,25 @@ SCHEMAS: dict[str, str] = {
         "start_time_ TIMESTAMP_NTZ, end_time_ TIMESTAMP_NTZ, duration_ BIGINT, "
         "start_user_id_ STRING, state_ STRING"
     ),
+    "vendor_records": (
+        "_id STRING, kind STRING, leverandorgruppe STRING, omsetning_belop_i_aar DOUBLE, omsetning_belop_i_fjor DOUBLE, "
+        "lokasjon STRING, evalueringskommentar STRING, organisationId STRING, name STRING, isActive BOOLEAN, phoneNo STRING, "
+        "email STRING, userDefinedFields ARRAY<STRUCT<name: STRING, values: ARRAY<STRING>>>"
+    ),
+    "invoices": (
+        "_id STRING, kind STRING, firma_id STRING, kunde_nummer STRING, faktura_nummer STRING, purring_nummer STRING, "
+        "fakturadato TIMESTAMP, forfallsdato TIMESTAMP, betalt_dato TIMESTAMP, sum DECIMAL(38,10), sum_innbetalt DECIMAL(38,10), "
+        "sum_utestaaende DECIMAL(38,10), kontraktsnummer STRING, bygg_nummer STRING, kid STRING, faktura_sendt_elektronisk INT, "
+        "siste_innbetaling TIMESTAMP, purring_kode STRING, status STRING, pdf_filnavn STRING, fil_finnes BOOLEAN"
+    ),
+    "meter_readings": (
+        "_id STRING, BuildingId STRING, MeteringpointId STRING, Mnd BIGINT, kind STRING, Type STRING, unit STRING, Sum DOUBLE"
+    ),
+    "building_profiles": (
+        "_id STRING, kind STRING, bygg STRING, byggtype STRING, eiendomtype STRING, firma_id STRING, forvalter_epost STRING, "
+        "adresse STRING, bygningsnavn STRING, eier STRING, tegninger ARRAY<STRUCT<id: STRING, Created: TIMESTAMP_NTZ, Navn: STRING, "
+        "BucketFilnavn: STRING, Type: STRING, Fag: STRING>>"
+    ),
     "legacy_export": "_id STRING, dataset STRING, _ts BIGINT, _deleted BOOLEAN, entity STRING",
 }
 

@@ -67,7 +67,10 @@ NO_OBJECTION = {"leverandor_id": "1", "navn": "Made Up AS", "adresse": " ", "pos
 def test_each_objection_deactivates_a_vendor(spark, change, objection):
     kinds = {k: "boolean" if k in ("blocked", "in_liquidation", "stop", "sanctioned") else "string" for k in NO_OBJECTION}
     row = spark.createDataFrame([tuple((NO_OBJECTION | change).values())], ",".join(f"`{k}` {v}" for k, v in kinds.items()))
-    got = vendors.vendor_writeback(row, spark.createDataFrame([("old", False), ("new", True)], "label string, active boolean")).first()
+    got = vendors.vendor_writeback(row, spark.createDataFrame([("old", False), ("new", True)], "label string, active boolean"),
+                                  spark.createDataFrame([("1", "figures", 'NO:"Bergen";', " "), ("1", "maintenance", "x", "y")],
+                                                        "_id string, kind string, lokasjon string, evalueringskommentar string")).first()
+    assert (got.location, got.review_comment) == ("Bergen", None)
     assert (got.is_active, got.objections) == (objection is None, [objection] if objection else [])
     assert got.classification_unknown == (change.get("classification") == "Other") and got.address_road is None
 
