@@ -248,6 +248,11 @@ def link_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The document of smallest id of each group, with its own columns."""
-    groups = link_groups(docs, shingle, percent)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each group of alike rows, with its own columns.
+
+    Only ``text`` is compared, so null and repeated ids make no difference.
+    All rows without words stay.
+    """
+    rows = Workspace(docs.sparkSession, "near_dedup").settle(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = link_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle, percent)
+    return rows.join(groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")

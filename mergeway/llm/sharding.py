@@ -1,16 +1,18 @@
 """Shards of near-equal bytes, balanced in tokens and rows as well.
 
 Documents are first dealt to a fixed number of cells by the hash of their
-text, so equal texts stay together.  A text whose copies would fill a good
-part of a shard is dealt by document id instead: its copies spread evenly.  The
-cells, a table whose size does not depend on the input, are then packed: the
-heaviest first, each into the shard whose remaining capacity has the highest
+text, so equal texts stay together.  The copies of a frequent text get cells of
+their own, which are packed as one; only copies that would overfill a shard are
+packed cell by cell.  The cells, a table whose size does not depend on the
+input, are then packed: the heaviest first, each into the shard whose remaining capacity has the highest
 dot product with the cell's (bytes, tokens, rows).  Swaps between the fullest
 and the emptiest shard even out what is left of the difference in bytes.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from mergeway.session import Workspace
 
 CELLS_PER_SHARD = 256
-#: Copies of one text stay together unless they make up more than this part of a shard.
+#: Copies of one text get cells of their own if they make up more than this part of a shard.
 LARGE_GROUPS_PER_SHARD = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -75,16 +77,27 @@ def assign_shards(docs: DataFrame, shards: int = 16, cells_per_shard: int = CELL
     total = sized.agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")).first()
     weight = lambda c, whole: F.col(c) * (shards * LARGE_GROUPS_PER_SHARD) > F.lit(whole or 0)
     # Each makes up a fixed share of some total, so their number is bounded: at most three times shards * LARGE_GROUPS_PER_SHARD.
-    large = (sized.groupBy("group").agg(F.sum("size").alias("s"), F.sum("tokens").alias("t"), F.count("*").alias("r"))
+    frequent = (sized.groupBy("group").agg(F.sum("size").alias("s"), F.sum("tokens").alias("t"), F.count("*").alias("r"))
              .filter((F.col("r") > 1) & (weight("s", total["size"]) | weight("t", total["tokens"]) | weight("r", total["rows"])))
-             .select("group", F.lit(True).alias("large")))
-    spread = F.when(F.col("large"), F.xxhash64("doc_id")).otherwise(F.col("group"))
-    dealt = sized.join(F.broadcast(large), "group", "left").withColumn("cell", F.pmod(spread, F.lit(cells)))
+             .collect())
+    own, together, first = [], {}, cells
+    for group, *load in sorted(frequent):
+        share = max(part / whole for part, whole in zip(load, total) if whole)
+        parts = math.ceil(share * cells)
+        own.append((group, first, parts))
+        if share * shards <= 1:
+            together |= dict.fromkeys(range(first, first + parts), first)
+        first += parts
+    large = spark.createDataFrame(own, "group long, first_cell long, parts long")
+    cell = F.coalesce(F.col("first_cell") + F.pmod(F.xxhash64("doc_id"), "parts"), F.pmod("group", F.lit(cells)))
+    dealt = sized.join(F.broadcast(large), "group", "left").withColumn("cell", cell)
 
     loads = sorted(dealt.groupBy("cell").agg(F.sum("size"), F.sum("tokens"), F.count("*")).collect())
-    packed = pack(np.array([r[1:] for r in loads], np.int64).reshape(-1, 3), shards)
+    items, item = np.unique([together.get(cell, cell) for cell, *_ in loads], return_inverse=True)
+    weights = np.zeros((len(items), 3), np.int64)
+    np.add.at(weights, item, np.array([r[1:] for r in loads], np.int64).reshape(-1, 3))
     rows, placed = [0] * shards, []
-    for (cell, _, _, n), shard in zip(loads, packed.tolist()):
+    for (cell, _, _, n), shard in zip(loads, pack(weights, shards)[item].tolist()):
         placed.append((cell, shard, rows[shard]))
         rows[shard] += n
     places = spark.createDataFrame(placed, "cell long, shard int, first_slot long")

@@ -63,3 +63,15 @@ def test_empty_table(spark):
 def test_thresholds_rise_with_the_comparisons():
     least = least_matches(0.8, 1e-6)
     assert list(least) == sorted(least) and least[-1] < 0.8 * 216
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    copy, near, other = " ".join(words), " ".join(words[:59]), " ".join(words[::-1])
+    rows = [(None, copy, 1), (None, other, 2), (7, near, 3), (7, copy, 4), (7, copy, 4), (8, None, 5), (None, "", 6), (None, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long")
+    kept = keep_one_each(docs)
+    assert kept.columns == docs.columns
+    texts = [r.text for r in kept.collect()]
+    assert sum(t in (copy, near) for t in texts) == 1 and texts.count(other) == 1 and len(texts) == 5
+    assert keep_one_each(docs.limit(0)).count() == 0

@@ -38,9 +38,22 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
     assert len(rows) == len(texts) and max(size.values()) - min(size.values()) <= 60
     assert all(s == {*range(len(s))} for s in slots.values())
     assert len({r.shard for r in rows if texts[r.doc_id] == "pair"}) == 1
+    assert len({r.shard for r in rows if texts[r.doc_id] == "same text"}) == 4  # a third of all rows
     assert sharding.assign_shards(docs.limit(0), 4).count() == 0
 
 
+def test_copies_that_fit_a_shard_stay_in_one(spark):
+    texts = [f"group {i % 3}" for i in range(120)] + [f"{'word ' * (i % 30)} {i}" for i in range(1900)]
+    docs = spark.createDataFrame([(i, t, 3) for i, t in enumerate(texts)] + [(None, "group 0", 3)] * 2, "doc_id long, text string, shard int")
+    rows = sharding.assign_shards(docs).collect()
+    placed, size = defaultdict(set), Counter()
+    for r in rows:
+        placed[r.text_crc32].add(r.shard)
+        size[r.shard] += r["size"]
+    assert len(rows) == len(texts) + 2 and all(len(s) == 1 for s in placed.values())
+    assert max(size.values()) - min(size.values()) <= 0.01 * sum(size.values()) / 16
+
+
 def test_rules_then_reputation(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("com/de/", "block")]
     urls = [None, "no scheme", "http://A.Example.ORG/es/1?x", "https://example.org", "http://x.com/de/", "http://notcom/de/", "http://bad.net/a://b#c",
