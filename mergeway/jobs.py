@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergeway.operators import destinations as DE
 from mergeway.operators import publish as PU
 from mergeway.plans import billing as BI
 from mergeway.plans import contracts as CO
@@ -37,7 +38,8 @@ from mergeway.session import run_folder
 from mergeway.sources import cdc as CDC
 from mergeway.sources import legacy as LS
 from mergeway.sources import webhooks as W
-from mergeway.sources.tables import Tables
+from mergeway.sources.tables import Tables, read_table
+from mergeway.streaming import log as LOG
 
 AS_OF = dt.date(2025, 12, 31)
 
@@ -478,11 +480,63 @@ def contract_drawings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def building_consumption(spark: SparkSession, base: str) -> DataFrame:
-    return BI.building_consumption(spark.read.parquet(f"{base}/meter_readings.parquet"), _t(spark, base).erp_buildings)
+    return BI.building_consumption(_t(spark, base).meter_readings, _t(spark, base).erp_buildings)
 
 
-def poll_type_load(spark: SparkSession, base: str) -> DataFrame:
-    """Per polled text column with a declared number type: rows loaded, missing, rejected and skipped."""
-    counts = [TP.type_counts(spark.read.parquet(f"{base}/{table}.parquet"), columns).select(F.lit(table).alias("table_name"), "*")
-              for table, columns in TP.WHOLE_NUMBERS.items()]
+def poll_type_load(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write polled tables with their declared number types, and rejected values apart, under ``folder`` (by default a new one).
+
+    Returns per such column how many rows loaded, were missing, rejected and skipped.
+    """
+    folder, counts = folder or run_folder(spark, "typed_polls"), []
+    for table, columns in TP.WHOLE_NUMBERS.items():
+        polled = read_table(spark, base, table)
+        TP.write_typed(polled, columns, table, folder)
+        counts.append(TP.type_counts(polled, columns).select(F.lit(table).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, counts)
+
+
+# Jobs that write their results -------------------------------------------------------------------
+
+#: Results kept as destination tables, with their keys.
+PUBLISHED = {
+    "customer_master": (customer_master, ("contactId", "kundenummer")), "customer_feed": (customer_feed, "kundenummer"),
+    "erp_customers": (erp_customer_sync, "kundenummer"), "workflow_feed": (workflow_feed, "id_"), "warehouse_export": (warehouse_export, "company_id"),
+}
+
+
+def publish_tables(spark: SparkSession, base: str, folder: str, run_at: dt.datetime) -> DataFrame:
+    """Upsert and delete what changed in every ``PUBLISHED`` table under ``folder``; a run that was published before changes nothing.
+
+    All tables of a run appear together (``operators.destinations``).  Returns what each run changed.
+    """
+    feeds = lambda new: {name: job(spark, base).withColumn("run", F.lit(1)) for name, (job, _) in PUBLISHED.items()}
+    return DE.sync(spark, folder, [micros(run_at)], {name: key for name, (_, key) in PUBLISHED.items()}, feeds).drop("parts")
+
+
+def micros(time: dt.datetime) -> int:
+    """Microseconds since 1970 of a time with a zone."""
+    return (time - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def publish_outbox(spark: SparkSession, base: str, folder: str, run_at: dt.datetime) -> DataFrame:
+    """Append the customer messages of a run to the outbox under ``folder``, once; returns all messages, ``seq`` giving their order per key."""
+    if micros(run_at) not in LOG.complete_versions(spark, folder):
+        LOG.write_version(outbox_messages(spark, base).withColumn("seq", F.lit(micros(run_at))), folder, micros(run_at))
+    return spark.read.parquet(*LOG.complete_versions(spark, folder).values())
+
+
+def route_messages(spark: SparkSession, base: str, folder: str) -> DataFrame:
+    """Write routed messages, tombstones and dead letters apart under the new ``folder``; returns how many there are of each."""
+    HK.write_routed(message_routing(spark, base), folder)
+    return HK.routing_counts(spark.read.parquet(folder))
+
+
+def backfill_customers(spark: SparkSession, base: str, folder: str) -> bool:
+    """Replace the customer table under ``folder`` by the old hub's customers; False, and no change, if any lacks a key."""
+    return LG.write_backfill(_t(spark, base).legacy_export, folder)
+
+
+def write_parity_report(spark: SparkSession, base: str, folder: str) -> None:
+    """Write the parity summary and all differing values as CSV under the new ``folder``."""
+    LG.write_report(parity_report(spark, base), value_diff(spark, base), folder)

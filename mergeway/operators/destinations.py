@@ -27,24 +27,32 @@ LEDGER_SCHEMA = ("run_at timestamp, destination string, inserted bigint, updated
 MOST_PARTS = 20
 
 
-def run_changes(states: DataFrame, key: str, last: int) -> DataFrame:
+Key = str | Sequence[str]
+
+
+def columns_of(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def run_changes(states: DataFrame, key: Key, last: int) -> DataFrame:
     """What turns each run's rows into those of the next: the key, ``run``, ``op`` and the other columns (null for deletes).
 
     ``states`` holds one row per ``run`` (0 to ``last``) and key; run 0 is
     what was there before.  A key has at most one row per run, so no task
     gets more than that for it.
     """
-    values = [c for c in states.columns if c not in (key, "run")]
-    in_time = Window.partitionBy(key).orderBy("run")
-    rows = states.select(key, "run", F.struct(*values).alias("row")).withColumns({
+    keys = columns_of(key)
+    values = [c for c in states.columns if c not in (*keys, "run")]
+    in_time = Window.partitionBy(*keys).orderBy("run")
+    rows = states.select(*keys, "run", F.struct(*values).alias("row")).withColumns({
         "before": F.lag("row").over(in_time), "seen": F.lag("run").over(in_time), "next": F.lead("run").over(in_time)})
     stayed = F.coalesce(F.col("seen") == F.col("run") - 1, F.lit(False))
     op = F.when(F.col("run") > 0, F.when(~stayed, INSERT).when(~F.col("row").eqNullSafe(F.col("before")), UPDATE))
     gone = (F.col("run") < last) & ~F.coalesce(F.col("next") == F.col("run") + 1, F.lit(False))
     change = lambda run, op, row: F.struct(run.alias("run"), op.alias("op"), row.alias("row"))
     nothing = F.when(F.lit(False), F.col("row"))
-    return (rows.select(key, F.explode(F.array(change(F.col("run"), op, F.col("row")), change(F.col("run") + 1, F.when(gone, DELETE), nothing))).alias("c"))
-            .filter("c.op is not null").select(key, "c.run", "c.op", *(F.col("c.row")[v].alias(v) for v in values)))
+    return (rows.select(*keys, F.explode(F.array(change(F.col("run"), op, F.col("row")), change(F.col("run") + 1, F.when(gone, DELETE), nothing))).alias("c"))
+            .filter("c.op is not null").select(*keys, "c.run", "c.op", *(F.col("c.row")[v].alias(v) for v in values)))
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -52,7 +60,7 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
     return LOG.read_newest(spark, f"{folder}/ledger")
 
 
-def read_destination(spark: SparkSession, folder: str, name: str, key: str, run_at: int | None = None) -> DataFrame | None:
+def read_destination(spark: SparkSession, folder: str, name: str, key: Key, run_at: int | None = None) -> DataFrame | None:
     """What a destination holds after its newest run, or after the run of ``run_at``; None before any run."""
     ledger = read_ledger(spark, folder)
     if ledger is None:
@@ -67,11 +75,11 @@ def read_destination(spark: SparkSession, folder: str, name: str, key: str, run_
     return pick_one(entries, key, [F.col("at")]).filter(F.col("op") != DELETE).drop("at", "op")
 
 
-def sync(spark: SparkSession, folder: str, runs: Sequence[int], keys: dict[str, str],
+def sync(spark: SparkSession, folder: str, runs: Sequence[int], keys: dict[str, Key],
          feeds: Callable[[list[int]], dict[str, DataFrame]]) -> DataFrame:
     """Bring the destinations under ``folder`` up to date with all ``runs`` later than those of the ledger; returns the ledger.
 
-    ``keys`` names each destination and its key column.  ``feeds`` gets the
+    ``keys`` names each destination and its key columns.  ``feeds`` gets the
     times of the new runs and returns, per destination, one row per key and
     ``run``, counted from 1 in the order of the times.
     """

@@ -52,8 +52,8 @@ def type_counts(polled: DataFrame, columns: tuple[str, ...], key: str = "_id") -
     return polled.agg(F.array(*map(counts, columns)).alias("counts")).select(F.inline("counts"))
 
 
-def write_typed(polled: DataFrame, columns: tuple[str, ...], folder: str) -> None:
-    """Write the typed table and its rejected values as new versions under ``folder``."""
-    for part, rows in (("table", typed_rows(polled, columns)), ("rejected", rejected_values(polled, columns))):
-        target = f"{folder}/{part}"
+def write_typed(polled: DataFrame, columns: tuple[str, ...], table: str, folder: str) -> None:
+    """Write the typed ``table`` and its rejected values (with ``table_name``) as new versions of ``<folder>/<table>`` and ``<folder>/rejected/<table>``."""
+    rejected = rejected_values(polled, columns).select(F.lit(table).alias("table_name"), "*")
+    for target, rows in ((f"{folder}/{table}", typed_rows(polled, columns)), (f"{folder}/rejected/{table}", rejected)):
         write_version(rows, target, max(complete_versions(polled.sparkSession, target), default=-1) + 1)

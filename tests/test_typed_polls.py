@@ -29,10 +29,10 @@ def test_rejected_values_are_set_aside(spark, scratch):
     # made-up values around the edges of the rule
     texts = ["7", " +07\t", "-2147483648", "2147483648", "1.0", "٣", "", None, "- 1"]
     rows = spark.createDataFrame([*((f"r{i}", t) for i, t in enumerate(texts)), (" ", "1"), (None, "x")], "_id string, n string")
-    typed_polls.write_typed(rows, ("n",), scratch)
-    table = {r._id: r.n for r in read_newest(spark, f"{scratch}/table").collect()}
+    typed_polls.write_typed(rows, ("n",), "polled", scratch)
+    table = {r._id: r.n for r in read_newest(spark, f"{scratch}/polled").collect()}
     assert table == {f"r{i}": n for i, n in enumerate([7, 7, -2**31, None, None, None, None, None, None])}
-    assert {(r.row_id, r.column_name, r.text) for r in read_newest(spark, f"{scratch}/rejected").collect()} == {
+    assert {(r.row_id, r.column_name, r.text) for r in read_newest(spark, f"{scratch}/rejected/polled").collect()} == {
         (f"r{i}", "n", texts[i]) for i in (3, 4, 5, 8)}
 
 
