@@ -236,7 +236,9 @@ def score_pairs(docs: DataFrame, shared: Broadcast[tuple[Words, Filter, Filter]]
                 codes = pairs_of(own)
                 here = np.flatnonzero(pairs.covers(codes))
                 alone = (least[which[1:][here]] + EXTRA) / words.mass
-                together = LOWEST[pairs.levels(codes[here])]
+                # Frequent pairs have many levels to ask for, so each is asked for once.
+                asked, place = np.unique(codes[here], return_inverse=True)
+                together = LOWEST[pairs.levels(asked)][place]
                 before = np.maximum(most[which[:-1][here]], together)
                 text = np.repeat(np.arange(len(lengths)), lengths)[here]
                 logs.append(np.bincount(text, np.log10((together + PRIOR * alone) / (before + PRIOR)), len(lengths)))
