@@ -37,31 +37,32 @@ def _narrow(df: DataFrame, columns: list[str], wide: bool) -> DataFrame:
 
 
 def contact_rows(landed: DataFrame, wide: bool = False, by: Sequence[str] = ()) -> DataFrame:
-    """Type landed contact payloads (``entity_key, arrival_seq, v, deleted``), one row per delivery key; ``wide`` rows keep the columns ``by``."""
+    """Typed contacts that have an id, one row per delivery key; ``wide`` rows keep the columns ``by``."""
+    return _narrow(contact_fields(landed, by).filter(F.col("contactId").isNotNull()), CONTACT_COLUMNS, wide)
+
+
+def contact_fields(landed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Type landed contact payloads (``entity_key, arrival_seq, v, deleted``); every delivery key keeps its row."""
     v = F.col("v")
     interests = J.array(v, "$.interests")
     selected = F.filter(interests, lambda x: F.coalesce(J.boolean(x, "$.selected"), F.lit(False)))
-    df = (
-        landed.select(
-            *by, J.integer(v, "$.contactId").alias("contactId"),
-            J.text(v, "$.name").alias("name"),
-            J.text(v, "$.nameDepartment").alias("nameDepartment"),
-            J.text(v, "$.number").alias("number"),
-            J.text(v, "$.orgnr").alias("orgnr"),
-            J.text(v, "$.category").alias("category"),
-            J.text(v, "$.department").alias("department"),
-            J.text(v, "$.emailAddress").alias("emailAddress"),
-            J.text(v, "$.address.street.formatted").alias("street"),
-            J.text(v, "$.address.postal.formatted").alias("postal"),
-            J.boolean(v, "$.stop").alias("stop"),
-            J.instant(v, "$.registeredDate").alias("registeredDate"),
-            J.instant(v, "$.updatedDate").alias("updatedDate"),
-            F.when(interests.isNull(), F.lit(0)).otherwise(F.size(selected)).cast("int").alias("interests"),
-            "entity_key", "arrival_seq", "v", "deleted",
-        )
-        .filter(F.col("contactId").isNotNull())
+    return landed.select(
+        *by, J.integer(v, "$.contactId").alias("contactId"),
+        J.text(v, "$.name").alias("name"),
+        J.text(v, "$.nameDepartment").alias("nameDepartment"),
+        J.text(v, "$.number").alias("number"),
+        J.text(v, "$.orgnr").alias("orgnr"),
+        J.text(v, "$.category").alias("category"),
+        J.text(v, "$.department").alias("department"),
+        J.text(v, "$.emailAddress").alias("emailAddress"),
+        J.text(v, "$.address.street.formatted").alias("street"),
+        J.text(v, "$.address.postal.formatted").alias("postal"),
+        J.boolean(v, "$.stop").alias("stop"),
+        J.instant(v, "$.registeredDate").alias("registeredDate"),
+        J.instant(v, "$.updatedDate").alias("updatedDate"),
+        F.when(interests.isNull(), F.lit(0)).otherwise(F.size(selected)).cast("int").alias("interests"),
+        "entity_key", "arrival_seq", "v", "deleted",
     )
-    return _narrow(df, CONTACT_COLUMNS, wide)
 
 
 def newest_contacts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -125,32 +126,33 @@ def user_date_coercion(events: DataFrame) -> DataFrame:
 
 def ticket_entities(events: DataFrame, wide: bool = False) -> DataFrame:
     """Current support tickets, read in PascalCase or camelCase, tombstones removed."""
+    df = ticket_fields(W.current(events, "ticket")).drop("deleted").filter(F.col("ticketId").isNotNull())
+    return _narrow(df, TICKET_COLUMNS, wide)
+
+
+def ticket_fields(landed: DataFrame) -> DataFrame:
+    """Type landed ticket payloads; every delivery key keeps its row."""
     v = F.col("v")
 
     def pc(path, reader):
         return J.pascal_or_camel(v, path, reader)
 
     messages = F.coalesce(J.array(v, "$.TicketMessages"), J.array(v, "$.ticketMessages"))
-    df = (
-        W.current(events, "ticket")
-        .select(
-            pc("$.TicketId", J.integer).alias("ticketId"),
-            pc("$.Title", J.text).alias("title"),
-            _year_one_to_null(pc("$.CreatedAt", J.instant)).alias("created_at"),
-            _year_one_to_null(pc("$.ClosedAt", J.instant)).alias("closed_at"),
-            pc("$.Person.PersonId", J.integer).alias("person_id"),
-            pc("$.Person.ContactId", J.integer).alias("contact_id"),
-            pc("$.Category.TicketCategoryId", J.integer).alias("category_id"),
-            pc("$.Category.Name", J.text).alias("category_name"),
-            pc("$.Status.TicketStatusId", J.integer).alias("status_id"),
-            pc("$.CustomFields.x_kategori", J.integer).alias("x_kategori"),
-            F.when(messages.isNull(), F.lit(0)).otherwise(F.size(messages)).cast("int").alias("message_count"),
-            messages.alias("messages"),
-            "entity_key", "arrival_seq",
-        )
-        .filter(F.col("ticketId").isNotNull())
+    return landed.select(
+        pc("$.TicketId", J.integer).alias("ticketId"),
+        pc("$.Title", J.text).alias("title"),
+        _year_one_to_null(pc("$.CreatedAt", J.instant)).alias("created_at"),
+        _year_one_to_null(pc("$.ClosedAt", J.instant)).alias("closed_at"),
+        pc("$.Person.PersonId", J.integer).alias("person_id"),
+        pc("$.Person.ContactId", J.integer).alias("contact_id"),
+        pc("$.Category.TicketCategoryId", J.integer).alias("category_id"),
+        pc("$.Category.Name", J.text).alias("category_name"),
+        pc("$.Status.TicketStatusId", J.integer).alias("status_id"),
+        pc("$.CustomFields.x_kategori", J.integer).alias("x_kategori"),
+        F.when(messages.isNull(), F.lit(0)).otherwise(F.size(messages)).cast("int").alias("message_count"),
+        messages.alias("messages"),
+        "entity_key", "arrival_seq", "deleted",
     )
-    return _narrow(df, TICKET_COLUMNS, wide)
 
 
 def envelope_entities(events: DataFrame, wide: bool = False) -> DataFrame:

@@ -29,18 +29,23 @@ def project_master(events: DataFrame, buildings: DataFrame) -> DataFrame:
         F.when(F.col("_id").isNotNull(), F.col("_prefix")).alias("building_id"), "firma_id")
 
 
-def sale_master(events: DataFrame, projects: DataFrame, master: DataFrame) -> DataFrame:
-    """Current sales (tombstones ignored) with project name and the customer number of the sale's contact."""
+def sale_fields(landed: DataFrame) -> DataFrame:
+    """Type landed sale payloads; every delivery key keeps its row."""
     v = F.col("v")
     contact = J.integer(v, "$.contactId")
     project = J.integer(v, "$.projectId")
-    s = W.current(events, "sale", with_deleted=True).select(
+    return landed.select(
         J.integer(v, "$.saleId").alias("saleId"), J.text(v, "$.heading").alias("heading"),
         J.text(v, "$.status").alias("status"), J.number(v, "$.amount").alias("amount"),
         J.instant(v, "$.saleDate").alias("sale_date"),
         F.when(contact != 0, contact).alias("contactId"), F.when(project != 0, project).alias("projectId"),
-        "arrival_seq").filter(F.col("saleId").isNotNull())
-    s = pick_one(s, "saleId", [F.col("arrival_seq")]).drop("arrival_seq")
+        "entity_key", "arrival_seq")
+
+
+def sale_master(events: DataFrame, projects: DataFrame, master: DataFrame) -> DataFrame:
+    """Current sales (tombstones ignored) with project name and the customer number of the sale's contact."""
+    s = sale_fields(W.current(events, "sale", with_deleted=True)).filter(F.col("saleId").isNotNull())
+    s = pick_one(s, "saleId", [F.col("arrival_seq")]).drop("arrival_seq", "entity_key")
     names = projects.select("projectId", F.col("name").alias("project_name"))
     numbers = agreed_customer_number(master, "contactId", all_rows=False)
     return s.join(names, "projectId", "left").join(numbers, "contactId", "left").select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mergeway.operators.resolve import pick_one
 from mergeway.plans import customers as CU
-from mergeway.plans.entities import contact_rows, newest_contacts
+from mergeway.plans.entities import contact_fields, newest_contacts
 from mergeway.session import run_folder
 from mergeway.sources import cdc as CDC
 from mergeway.sources import webhooks as W
@@ -69,12 +69,6 @@ def _run(stream: DataFrame, each, folder: str, available_now: bool = True):
 
 # Webhook landing ------------------------------------------------------------------------------
 
-def landing_batch(batch: DataFrame, secret: str = W.DEFAULT_SECRET) -> DataFrame:
-    """The latest accepted delivery per key within one micro-batch, body as JSON text."""
-    return W.latest_per_key(W.parsed(batch, secret)).select(
-        "topic", "entity_key", "arrival_seq", "received_at", F.to_json("v").alias("payload"), "deleted")
-
-
 def land_webhooks(spark: SparkSession, source: str, folder: str, *, secret: str = W.DEFAULT_SECRET,
                   max_files_per_trigger: int | None = None, available_now: bool = True,
                   snapshot_every: int = 50):
@@ -162,9 +156,8 @@ def cdc_apply(spark: SparkSession, base: str, folder: str | None = None) -> Data
 
 # Customer master kept current under contact webhooks ------------------------------------------
 
-def _typed(landed: DataFrame) -> DataFrame:
-    """Typed contacts of landed contact rows, one per delivery key, tombstones included."""
-    return contact_rows(landed.withColumn("v", F.try_parse_json("payload")), wide=True)
+CONTACT_LOG_SCHEMA = ("entity_key string, arrival_seq bigint, contactId bigint, number string, nameDepartment string, "
+                      "orgnr string, category string, updatedDate timestamp, emailAddress string, deleted boolean")
 
 
 MASTER_LOG_SCHEMA = MASTER_SCHEMA + ", row_key string, deleted boolean, batch_id bigint, rank int"
@@ -210,55 +203,54 @@ def refresh_master(spark: SparkSession, batch: DataFrame, batch_id: int, folder:
     Only affected keys are recomputed: the contacts whose delivery keys arrived
     (under their old and their new contactId) and the customer numbers those
     contacts held before and hold now, so that a contact moving from one
-    customer to another refreshes both.  The batch writes only a delta to the
-    master's log: tombstones for the affected row keys and the refreshed rows
-    (which outrank the tombstones).  Every ``snapshot_every`` batches the
-    compacted master is written as a snapshot.
+    customer to another refreshes both.  Payloads are typed once, when they
+    arrive; later batches read the typed rows.  The batch writes only a delta
+    to the master's log: tombstones for the affected row keys and the refreshed
+    rows (which outrank the tombstones).  Every ``snapshot_every`` batches the
+    compacted tables are written as snapshots.
     """
     contacts_log = f"{folder}/contacts"
     master_log = f"{folder}/master"
-    winners = landing_batch(batch.filter(F.col("topic") == "contact"), secret)
-    LOG.write_batch(winners, contacts_log, batch_id)
-
-    # The delivery keys of this batch, read back from its written output rather than recomputed.
-    keys = LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, only=[batch_id]).select("entity_key").distinct()
-    before = compact_landing(LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, before=batch_id))
-    now = compact_landing(LOG.read_batches(spark, contacts_log, LANDING_SCHEMA, before=batch_id + 1))
-    # Inputs used by several branches below are materialized once per micro-batch.
-    pushed_now = newest_contacts(_typed(now)).persist()
-    old_ids = _typed(before.join(keys, "entity_key", "left_semi")).select("contactId")
-    new_ids = _typed(now.join(keys, "entity_key", "left_semi")).select("contactId")
-    affected = old_ids.unionByName(new_ids).distinct().persist()
-    erp = CU.erp_current_customers(erp_customers).persist()
-    has_history = bool(LOG.committed_batches(spark, master_log, before=batch_id)
-                       or [s for s in LOG.committed_snapshots(spark, master_log) if s < batch_id])
-    previous = None
-    try:
-        if not has_history:
-            # No earlier master: every key is affected, and building the master outright is exact.
-            delta = _as_log(CU.master_from(erp, CU.merged_contacts(crm_contacts, pushed_now)), batch_id)
-        else:
-            previous = compact_master(_master_log(spark, folder, before=batch_id)).persist()
-            merged = CU.merged_contacts(crm_contacts.join(affected, "contactId", "left_semi"),
-                                        pushed_now.join(affected, "contactId", "left_semi"))
-            numbers = (previous.join(affected, "contactId", "left_semi").select("kundenummer")
-                       .unionByName(CU.linked_numbers(merged))
-                       .filter(F.col("kundenummer").isNotNull()).distinct())
+    landed = W.latest_per_key(W.parsed(batch.filter(F.col("topic") == "contact"), secret), ("entity_key",))
+    columns = spark.createDataFrame([], CONTACT_LOG_SCHEMA).columns
+    LOG.write_batch(contact_fields(landed).select(*columns), contacts_log, batch_id)
+
+    # This batch's rows, read back from its written output rather than recomputed.
+    arrived = LOG.read_batches(spark, contacts_log, CONTACT_LOG_SCHEMA, only=[batch_id])
+    earlier = LOG.read_batches(spark, contacts_log, CONTACT_LOG_SCHEMA, before=batch_id)
+    now = pick_one(earlier.unionByName(arrived), "entity_key", [F.col("arrival_seq")])
+    with_id = now.filter(F.col("contactId").isNotNull())
+    if not LOG.has_history(spark, master_log, before=batch_id):
+        # No earlier master: every key is affected, and building the master outright is exact.
+        merged = CU.merged_contacts(crm_contacts, newest_contacts(with_id))
+        LOG.write_batch(_as_log(CU.master_from(CU.erp_current_customers(erp_customers), merged), batch_id), master_log, batch_id)
+    else:
+        # Every contact that a touched key ever held in the log; recomputing one too many changes nothing.
+        affected = (earlier.join(arrived.select("entity_key"), "entity_key", "left_semi").unionByName(arrived)
+                    .select("contactId").filter(F.col("contactId").isNotNull()).distinct().persist())
+        previous = compact_master(_master_log(spark, folder, before=batch_id)).select("contactId", "kundenummer")
+        merged = CU.merged_contacts(crm_contacts.join(affected, "contactId", "left_semi"),
+                                    newest_contacts(with_id.join(affected, "contactId", "left_semi"))).persist()
+        numbers = (previous.join(affected, "contactId", "left_semi").select("kundenummer")
+                   .unionByName(CU.linked_numbers(merged))
+                   .filter(F.col("kundenummer").isNotNull()).distinct().persist())
+        try:
+            erp = CU.erp_current_customers(erp_customers).join(numbers, "kundenummer", "left_semi")
             still_linked = (previous.filter(F.col("contactId").isNotNull())
                             .join(affected, "contactId", "left_anti").select("kundenummer")
                             .join(numbers, "kundenummer", "left_semi")
                             .unionByName(CU.linked_numbers(merged)).distinct())
-            refreshed = CU.contact_master_rows(erp, merged).unionByName(
-                CU.erp_only_rows(erp.join(numbers, "kundenummer", "left_semi"), still_linked))
+            refreshed = CU.contact_master_rows(erp, merged).unionByName(CU.erp_only_rows(erp, still_linked))
             removed = affected.select(F.concat(F.lit("c:"), F.col("contactId").cast("string")).alias("row_key")) \
                 .unionByName(numbers.select(F.concat(F.lit("e:"), F.col("kundenummer")).alias("row_key")))
             delta = _tombstones(removed, batch_id).unionByName(_as_log(refreshed, batch_id))
-        LOG.write_batch(delta, master_log, batch_id)
-        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
-            LOG.write_snapshot(compact_master(_master_log(spark, folder, before=batch_id + 1)), master_log, batch_id)
-    finally:
-        for df in (pushed_now, affected, erp) + ((previous,) if previous is not None else ()):
-            df.unpersist()
+            LOG.write_batch(delta, master_log, batch_id)
+        finally:
+            for df in (numbers, merged, affected):
+                df.unpersist()
+    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+        LOG.write_snapshot(now, contacts_log, batch_id)
+        LOG.write_snapshot(compact_master(_master_log(spark, folder, before=batch_id + 1)), master_log, batch_id)
 
 
 def refresh_customer_master(spark: SparkSession, source: str, folder: str, erp_customers: DataFrame,
@@ -275,7 +267,7 @@ def refresh_customer_master(spark: SparkSession, source: str, folder: str, erp_c
 def read_master(spark: SparkSession, folder: str, erp_customers: DataFrame, crm_contacts: DataFrame) -> DataFrame:
     """The maintained master after the last committed batch (the poll-only master before any batch)."""
     master_log = f"{folder}/master"
-    if LOG.committed_batches(spark, master_log) or LOG.committed_snapshots(spark, master_log):
+    if LOG.has_history(spark, master_log):
         return compact_master(_master_log(spark, folder)).select(*CU.MASTER_COLUMNS)
     empty = spark.createDataFrame([], "contactId bigint, number string, nameDepartment string, orgnr string, "
                                       "category string, updatedDate timestamp, emailAddress string, "

@@ -25,22 +25,23 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder}/batch={batch_id:012d}"
 
 
-def committed_batches(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
-    """Ids of the committed batches under ``folder`` (optionally only those below ``before``)."""
-    jvm, path, fs = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{status.getPath().toString()}/_SUCCESS")):
-            continue
-        bid = int(name.split("=", 1)[1])
-        if before is None or bid < before:
-            ids.append(bid)
-    return sorted(ids)
+def _folders(spark: SparkSession, folder: str, kind: str, before: int | None) -> list[int]:
+    """Numbers of the folders ``<kind>=<number>`` below ``before``, committed or not."""
+    _, path, fs = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    ids = sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{kind}="))
+    return [i for i in ids if before is None or i < before]
+
+
+def _committed(spark: SparkSession, written: str) -> bool:
+    _, path, fs = _fs(spark, f"{written}/_SUCCESS")
+    return fs.exists(path)
+
+
+def committed_batches(spark: SparkSession, folder: str, before: int | None = None, after: int | None = None) -> list[int]:
+    """Ids of the committed batches under ``folder`` below ``before`` and above ``after``; no other folder is opened."""
+    return [i for i in _folders(spark, folder, "batch", before)
+            if (after is None or i > after) and _committed(spark, batch_folder(folder, i))]
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -82,16 +83,19 @@ def snapshot_folder(folder: str, batch_id: int) -> str:
 
 def committed_snapshots(spark: SparkSession, folder: str) -> list[int]:
     """Ids of the committed snapshots under ``folder``; snapshot ``s`` holds batches up to and including ``s``."""
-    jvm, path, fs = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(f"{status.getPath().toString()}/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return [i for i in _folders(spark, folder, "snapshot", None) if _committed(spark, snapshot_folder(folder, i))]
+
+
+def newest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The newest committed snapshot below ``before``; older ones are not opened."""
+    newest_first = reversed(_folders(spark, folder, "snapshot", before))
+    return next((i for i in newest_first if _committed(spark, snapshot_folder(folder, i))), None)
+
+
+def has_history(spark: SparkSession, folder: str, before: int | None = None) -> bool:
+    """Whether any batch or snapshot below ``before`` is committed."""
+    snapshot = newest_snapshot(spark, folder, before)
+    return snapshot is not None or bool(committed_batches(spark, folder, before))
 
 
 def write_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -107,16 +111,13 @@ def read_batches(spark: SparkSession, folder: str, schema: str, before: int | No
     stands in for the batches it covers, so the read does not grow with the
     number of batches once snapshots are written.
     """
-    ids = committed_batches(spark, folder, before)
     columns = spark.createDataFrame([], schema).columns
     snapshot = None
     if only is not None:
-        ids = [i for i in ids if i in set(only)]
+        ids = [i for i in sorted(only) if _committed(spark, batch_folder(folder, i))]
     else:
-        usable = [s for s in committed_snapshots(spark, folder) if before is None or s < before]
-        if usable:
-            snapshot = usable[-1]
-            ids = [i for i in ids if i > snapshot]
+        snapshot = newest_snapshot(spark, folder, before)
+        ids = committed_batches(spark, folder, before, after=snapshot)
     parts = []
     if snapshot is not None:
         parts.append(spark.read.schema(schema).parquet(snapshot_folder(folder, snapshot)).select(*columns))
@@ -129,11 +130,3 @@ def read_batches(spark: SparkSession, folder: str, schema: str, before: int | No
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def latest_batch(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame | None:
-    """The output of the newest committed batch (below ``before``), or None."""
-    ids = committed_batches(spark, folder, before)
-    if not ids:
-        return None
-    return spark.read.schema(schema).parquet(batch_folder(folder, ids[-1]))
