@@ -26,6 +26,7 @@ from mergeway.plans import erp_customers as ER
 from mergeway.plans import hooks as HK
 from mergeway.plans import identity as ID
 from mergeway.plans import legacy as LG
+from mergeway.plans import overview as OV
 from mergeway.plans import projects as PR
 from mergeway.plans import property as PP
 from mergeway.plans import tickets as TI
@@ -38,8 +39,9 @@ from mergeway.session import run_folder
 from mergeway.sources import cdc as CDC
 from mergeway.sources import legacy as LS
 from mergeway.sources import webhooks as W
-from mergeway.sources.tables import Tables, read_table
+from mergeway.sources.tables import Tables, read_table, table_path
 from mergeway.streaming import log as LOG
+from mergeway.streaming import overview as OS
 
 AS_OF = dt.date(2025, 12, 31)
 
@@ -193,6 +195,17 @@ def customer_updates(spark: SparkSession, base: str,
     return CU.customer_updates(customer_feed(spark, base), updated_since, ids)
 
 
+def customer_overview(spark: SparkSession, base: str, folder: str | None = None, as_of: dt.date = dt.date(2025, 12, 31),
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the overview stream over the webhook log to its end and return the table it keeps."""
+    t = _t(spark, base)
+    folder = folder or run_folder(spark, "customer_overview")
+    amounts = OV.money(customer_lease_totals(spark, base), customer_receivables(spark, base, as_of))
+    OS.keep_overview(spark, table_path(base, "hook_events"), folder, t.erp_customers, t.crm_contacts, amounts,
+                        max_files_per_trigger=max_files_per_trigger)
+    return OS.read_overview(spark, folder)
+
+
 def destination_sync(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The customer destinations under ``folder`` (by default new ones) brought up to date with every ERP poll."""
     t = _t(spark, base)

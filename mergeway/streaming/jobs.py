@@ -51,14 +51,14 @@ def stream_source(spark: SparkSession, source: str) -> str:
     return source
 
 
-def _stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+def table_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source(spark, source))
 
 
-def _run(stream: DataFrame, each, folder: str, available_now: bool = True):
+def run_stream(stream: DataFrame, each, folder: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/_checkpoint")
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -93,7 +93,7 @@ def land_webhooks(spark: SparkSession, source: str, folder: str, *, secret: str
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             LOG.write_snapshot(read_landing(spark, folder, before=batch_id + 1), f"{folder}/landing", batch_id)
 
-    return _run(_stream(spark, source, "hook_events", max_files_per_trigger), each, folder, available_now)
+    return run_stream(table_stream(spark, source, "hook_events", max_files_per_trigger), each, folder, available_now)
 
 
 def compact_landing(rows: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def apply_cdc_stream(spark: SparkSession, source: str, folder: str, *, max_files
             rows = LOG.read_batches(spark, f"{folder}/changes", CDC_LOG_SCHEMA, before=batch_id + 1)
             LOG.write_snapshot(cdc_batch(rows), f"{folder}/changes", batch_id)
 
-    return _run(_stream(spark, source, "process_changes", max_files_per_trigger), each, folder, available_now)
+    return run_stream(table_stream(spark, source, "process_changes", max_files_per_trigger), each, folder, available_now)
 
 
 def read_cdc(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,14 +261,15 @@ def refresh_customer_master(spark: SparkSession, source: str, folder: str, erp_c
     def each(batch: DataFrame, batch_id: int) -> None:
         refresh_master(spark, batch, batch_id, folder, erp_customers, crm_contacts, snapshot_every=snapshot_every)
 
-    return _run(_stream(spark, source, "hook_events", max_files_per_trigger), each, folder, available_now)
+    return run_stream(table_stream(spark, source, "hook_events", max_files_per_trigger), each, folder, available_now)
 
 
-def read_master(spark: SparkSession, folder: str, erp_customers: DataFrame, crm_contacts: DataFrame) -> DataFrame:
-    """The maintained master after the last committed batch (the poll-only master before any batch)."""
+def read_master(spark: SparkSession, folder: str, erp_customers: DataFrame, crm_contacts: DataFrame,
+                before: int | None = None) -> DataFrame:
+    """The maintained master after the last committed batch below ``before`` (the poll-only master before any batch)."""
     master_log = f"{folder}/master"
-    if LOG.has_history(spark, master_log):
-        return compact_master(_master_log(spark, folder)).select(*CU.MASTER_COLUMNS)
+    if LOG.has_history(spark, master_log, before):
+        return compact_master(_master_log(spark, folder, before)).select(*CU.MASTER_COLUMNS)
     empty = spark.createDataFrame([], "contactId bigint, number string, nameDepartment string, orgnr string, "
                                       "category string, updatedDate timestamp, emailAddress string, "
                                       "arrival_seq bigint")
