@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mergeway.operators import destinations as DE
 from mergeway.operators import publish as PU
 from mergeway.plans import billing as BI
+from mergeway.plans import building_reports as BR
 from mergeway.plans import contracts as CO
 from mergeway.plans import customers as CU
 from mergeway.plans import destination_sync as DS
@@ -93,6 +94,10 @@ def user_date_coercion(spark: SparkSession, base: str) -> DataFrame:
     return EN.user_date_coercion(_t(spark, base).hook_events)
 
 
+def change_history(spark: SparkSession, base: str) -> DataFrame:
+    return HK.change_history(_t(spark, base).hook_events)
+
+
 def change_compaction(spark: SparkSession, base: str) -> DataFrame:
     return HK.change_compaction(_t(spark, base).hook_events)
 
@@ -478,6 +483,15 @@ def customer_receivables(spark: SparkSession, base: str, as_of: dt.date = dt.dat
     return BI.customer_receivables(_t(spark, base).invoices, as_of)
 
 
+def energy_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return BR.energy_anomalies(_t(spark, base).meter_readings)
+
+
+def rent_forecast(spark: SparkSession, base: str, first: dt.date = dt.date(2026, 1, 1), months: int = 60) -> DataFrame:
+    t = _t(spark, base)
+    return BR.rent_forecast(t.contract_lines, t.lease_contracts, first, months)
+
+
 def invoice_feed(spark: SparkSession, base: str) -> DataFrame:
     return BI.invoice_feed(_t(spark, base).invoices)
 

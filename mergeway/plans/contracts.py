@@ -44,8 +44,8 @@ def _deadline(notice: str, first_possible: str) -> Column:
     )
 
 
-def contract_details(lines: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Contract lines with their owning contract, amounts and tenant and lessor notice deadlines.
+def contract_details(lines: DataFrame, contracts: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Contract lines with their owning contract, amounts and notice deadlines, and the line's columns ``carried``.
 
     The owning contract is found by ``lower(number.lessor) = lower(contract _id)``;
     contracts are first reduced to one per lower-cased id, so a line never
@@ -67,6 +67,7 @@ def contract_details(lines: DataFrame, contracts: DataFrame) -> DataFrame:
         "status_kode", "gyldig_til",
         _deadline("frist_oppsigelse_leietaker", "FirstPossibleTerminationDate").alias("tenant_deadline"),
         _deadline("frist_oppsigelse_utleier", "FirstPossibleTerminationDateLessor").alias("lessor_deadline"),
+        *carried,
     )
 
 

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from mergeway.functions import json as J
 from mergeway.operators.changes import DELETE, UPSERT
+from mergeway.operators.history import value_history
 from mergeway.plans.entities import company_registry
 from mergeway.sources import webhooks as W
 
 
+def change_history(events: DataFrame) -> DataFrame:
+    """Audit trail of all accepted deliveries: every value added, removed or changed, at any depth of the payload."""
+    accepted = W.parsed(events, keep_text=True).filter(F.col("v").isNotNull())
+    return value_history(accepted, ["topic", "entity_key"], "arrival_seq", "body_text")
+
+
 def change_compaction(events: DataFrame) -> DataFrame:
     """One net change per (UTC month of arrival, topic, key): the latest accepted delivery wins.
 
