@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -63,10 +64,10 @@ def write_upserts(spark, changes: DataFrame, folder: str, key: str | Sequence[st
 
 # Messages and warehouse rows -------------------------------------------------------------------
 
-def to_messages(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Append-only JSON messages ``(msg_key, value)``; null fields are written as JSON null."""
+def to_messages(changes: DataFrame, key: str, fields: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Append-only JSON messages ``(msg_key, value)`` and the columns ``carried``; null fields are written as JSON null."""
     value = F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
-    return changes.select(F.col(key).alias("msg_key"), value.alias("value"))
+    return changes.select(F.col(key).alias("msg_key"), value.alias("value"), *carried)
 
 
 def as_list(c: Column | str) -> Column:
@@ -198,8 +199,59 @@ def deliver(outbox: DataFrame, send: Callable[[str, str], int], *, key: str = "m
     to be down, so do those of other keys.  A disabled destination sends
     nothing and reports ``disabled``.
     """
-    ordered = outbox.select(F.col(key).alias("msg_key"), F.col(seq).cast("long").alias("seq"),
-                            F.col(value).alias("value")).repartition("msg_key").sortWithinPartitions("msg_key", "seq")
+    outcomes = f"{run_folder(outbox.sparkSession, 'delivery')}/outcomes"
+    messages = outbox.select(F.col(key).alias("msg_key"), F.col(seq).cast("long").alias("seq"), F.col(value).alias("value"))
+    _sending(messages, send, enabled, delays, sleep).write.parquet(outcomes)
+    return outbox.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(outcomes)
+
+
+def deliver_new(outbox: DataFrame, send: Callable[[str, str], int], folder: str, *, portions: int = 32,
+                delays: Sequence[float] = RETRY_DELAYS, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Send what the outbox (``msg_key, seq, value``) holds beyond each key's stored position; returns this run's outcomes.
+
+    Like ``deliver``, but ``folder`` keeps every outcome.  A key's position is
+    the ``seq`` of its last message sent, and messages up to there are never
+    sent again, so ``seq`` must grow with every message added to a key.  Keys
+    are sent in ``portions``, each of which stores its outcomes before the next
+    begins: a run that is stopped repeats at most the portion it was in.
+    When a portion only meets a destination that is down, the run ends; what it
+    did not reach has no outcome and waits for the next run.
+    """
+    spark = outbox.sparkSession
+    log, positions = f"{folder}/outcomes", f"{folder}/positions"
+    done, folded = complete_versions(spark, log), complete_versions(spark, positions)
+    last = max(done, default=-1)
+    # Positions of earlier runs are folded into one table, so only outcomes later than the newest such table are read.
+    known = [spark.read.schema("msg_key string, seq long").parquet(folded[max(folded)])] if folded else []
+    later = [path for number, path in done.items() if number > max(folded, default=-1)]
+    known += [spark.read.schema(OUTCOME_SCHEMA).parquet(*later).filter("status = 'sent'").select("msg_key", "seq")] if later else []
+    messages = outbox.select("msg_key", F.col("seq").cast("long").alias("seq"), "value")
+    if known:
+        position = reduce(DataFrame.unionByName, known).groupBy("msg_key").agg(F.max("seq").alias("seq"))
+        if later:
+            position = write_version(position, positions, last)
+        reached = position.select(F.col("msg_key").alias("key"), F.col("seq").alias("reached"))
+        messages = messages.join(reached, F.col("msg_key").eqNullSafe(F.col("key")), "left").filter("reached is null or seq > reached")
+        messages = messages.drop("key", "reached")
+    waiting = f"{run_folder(spark, 'delivery')}/waiting"
+    messages.withColumn("portion", F.pmod(F.xxhash64("msg_key"), F.lit(portions))).write.partitionBy("portion").parquet(waiting)
+    stored = spark.read.schema("msg_key string, seq long, value string, portion long").parquet(waiting)
+    outcomes = []
+    for portion in range(portions):
+        part = stored.filter(F.col("portion") == portion).drop("portion")
+        if part.isEmpty():
+            continue
+        outcomes.append(write_version(_sending(part, send, True, delays, sleep), log, last + 1 + len(outcomes)))
+        sent, down = outcomes[-1].agg(F.count_if(F.col("status") == "sent"), F.count_if((F.col("code") == 429) | (F.col("code") >= 500))).first()
+        if down and not sent:
+            break
+    return reduce(DataFrame.unionByName, outcomes, spark.createDataFrame([], OUTCOME_SCHEMA))
+
+
+def _sending(messages: DataFrame, send: Callable[[str, str], int], enabled: bool, delays: Sequence[float],
+             sleep: Callable[[float], None]) -> DataFrame:
+    """The outcomes of sending ``msg_key, seq, value``; the messages are sent whenever this is computed."""
+    ordered = messages.repartition("msg_key").sortWithinPartitions("msg_key", "seq")
     delays = tuple(delays)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,6 +285,4 @@ def deliver(outbox: DataFrame, send: Callable[[str, str], int], *, key: str = "m
             yield pd.DataFrame(out, columns=["msg_key", "seq", "status", "attempts", "code"]).astype(
                 {"attempts": "int32", "code": "Int32"})
 
-    outcomes = f"{run_folder(outbox.sparkSession, 'delivery')}/outcomes"
-    ordered.mapInPandas(run, OUTCOME_SCHEMA).write.parquet(outcomes)
-    return outbox.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(outcomes)
+    return ordered.mapInPandas(run, OUTCOME_SCHEMA)

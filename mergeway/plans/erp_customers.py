@@ -7,11 +7,15 @@ feeds between polls and check the latest poll.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeway.operators import changes as CH
 from mergeway.operators import parity as PA
+from mergeway.operators.destinations import run_changes
+from mergeway.operators.resolve import pick_one
 from mergeway.sources import polls as P
 
 KEY = "kundenummer"
@@ -69,11 +73,21 @@ def feed_start(erp_customers: DataFrame, snapshot: bool = True) -> DataFrame:
         "kundenummer", F.col("seq").cast("int").alias("seq"), "op", "navn", "kontakt_epost")
 
 
-def outbox_messages(changes: DataFrame) -> DataFrame:
+def messages_of_all_polls(erp_customers: DataFrame) -> DataFrame:
+    """What every poll changed since the one before it, as messages; ``seq`` is the poll's number, from 1."""
+    polls = sorted(r[0] for r in erp_customers.select(F.unix_micros("polled_at")).distinct().collect() if r[0] is not None)
+    run = F.array_position(F.lit(polls), F.unix_micros("polled_at")).cast("int")
+    rows = erp_customers.filter(F.col("polled_at").isNotNull() & (F.trim(KEY) != "")).select(run.alias("run"), KEY, *COMPARED)
+    states = pick_one(rows, [KEY, "run"], [F.struct(*COMPARED)])
+    changes = run_changes(states, KEY, len(polls)).withColumnRenamed("run", "seq")
+    return outbox_messages(changes, carried=["seq"])
+
+
+def outbox_messages(changes: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Customer changes as append-only JSON messages with explicit nulls; deletes give no message."""
     from mergeway.operators.publish import to_messages
     return to_messages(changes.filter(F.col("op") != CH.DELETE), "kundenummer",
-                       ["kundenummer", "navn", "kontakt_epost", "mva_nummer", "kontakt_tlf"])
+                       ["kundenummer", "navn", "kontakt_epost", "mva_nummer", "kontakt_tlf"], carried)
 
 
 def unkeyed_diff(erp_customers: DataFrame) -> DataFrame:
