@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeway.llm import word_model
-from mergeway.session import Workspace
+from mergeway.session import Workspace, freed_shuffles
 
 SYMBOLS, ORDER = 48, 4
 #: Quantiles of trusted perplexity between which a document is accepted, and the slack beyond them (a factor).
@@ -40,8 +40,6 @@ PRIOR_SYMBOLS = 100
 PRIOR_WORDS = 20
 #: The same for words: this many symbols of probability 1 are added to each.
 PRIOR_WORD_SYMBOLS = 2
-#: Text (bytes) worked on at once within a task.
-PORTION_BYTES = 2_000_000
 
 
 def _classes() -> np.ndarray:
@@ -60,18 +58,6 @@ def _classes() -> np.ndarray:
 CLASSES = _classes()
 
 
-def _portions(column: pa.Array, read: Callable[[bytes], bytes] = bytes) -> Iterator[list[bytes]]:
-    part, size = [], 0
-    for value in column.cast(pa.large_binary()):
-        part.append(read(value.as_py() or b""))
-        size += len(part[-1])
-        if size >= PORTION_BYTES:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The code of the n-gram that ends at each byte of the texts, and how many bytes each text has."""
     lengths = np.array([len(t) for t in texts], np.int64)
@@ -103,7 +89,7 @@ def count_grams(texts: DataFrame, read: Callable[[bytes], bytes] = bytes) -> np.
     """How often each n-gram occurs in all rows of ``text``, in SYMBOLS ** ORDER entries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS ** ORDER, np.int64)
-        for part in (p for batch in batches for p in _portions(batch.column(0), read)):
+        for part in (p for batch in batches for p in word_model.portions(batch.column(0), read)):
             codes, n = np.unique(grams(part)[0], return_counts=True)
             total[codes] += n
         seen = np.flatnonzero(total)
@@ -161,18 +147,19 @@ def score(docs: DataFrame, probability: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums, lengths, least, words = [], [], [], []
-            for part in _portions(batch.column(2)):
+            for part in word_model.portions(batch.column(2)):
                 codes, n = grams(part)
                 upto = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
                 ends = np.cumsum(n)
                 sums.append(upto[ends] - upto[ends - n])
                 lengths.append(n)
-                words += [len(word_model.split(t)) + 1 for t in part]  # and the boundary
+                hashes, starts = word_model.words_in(part)
+                words.append(np.diff(starts, append=len(hashes)))
                 least.append(least_likely_words(codes, table[codes], n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(np.concatenate(lengths) if lengths else [], pa.int64()),
                  *(pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (sums, least)),
-                 pa.array(words, pa.int64()), batch.column(3)],
+                 pa.array(np.concatenate(words) if words else [], pa.int64()), batch.column(3)],
                 names=["doc_id", "lang", "n_symbols", "log", "least", "n_words", "text_key"])
     return (docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text", F.xxhash64("text").alias("text_key"))
             .mapInArrow(run, "doc_id long, lang string, n_symbols long, log double, least double, n_words long, text_key long"))
@@ -188,8 +175,9 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "perplexity")
     good = trusted.select("doc_id").distinct()
-    texts = work.settle(select_texts(docs, good))
-    model, unknown = word_model.train(word_model.count_pairs(texts, zlib.decompress), work)
+    with freed_shuffles(docs.sparkSession):
+        texts = work.settle(select_texts(docs, good))
+        model, unknown = word_model.train(word_model.count_pairs(texts, zlib.decompress), work)
     gains = word_model.gains(docs.select("text", F.xxhash64("text").alias("text_key")), model)
     # A trusted text is judged by what the other trusted texts hold.
     gain = F.coalesce(F.when(F.col("trusted"), F.col("others_gain")).otherwise(F.col("gain")), F.lit(0.0))
