@@ -4,8 +4,8 @@ An interpolated modified Kneser-Ney model of word pairs, counted over all truste
 The model is a distributed table with one row per word and per pair, so it
 grows with the texts.  Its weights are chosen so that they add up: the log
 probability of a text is that of as many unknown words, plus the weight of
-each of its words and pairs that the table holds.  One join and one sum per
-text therefore score all documents.
+each of its words and pairs that the table holds.  Frequent ones are summed up
+where the texts are read, and the rest by a join.
 
 The boundary of a text counts as a word before its first and after its last,
 so every word is once a successor and once a predecessor.
@@ -140,7 +140,8 @@ class Frequent:
     def __init__(self, table: pa.Table, others: Filter):
         order = np.argsort(table["gram"].to_numpy().view(np.uint64))
         self.codes = table["gram"].to_numpy().view(np.uint64)[order]
-        self.weights, self.seen = (table[c].to_numpy()[order] for c in ("weight", "seen"))
+        self.weights = table["weight"].to_numpy()[order]
+        self.seen = np.minimum(table["seen"].to_numpy()[order], 2**31 - 1).astype(np.int32)  # more than any text holds
         self.others = others
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,7 +214,9 @@ def gains(docs: DataFrame, model: DataFrame) -> DataFrame:
             filled = work.settle(bloom_model.fill(bloom_model.pack_words(part, cells)))
             bits.append(bloom_model.collect_cells(filled, first, last, cells).bits)
         frequent = Frequent(model.filter(F.col("seen") >= least).select("gram", "weight", "seen").toArrow(), Filter(np.concatenate(bits), 0, cells))
-        measured = work.settle(measure(docs, spark.sparkContext.broadcast(frequent)))
+        shared = spark.sparkContext.broadcast(frequent)
+        measured = work.settle(measure(docs, shared))
+        shared.destroy()  # each executor keeps a copy on disk
         own = F.col("n") * F.col("weight")
         sums = measured.filter("n = 0").groupBy("text_key").agg(F.sum("gain").alias("gain"), F.sum("others_gain").alias("others_gain"), F.count("*").alias("copies"))
         for k, part in enumerate(others):
