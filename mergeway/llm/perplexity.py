@@ -40,6 +40,10 @@ PRIOR_SYMBOLS = 100
 PRIOR_WORDS = 20
 #: The same for words: this many symbols of probability 1 are added to each.
 PRIOR_WORD_SYMBOLS = 2
+#: Word pairs are counted in so many passes over the trusted texts, as counting all at once takes much disk.
+PAIR_PARTS = 2
+#: For the same reason, the words of all texts are weighed in so many parts of the texts.
+TEXT_PARTS = 2
 
 
 def _classes() -> np.ndarray:
@@ -56,6 +60,9 @@ def _classes() -> np.ndarray:
 
 
 CLASSES = _classes()
+#: The same with the byte that marks the start of a text, which is never part of UTF-8.
+_SYMBOL_OF = np.append(CLASSES[:255], 0).astype(np.int32)
+_ENDS_WORD = np.isin(np.arange(SYMBOLS), CLASSES[[32, 10]])
 
 
 def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +70,7 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(t) for t in texts], np.int64)
     start = b"\xff" * (ORDER - 1)  # never part of UTF-8
     raw = np.frombuffer(start + start.join(texts), np.uint8)
-    symbols = np.where(raw == 0xFF, 0, CLASSES[raw])
+    symbols = _SYMBOL_OF[raw]
     codes = symbols[ORDER - 1:].copy()
     for back in range(1, ORDER):
         codes += symbols[ORDER - 1 - back:len(symbols) - back] * SYMBOLS ** back
@@ -132,7 +139,7 @@ def least_likely_words(codes: np.ndarray, logs: np.ndarray, lengths: np.ndarray)
     least, full = np.zeros(len(lengths)), lengths > 0
     if full.any():
         starts = (np.cumsum(lengths) - lengths)[full]
-        first = np.append(True, np.isin(codes[:-1] % SYMBOLS, CLASSES[[32, 10]]))
+        first = np.append(True, _ENDS_WORD[codes[:-1] % SYMBOLS])
         first[starts] = True
         words = np.flatnonzero(first)
         means = np.add.reduceat(logs, words, dtype=np.float64) / (np.diff(words, append=len(codes)) + PRIOR_WORD_SYMBOLS)
@@ -141,28 +148,26 @@ def least_likely_words(codes: np.ndarray, logs: np.ndarray, lengths: np.ndarray)
 
 
 def score(docs: DataFrame, probability: np.ndarray) -> DataFrame:
-    """Per row its ``text_key``, numbers of symbols and words, log probability and that of the least likely word (a mean)."""
+    """Per row its ``text_key``, number of symbols, log probability and that of the least likely word (a mean)."""
     table = np.log(np.maximum(probability, 1e-12)).astype(np.float32).ravel()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, lengths, least, words = [], [], [], []
+            sums, lengths, least = [], [], []
             for part in word_model.portions(batch.column(2)):
                 codes, n = grams(part)
-                upto = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
+                logs = table[codes]
+                upto = np.concatenate([[0.0], np.cumsum(logs, dtype=np.float64)])
                 ends = np.cumsum(n)
                 sums.append(upto[ends] - upto[ends - n])
                 lengths.append(n)
-                hashes, starts = word_model.words_in(part)
-                words.append(np.diff(starts, append=len(hashes)))
-                least.append(least_likely_words(codes, table[codes], n))
+                least.append(least_likely_words(codes, logs, n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(np.concatenate(lengths) if lengths else [], pa.int64()),
-                 *(pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (sums, least)),
-                 pa.array(np.concatenate(words) if words else [], pa.int64()), batch.column(3)],
-                names=["doc_id", "lang", "n_symbols", "log", "least", "n_words", "text_key"])
+                 *(pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (sums, least)), batch.column(3)],
+                names=["doc_id", "lang", "n_symbols", "log", "least", "text_key"])
     return (docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text", F.xxhash64("text").alias("text_key"))
-            .mapInArrow(run, "doc_id long, lang string, n_symbols long, log double, least double, n_words long, text_key long"))
+            .mapInArrow(run, "doc_id long, lang string, n_symbols long, log double, least double, text_key long"))
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -175,15 +180,23 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "perplexity")
     good = trusted.select("doc_id").distinct()
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     with freed_shuffles(docs.sparkSession):
-        texts = work.settle(select_texts(docs, good))
-        model, unknown = word_model.train(word_model.count_pairs(texts, zlib.decompress), work)
-    gains = word_model.gains(docs.select("text", F.xxhash64("text").alias("text_key")), model)
+        selected = Workspace(docs.sparkSession, "trusted_texts")
+        texts = selected.settle(select_texts(docs, good))
+        probability = kneser_ney(count_grams(texts, zlib.decompress))
+        counted = Workspace(docs.sparkSession, "word_counts")
+        model = word_model.Model((word_model.count_pairs(texts, zlib.decompress, k, PAIR_PARTS) for k in range(PAIR_PARTS)), counted)
+        selected.remove()
+        weights = work.settle(model.weights())
+        counted.remove()
+        others = work.settle(keyed.join(good, "doc_id", "left_anti").select("text_key").distinct())
+    gains = word_model.gains(keyed, weights, asked=others, parts=TEXT_PARTS)
     # A trusted text is judged by what the other trusted texts hold.
     gain = F.coalesce(F.when(F.col("trusted"), F.col("others_gain")).otherwise(F.col("gain")), F.lit(0.0))
-    scored = work.settle(score(docs, kneser_ney(count_grams(texts, zlib.decompress)))
+    scored = work.settle(score(docs, probability)
                          .join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").join(gains, "text_key", "left")
-                         .withColumn("word_log", F.col("n_words") * unknown + gain))
+                         .withColumn("word_log", F.col("n_words") * model.unknown + gain))
     average, word_average = scored.agg(F.sum("log") / F.nullif(F.sum("n_symbols"), F.lit(0)), F.sum("word_log") / F.sum("n_words")).first()
     mean = (F.col("log") + PRIOR_SYMBOLS * (average or 0.0)) / (F.col("n_symbols") + PRIOR_SYMBOLS)
     word_mean = (F.col("word_log") + PRIOR_WORDS * (word_average or 0.0)) / (F.col("n_words") + PRIOR_WORDS)
